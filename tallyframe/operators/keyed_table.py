@@ -1,0 +1,118 @@
+"""Keyed tables that absorb batches exactly once.
+
+A :class:`KeyedTable` is a folder of immutable Parquet snapshots ``v=<n>`` and a commit
+log ``_commits/batch=<id>``.  Merging a batch reads the latest committed snapshot,
+combines it with the batch's rows by key (the caller says how: add counts, keep the
+latest rating, ...), writes the next snapshot and only then records the batch.  A batch
+already recorded is skipped, so rerunning a batch, or a whole job after a stop, never
+counts anything twice; a snapshot left half-written by a stop is simply overwritten by
+the next attempt.  Every snapshot is a written table, which also cuts the lineage of
+long chains of merges.
+
+An :class:`AppendLog` is the partitioned counterpart for tables whose rows each belong to
+exactly one batch (typed weather readings by arrival day): a batch overwrites only its
+own partition and is then recorded.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyframe.session import exists, list_names, touch
+
+class _Ledger:
+    """The commit log of a table: which batches are in, and at which version.
+
+    A commit is one empty marker file ``_commits/<version>__<batch>``, created in a single
+    file-system call after the batch's data is fully written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = f"{self.root}/_commits"
+
+    def committed(self) -> dict[str, int]:
+        done = {}
+        for name in list_names(self.spark, self.log):
+            version, sep, batch = name.partition("__")
+            if sep and version.isdigit():
+                done[batch] = int(version)
+        return done
+
+    def record(self, batch: str, version: int) -> None:
+        if "/" in batch or "__" in batch:
+            raise ValueError(f"batch ids may not contain '/' or '__': {batch!r}")
+        touch(self.spark, f"{self.log}/{version:08d}__{batch}")
+
+
+class KeyedTable:
+    """A table keyed by ``keys`` that merges batches exactly once (see the module docstring)."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+        self.ledger = _Ledger(spark, root)
+
+    def version(self) -> int:
+        done = self.ledger.committed()
+        return max(done.values()) if done else 0
+
+    def batches(self) -> set[str]:
+        return set(self.ledger.committed())
+
+    def current(self) -> DataFrame:
+        v = self.version()
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v:08d}")
+
+    def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> bool:
+        """Merge ``rows`` (same columns as the table) as batch ``batch``; False if already in.
+
+        ``combine`` receives the union of the current snapshot and the batch and returns
+        one row per key.
+        """
+        if batch in self.batches():
+            return False
+        v = self.version() + 1
+        merged = combine(self.current().unionByName(rows.select(*self.schema.fieldNames())))
+        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={v:08d}")
+        self.ledger.record(batch, v)
+        return True
+
+
+class AppendLog:
+    """A table partitioned by batch where each batch owns its partition."""
+
+    def __init__(self, spark: SparkSession, root: str, partition: str = "batch"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition = partition
+        self.ledger = _Ledger(spark, root)
+
+    def batches(self) -> set[str]:
+        return set(self.ledger.committed())
+
+    def write(self, batch: str, rows: DataFrame, path: str = "data") -> None:
+        """Replace the batch's partition of the sub-table ``path`` (not yet committed)."""
+        rows.withColumn(self.partition, F.lit(batch)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition) \
+            .parquet(f"{self.root}/{path}")
+
+    def commit(self, batch: str) -> None:
+        self.ledger.record(batch, len(self.batches()) + 1)
+
+    def read(self, path: str = "data") -> DataFrame:
+        """Rows of committed batches only."""
+        done = sorted(self.batches())
+        if not exists(self.spark, f"{self.root}/{path}"):
+            return None
+        df = self.spark.read.parquet(f"{self.root}/{path}")
+        return df.where(F.col(self.partition).cast("string").isin(done))

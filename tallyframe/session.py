@@ -78,6 +78,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (and its parent folders) on the file system Spark writes to."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, True).close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm
@@ -88,4 +96,4 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-__all__ = ["build_session", "work_root", "fresh_dir", "local_path", "exists", "list_names"]
+__all__ = ["build_session", "work_root", "fresh_dir", "local_path", "exists", "list_names", "touch"]

@@ -56,14 +56,18 @@ def write_bucketed_tab_text(df: DataFrame, path: str, bucket: str, order: list[C
 
 
 def read_tab_text(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
-    """Read tab-separated lines written by these writers back under ``schema``.
+    """Read separator-joined lines written by these writers back under ``schema``.
 
-    The last field is split off the end, so only the last column is numeric-safe when an
-    earlier text field could contain the separator; the writers never produce that.
+    Fields are cut from the end of the line, so only the first field may itself contain
+    the separator (a word or a genre never does, but a free-text first column is safe).
+    Partition columns of the folder layout are kept in front.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
-    parts = F.split(F.col("value"), sep, len(schema.fields))
-    cols = [F.element_at(parts, i + 1).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    n = len(schema.fields)
+    esc = "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep
+    pattern = "(?s)\\A(.*)" + "".join(esc + "([^" + esc + "]*)" for _ in range(n - 1)) + "\\z"
+    cols = [F.regexp_extract(F.col("value"), pattern, i + 1).try_cast(f.dataType).alias(f.name)
+            for i, f in enumerate(schema.fields)]
     extra = [c for c in raw.columns if c != "value"]
     return raw.select(*extra, *cols)
 

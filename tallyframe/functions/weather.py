@@ -39,10 +39,19 @@ LAYOUT = (
 _FIELDS = {name: (start, width) for name, start, width in LAYOUT}
 
 
+#: Characters of a record that any field or length test looks at.
+RECORD_HEAD = 100
+
+
 def record(line) -> Column:
-    """The record text with any trailing carriage returns removed."""
+    """The record's first ``RECORD_HEAD`` characters, trailing carriage returns removed.
+
+    Fields end at character 93 and length tests stop at 93, so a long line is cut before
+    any regex runs; only a short line needs its trailing carriage returns stripped.
+    """
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(line, r"\r+\z", "")
+    return F.when(F.length(line) > RECORD_HEAD, F.substring(line, 1, RECORD_HEAD)) \
+        .otherwise(F.regexp_replace(line, r"\r+\z", ""))
 
 
 def field(rec: Column, name: str) -> Column:

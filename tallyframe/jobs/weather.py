@@ -12,7 +12,7 @@ from tallyframe.sinks import (read_avro, read_tab_text, write_avro, write_bucket
                               write_tab_text)
 from tallyframe.sinks.writers import avro_schema
 from tallyframe.sources.tables import weather_lines
-from tallyframe.sources.weather import READING_COLUMNS, malformed_reason, parse_readings
+from tallyframe.sources.weather import READING_COLUMNS, parse_readings, with_malformed_reason
 
 YEARLY_MEAN_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()),
                                    T.StructField("mean_temperature", T.DoubleType())])
@@ -33,8 +33,8 @@ def parse_weather_readings(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = output_dir(spark, "parse_weather_readings", out_dir)
     lines = weather_lines(spark, data_dir)
-    reason = malformed_reason("line")
-    staged = lines.withColumn("reason", reason).withColumn("bad_line", F.when(reason.isNotNull(), F.col("line")))
+    staged = with_malformed_reason(lines).withColumn(
+        "bad_line", F.when(F.col("reason").isNotNull(), F.col("line")))
     typed = parse_readings(staged, keep=("line_id", "source_file", "reason", "bad_line"))
     typed.write.mode("overwrite").parquet(f"{out}/readings")
     table = spark.read.parquet(f"{out}/readings")

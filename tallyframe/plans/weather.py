@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import summaries as S
 from tallyframe.operators.ties import extreme_with_members
-from tallyframe.sources.weather import is_valid, malformed_reason, parse_readings
+from tallyframe.sources.weather import is_valid, parse_readings, with_malformed_reason
 
 KEEP_ALL = ("line_id", "source_file", "line", "received_at")
 
@@ -25,7 +25,7 @@ def readings(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """(line_id, source_file, line, reason) for every line that does not fully parse."""
-    return lines.select("line_id", "source_file", "line", malformed_reason("line").alias("reason")) \
+    return with_malformed_reason(lines.select("line_id", "source_file", "line")) \
         .where(F.col("reason").isNotNull())
 
 

@@ -58,9 +58,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_splits: int | None = None) -> DataFrame:
+    """Spread a scan that yields too few input splits over the cluster's cores.
+
+    A large table arrives as many files and row groups and already scans in parallel; a
+    single-row-group file scans in one task, which would leave the CPU-heavy parsing and
+    tokenising that follows on one core.  Only then are the rows dealt round-robin.
+    """
+    cores = spark_cores(df.sparkSession)
+    want = min_splits or cores
+    if df.rdd.getNumPartitions() * 2 < want:
+        return df.repartition(want)
+    return df
+
+
+def spark_cores(spark: SparkSession) -> int:
+    return int(spark.sparkContext.defaultParallelism)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table by name under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,28 +15,35 @@ READING_COLUMNS = ("line_id", "source_file", "station_id", "observed_at", "year"
                    "temperature", "quality", "malformed", "missing")
 
 
-def reading_columns(line: str = "line") -> dict[str, Column]:
-    """Typed reading columns computed from the raw record column ``line``."""
-    rec = W.record(line)
-    yr = W.year(rec)
-    tn = W.tenths(rec)
+def reading_columns(rec: str = "_rec") -> dict[str, Column]:
+    """Typed reading columns computed from the record column ``rec`` (see :func:`W.record`)."""
+    r = F.col(rec)
+    yr = W.year(r)
+    tn = W.tenths(r)
     return {
-        "station_id": W.station_id(rec),
-        "observed_at": W.observed_at(rec),
+        "station_id": W.station_id(r),
+        "observed_at": W.observed_at(r),
         "year": yr,
         "tenths": tn,
-        "temperature": tn.cast("double") / 10.0,
-        "quality": W.quality(rec),
-        "malformed": yr.isNull() | tn.isNull() | ~W.signed(rec),
-        "missing": F.coalesce(tn == W.MISSING_TENTHS, F.lit(False)),
+        "signed": W.signed(r),
+        "quality": W.quality(r),
     }
 
 
 def parse_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "source_file"),
                    line: str = "line") -> DataFrame:
-    """One typed reading per raw line, bad lines kept and flagged ``malformed``."""
-    cols = reading_columns(line)
-    return lines.select(*keep, *[c.alias(n) for n, c in cols.items()])
+    """One typed reading per raw line, bad lines kept and flagged ``malformed``.
+
+    The record is cut once into its own column, fields are read from it in a second
+    projection and flags from the fields in a third, so no expression is evaluated twice.
+    """
+    cut = lines.select(*keep, W.record(line).alias("_rec"))
+    fields = cut.select(*keep, *[c.alias(n) for n, c in reading_columns().items()])
+    return fields.select(
+        *keep, "station_id", "observed_at", "year", "tenths",
+        (F.col("tenths").cast("double") / 10.0).alias("temperature"), "quality",
+        (F.col("year").isNull() | F.col("tenths").isNull() | ~F.col("signed")).alias("malformed"),
+        F.coalesce(F.col("tenths") == W.MISSING_TENTHS, F.lit(False)).alias("missing"))
 
 
 def is_valid(df: DataFrame | None = None, keep_missing: bool = False) -> Column:
@@ -63,6 +70,20 @@ def malformed_reason(line: str = "line") -> Column:
             .when(ts.isNull(), F.lit("bad_time")))
 
 
+def with_malformed_reason(lines: DataFrame, line: str = "line", name: str = "reason") -> DataFrame:
+    """``lines`` plus the quarantine reason, the record being cut only once."""
+    cut = lines.withColumn("_rec", W.record(line))
+    r = F.col("_rec")
+    fields = cut.withColumns({"_yr": W.year(r), "_tn": W.tenths(r), "_ts": W.observed_at(r)})
+    reason = (F.when(W.is_blank_line(F.col(line)), F.lit("empty"))
+              .when(F.length(r) < 92, F.lit("short"))
+              .when(F.col("_yr").isNull(), F.lit("bad_year"))
+              .when(F.col("_tn").isNull(), F.lit("bad_temperature"))
+              .when(~W.signed(r), F.lit("no_sign"))
+              .when(F.col("_ts").isNull(), F.lit("bad_time")))
+    return fields.withColumn(name, reason).drop("_rec", "_yr", "_tn", "_ts")
+
+
 def read_weather_text(spark: SparkSession, path: str) -> DataFrame:
     """Read raw fixed-width files (one record per line) as a ``line`` column."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")

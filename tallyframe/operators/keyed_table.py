@@ -109,10 +109,14 @@ class AppendLog:
     def commit(self, batch: str) -> None:
         self.ledger.record(batch, len(self.batches()) + 1)
 
-    def read(self, path: str = "data") -> DataFrame:
-        """Rows of committed batches only."""
+    def read(self, path: str = "data") -> DataFrame | None:
+        """Rows of committed batches only (None before the first batch).  The batch column is
+        read as text, so ids such as ``000012`` keep their form."""
         done = sorted(self.batches())
-        if not exists(self.spark, f"{self.root}/{path}"):
+        where = f"{self.root}/{path}"
+        if not exists(self.spark, where):
             return None
-        df = self.spark.read.parquet(f"{self.root}/{path}")
-        return df.where(F.col(self.partition).cast("string").isin(done))
+        found = self.spark.read.parquet(where).schema
+        schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == self.partition else f
+                               for f in found.fields])
+        return self.spark.read.schema(schema).parquet(where).where(F.col(self.partition).isin(done))

@@ -1,0 +1,27 @@
+"""Associative merge rules for keyed tables: each takes the union of a table snapshot
+and a batch's partial rows and returns one row per key."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def add(keys: list[str], columns: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Add ``columns`` per key (counts, totals)."""
+    def run(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
+    return run
+
+
+def extreme_members(keys: list[str], value: str, members: str, highest: bool = True) -> Callable[[DataFrame], DataFrame]:
+    """Keep the extreme ``value`` per key and the sorted union (with repeats) of the member
+    lists of every row holding it."""
+    def run(rows: DataFrame) -> DataFrame:
+        best = (F.max if highest else F.min)(value).alias("_best")
+        b = rows.groupBy(*keys).agg(best)
+        at = rows.join(b, keys).where(F.col(value) == F.col("_best"))
+        return at.groupBy(*keys, value).agg(F.array_sort(F.flatten(F.collect_list(members))).alias(members))
+    return run

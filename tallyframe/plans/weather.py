@@ -381,3 +381,33 @@ spans AS (SELECT station_id, min(year) AS lo, max(year) AS hi FROM present GROUP
 SELECT g.station_id, g.y::INTEGER AS year
 FROM (SELECT station_id, unnest(range(lo + 1, hi)) AS y FROM spans WHERE hi - lo >= 2) g
 WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.station_id = g.station_id AND p.year = g.y)"""
+
+
+def station_climate_clusters(lines: DataFrame, k: int = 4, seed: int = 11, max_iter: int = 30) -> DataFrame:
+    """(station_id, cluster, annual_mean, seasonal_range, months_observed): stations grouped
+    by k-means over their twelve monthly mean temperatures.
+
+    The profile table has one row per station, so it is small next to the readings; it is
+    checkpointed before the iterative fit so every k-means pass rereads twelve numbers per
+    station, not the raw lines.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    profiles = monthly_profiles(lines)
+    months = [f"m{i}" for i in range(1, 13)]
+    observed = valid_readings(lines).where(F.col("observed_at").isNotNull()) \
+        .groupBy("station_id").agg(F.count_distinct(F.month("observed_at")).alias("months_observed"))
+    feats = VectorAssembler(inputCols=months, outputCol="features").transform(profiles) \
+        .join(observed, "station_id").checkpoint()
+    n = feats.count()
+    if n == 0:
+        return feats.select("station_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("annual_mean"),
+                            F.lit(0.0).alias("seasonal_range"), "months_observed")
+    model = KMeans(k=min(k, n), seed=seed, maxIter=max_iter, featuresCol="features",
+                   predictionCol="cluster").fit(feats)
+    out = model.transform(feats)
+    return out.select("station_id", F.col("cluster").cast("int").alias("cluster"),
+                      (sum(F.col(c) for c in months) / 12.0).alias("annual_mean"),
+                      (F.greatest(*[F.col(c) for c in months]) - F.least(*[F.col(c) for c in months]))
+                      .alias("seasonal_range"), "months_observed")

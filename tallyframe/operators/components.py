@@ -14,17 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.session import durable
+
 
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
     """(left, component) for every left node of ``edges``; component = smallest left id."""
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
-    labels = e.select("l").distinct().withColumn("label", F.col("l")).checkpoint()
+    e = durable(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
+    labels = durable(e.select("l").distinct().withColumn("label", F.col("l")))
     for _ in range(max_rounds):
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
         offered = e.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("offer"))
-        new = labels.join(offered, "l", "left").select(
-            "l", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")) \
-            .checkpoint()
+        new = durable(labels.join(offered, "l", "left").select(
+            "l", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")))
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("l", "label")
         if not changed:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators.blocked import blocks_for, column_gram, top_k_scores
 from tallyframe.operators.components import bipartite_components
 from tallyframe.plans.ratings import current_ratings
+from tallyframe.session import durable
 
 #: Users and movies per block of the blocked products; a cell holds at most this many of each.
 USERS_PER_BLOCK = 4096
@@ -116,15 +117,14 @@ class RatingModel:
 
 
 def fit_rating_model(train: DataFrame, shrinkage: float = 100.0, factors: tuple[int, float] | None = (8, 0.5),
-                     iters: int = 10, seed: int = 7) -> RatingModel:
+                     iters: int = 6, seed: int = 7) -> RatingModel:
     """Fit biases by shrunken averages, then (optionally) ALS on the residual ratings."""
     mean = train.agg(F.avg("stars")).first()[0] or 0.0
     mb = train.groupBy("movie_id").agg(
-        (F.sum(F.col("stars") - F.lit(mean)) / (F.count(F.lit(1)) + F.lit(shrinkage))).alias("bi")).checkpoint()
+        (F.sum(F.col("stars") - F.lit(mean)) / (F.count(F.lit(1)) + F.lit(shrinkage))).alias("bi"))
     with_bi = train.join(mb, "movie_id")
     ub = with_bi.groupBy("user_id").agg(
-        (F.sum(F.col("stars") - F.lit(mean) - F.col("bi")) / (F.count(F.lit(1)) + F.lit(shrinkage))).alias("bu")) \
-        .checkpoint()
+        (F.sum(F.col("stars") - F.lit(mean) - F.col("bi")) / (F.count(F.lit(1)) + F.lit(shrinkage))).alias("bu"))
     if factors is None:
         return RatingModel(float(mean), mb, ub, None)
     rank, reg = factors
@@ -142,6 +142,25 @@ def rmse(predicted: DataFrame) -> float:
     return float(predicted.agg(F.sqrt(F.avg((F.col("stars") - F.col("predicted")) ** 2))).first()[0] or 0.0)
 
 
+def shrinkage_errors(early: DataFrame, late: DataFrame, shrinkages: tuple[float, ...]) -> DataFrame:
+    """(shrink, rmse) of the bias model for every candidate shrinkage, in one pass: the
+    candidates are a column exploded next to the rows, so one set of aggregations and
+    joins scores all of them."""
+    mean = early.agg(F.avg("stars")).scalar()
+    grid = F.explode(F.array(*[F.lit(float(x)) for x in shrinkages])).alias("shrink")
+    per_movie = early.groupBy("movie_id").agg(F.sum(F.col("stars") - mean).alias("sdev"),
+                                             F.count(F.lit(1)).alias("n"))
+    mb = per_movie.select("movie_id", grid, "sdev", "n") \
+        .select("movie_id", "shrink", (F.col("sdev") / (F.col("n") + F.col("shrink"))).alias("bi"))
+    ub = early.join(mb, "movie_id").groupBy("shrink", "user_id").agg(
+        (F.sum(F.col("stars") - mean - F.col("bi")) / (F.count(F.lit(1)) + F.col("shrink"))).alias("bu"))
+    scored = late.select("user_id", "movie_id", "stars", grid) \
+        .join(mb, ["movie_id", "shrink"], "left").join(ub, ["user_id", "shrink"], "left")
+    pred = F.least(F.greatest(mean + F.coalesce("bi", F.lit(0.0)) + F.coalesce("bu", F.lit(0.0)), F.lit(0.5)),
+                   F.lit(5.0))
+    return scored.groupBy("shrink").agg(F.sqrt(F.avg((F.col("stars") - pred) ** 2)).alias("rmse"))
+
+
 def select_rating_model(train: DataFrame) -> RatingModel:
     """Choose shrinkage and factors on the latest ``VALIDATION_SHARE`` of the training period
     (rows need ``rated_at``), then refit the winner on all of it."""
@@ -149,18 +168,19 @@ def select_rating_model(train: DataFrame) -> RatingModel:
     if bounds[0] is None:
         return fit_rating_model(train, factors=None)
     split = bounds[1] - (bounds[1] - bounds[0]) * VALIDATION_SHARE
-    early = train.where(F.unix_micros("rated_at") < split).select("user_id", "movie_id", "stars").checkpoint()
-    late = train.where(F.unix_micros("rated_at") >= split).select("user_id", "movie_id", "stars").checkpoint()
-    best, best_err = (SHRINKAGE[0], None), float("inf")
-    for shrink in SHRINKAGE:
-        err = rmse(fit_rating_model(early, shrink, None).predict(late))
+    early = train.where(F.unix_micros("rated_at") < split).select("user_id", "movie_id", "stars")
+    late = train.where(F.unix_micros("rated_at") >= split).select("user_id", "movie_id", "stars")
+    errors = sorted((r["rmse"] if r["rmse"] is not None else float("inf"), r["shrink"])
+                    for r in shrinkage_errors(early, late, SHRINKAGE).collect())
+    best_err, shrink = errors[0]
+    factors = None
+    for candidate in FACTORS:
+        if candidate is None:
+            continue
+        err = rmse(fit_rating_model(early, shrink, candidate).predict(late))
         if err < best_err:
-            best, best_err = (shrink, None), err
-    for factors in FACTORS[1:]:
-        err = rmse(fit_rating_model(early, best[0], factors).predict(late))
-        if err < best_err:
-            best, best_err = (best[0], factors), err
-    return fit_rating_model(train.select("user_id", "movie_id", "stars"), best[0], best[1])
+            best_err, factors = err, candidate
+    return fit_rating_model(train.select("user_id", "movie_id", "stars"), shrink, factors)
 
 
 PREDICTION_CUTOFF = "2023-01-01 00:00:00"
@@ -176,7 +196,8 @@ def rating_prediction(ratings: DataFrame, users: DataFrame, movies: DataFrame,
                       model_dir: str | None = None) -> DataFrame:
     """(user_id, movie_id, stars, predicted) for current ratings made from 2023 on, from a
     model trained only on current ratings made before."""
-    cur = known_current(ratings, users, movies)
+    # Checkpointed once: every candidate fit rereads this table, not the raw log.
+    cur = durable(known_current(ratings, users, movies))
     cutoff = F.to_timestamp(F.lit(PREDICTION_CUTOFF))
     train = cur.where(F.col("rated_at") < cutoff).select("user_id", "movie_id", "stars", "rated_at")
     test = cur.where(F.col("rated_at") >= cutoff).select("user_id", "movie_id", "stars")
@@ -190,7 +211,8 @@ def top_n_recommendations(ratings: DataFrame, users: DataFrame, movies: DataFram
                           min_ratings: int = 5, model_dir: str | None = None) -> DataFrame:
     """(user_id, rank, movie_id, score): for every user with at least ``min_ratings`` current
     ratings of known movies, the ``n`` best-scored catalogue movies they have not rated."""
-    cur = current_ratings(ratings)
+    # Checkpointed once: every candidate fit and the scoring reread this table, not the raw log.
+    cur = durable(current_ratings(ratings))
     model = select_rating_model(cur.select("user_id", "movie_id", "stars", "rated_at"))
     if model_dir:
         model.save(model_dir)

@@ -398,8 +398,9 @@ def station_climate_clusters(lines: DataFrame, k: int = 4, seed: int = 11, max_i
     months = [f"m{i}" for i in range(1, 13)]
     observed = valid_readings(lines).where(F.col("observed_at").isNotNull()) \
         .groupBy("station_id").agg(F.count_distinct(F.month("observed_at")).alias("months_observed"))
-    feats = VectorAssembler(inputCols=months, outputCol="features").transform(profiles) \
-        .join(observed, "station_id").checkpoint()
+    from tallyframe.session import durable
+    feats = durable(VectorAssembler(inputCols=months, outputCol="features").transform(profiles)
+                    .join(observed, "station_id"))
     n = feats.count()
     if n == 0:
         return feats.select("station_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("annual_mean"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC timestamps and adaptive query execution
 #: (runtime coalescing of shuffle partitions and splitting of skewed join partitions).
@@ -60,6 +61,20 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a DataFrame that reads it back.
+
+    The lineage is cut, so a lost executor recomputes from the written files, not from the
+    raw inputs.  The rows are persisted while the checkpoint is written, so they are
+    computed once rather than once for the count and again for the write.
+    """
+    work_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the work root for one run of a job."""
     return f"{work_root(spark)}/tallyframe/{name}/{uuid.uuid4().hex}"
@@ -96,4 +111,4 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-__all__ = ["build_session", "work_root", "fresh_dir", "local_path", "exists", "list_names", "touch"]
+__all__ = ["build_session", "durable", "work_root", "fresh_dir", "local_path", "exists", "list_names", "touch"]

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.tokens import WS_CLASS
 
-#: A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+#: A plain decimal number (optional sign, digits with an optional fraction, or a bare
+#: fraction) with optional surrounding white space; group 1 is the number.
+_DECIMAL = r"\A" + WS_CLASS + r"*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))" + WS_CLASS + r"*\z"
+#: The valid star values.
+STAR_VALUES = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
 
 
 def _col(c) -> Column:
@@ -21,21 +24,21 @@ def trimmed(text) -> Column:
 
 
 def rating_number(text) -> Column:
-    """The rating text read as a decimal number (DOUBLE), or null."""
-    t = trimmed(text)
-    return F.when(t.rlike(_DECIMAL), t.cast("double"))
+    """The rating text read as a decimal number (DOUBLE), or null; one regex evaluation."""
+    num = F.regexp_extract(_col(text), _DECIMAL, 1)
+    return F.when(num != "", num.cast("double"))
 
 
 def stars(text) -> Column:
     """Star value when it is one of 0.5, 1.0, ..., 5.0; otherwise null."""
     x = rating_number(text)
-    return F.when((x * 2 == F.floor(x * 2)) & (x >= 0.5) & (x <= 5.0), x)
+    return F.when(x.isin(*STAR_VALUES), x)
 
 
 def is_five_star(text) -> Column:
     """True when the rating reads as a number whose integer part (toward zero) is 5."""
     x = rating_number(text)
-    return F.coalesce((x >= 5.0) & (x < 6.0), F.lit(False))
+    return F.coalesce(x.between(5.0, 5.999999999999999), F.lit(False))
 
 
 def epoch_seconds_to_ts(col) -> Column:

@@ -76,9 +76,15 @@ def spark_cores(spark: SparkSession) -> int:
     return int(spark.sparkContext.defaultParallelism)
 
 
+#: The logs, whose rows go through per-row parsing or tokenising; the user and movie
+#: tables are dimensions that are joined or aggregated as they are.
+LOGS = ("text_lines", "weather_lines", "ratings")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table by name under its declared schema."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in LOGS else df
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:

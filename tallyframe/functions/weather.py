@@ -54,6 +54,20 @@ def record(line) -> Column:
         .otherwise(F.regexp_replace(line, r"\r+\z", ""))
 
 
+def head(line) -> Column:
+    """The first ``RECORD_HEAD`` + 1 characters: enough for :func:`record` to give the same
+    result as on the whole line, so only this much needs to travel with a row."""
+    line = F.col(line) if isinstance(line, str) else line
+    return F.substring(line, 1, RECORD_HEAD + 1)
+
+
+def text_digest(line) -> Column:
+    """SHA-256 of the line text: the identity of a text when grouping re-deliveries, so
+    the full text (up to thousands of characters) need not be shuffled."""
+    line = F.col(line) if isinstance(line, str) else line
+    return F.sha2(line, 256)
+
+
 def field(rec: Column, name: str) -> Column:
     start, width = _FIELDS[name]
     return F.substring(rec, start, width)

@@ -9,7 +9,13 @@ from tallyframe.jobs.common import output_dir
 from tallyframe.plans import text as P
 from tallyframe.sinks import read_avro, read_tab_text, write_avro, write_sharded_tab_text, write_tab_text
 from tallyframe.sinks.writers import avro_schema
-from tallyframe.sources.tables import text_lines
+from tallyframe.sources.files import read_lines
+from tallyframe.sources.tables import text_lines as table_lines
+
+def text_lines(spark: SparkSession, data_dir: str, lines_path: str | None = None) -> DataFrame:
+    """The ``text_lines`` table, or plain text files read one ``value`` row per line."""
+    return read_lines(spark, lines_path) if lines_path else table_lines(spark, data_dir)
+
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
 #: Avro record of the case-sensitive word count.
@@ -17,26 +23,28 @@ WORD_COUNT_AVRO = avro_schema("WordCount", [("key", "string", ""), ("value", "in
 
 
 def word_count_folded(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      shards: int = 2) -> DataFrame:
+                      shards: int = 2, lines_path: str | None = None) -> DataFrame:
     """Lower-cased word count written as ``shards`` sorted ``word TAB n`` files (replaced)."""
     out = output_dir(spark, "word_count_folded", out_dir)
-    counts = P.word_count_folded(text_lines(spark, data_dir))
+    counts = P.word_count_folded(text_lines(spark, data_dir, lines_path))
     write_sharded_tab_text(counts, out, "word", shards, mode="overwrite")
     return read_tab_text(spark, out, WORD_COUNT_SCHEMA)
 
 
-def word_count_avro(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def word_count_avro(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    lines_path: str | None = None) -> DataFrame:
     """Case-sensitive word count as Avro {key string, value int} records sorted by key."""
     out = output_dir(spark, "word_count_avro", out_dir)
-    counts = P.word_count_cased(text_lines(spark, data_dir)).orderBy("key")
+    counts = P.word_count_cased(text_lines(spark, data_dir, lines_path)).orderBy("key")
     write_avro(counts, out, WORD_COUNT_AVRO, mode="overwrite")
     return read_avro(spark, out).select("key", "value")
 
 
-def word_count_delimited(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def word_count_delimited(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         lines_path: str | None = None) -> DataFrame:
     """Space/tab-delimited word count as ``word TAB n`` lines; refuses an existing output."""
     out = output_dir(spark, "word_count_delimited", out_dir)
-    counts = P.word_count_delimited(text_lines(spark, data_dir))
+    counts = P.word_count_delimited(text_lines(spark, data_dir, lines_path))
     write_tab_text(counts, out, mode="errorifexists")
     return read_tab_text(spark, out, WORD_COUNT_SCHEMA)
 

@@ -120,8 +120,12 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     return out.where(F.col("documents") >= 2)
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """(distinct_words): HyperLogLog++ estimate of distinct non-empty folded words."""
+def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """(distinct_words): HyperLogLog++ estimate of distinct non-empty folded words.
+
+    ``rsd=0.01`` uses 2^14 registers (standard error about 0.8%), so a 3% error is beyond
+    three and a half standard errors; the sketch is a few kilobytes per task.
+    """
     words = folded_words(lines, drop_empty=True)
     return words.agg(F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words"))
 

@@ -174,12 +174,15 @@ def reading_anomalies(lines: DataFrame, min_readings: int = 30, z_limit: float =
     """Valid readings more than ``z_limit`` population deviations from their station's mean
     for the calendar month, over groups of at least ``min_readings`` distinct line texts.
 
-    Group moments come from exact integer sums of tenths and squared tenths, so they do not
+    Re-deliveries are collapsed by the SHA-256 digest of the text, carrying only the
+    record's head.  Group moments come from exact integer sums of tenths and squared tenths, so they do not
     depend on summation order.  The group table (stations x 12) is joined back on
     (station_id, month); adaptive execution broadcasts it when its measured size is small
     and otherwise keeps a shuffle join, splitting a hot station's partition.
     """
-    first = lines.groupBy("line").agg(F.min("line_id").alias("line_id"))
+    from tallyframe.functions.weather import head, text_digest
+    keyed = lines.select(text_digest("line").alias("digest"), F.struct("line_id", head("line").alias("line")).alias("f"))
+    first = keyed.groupBy("digest").agg(F.min("f").alias("f")).select("f.line_id", "f.line")
     v = valid_readings(first).where(F.col("observed_at").isNotNull()) \
         .withColumn("month", F.month("observed_at"))
     g = v.groupBy("station_id", "month").agg(

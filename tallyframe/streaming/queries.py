@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.functions.ratings import epoch_seconds_to_ts, is_five_star
+from tallyframe.functions.weather import text_digest
 from tallyframe.operators import merges
 from tallyframe.operators.keyed_table import KeyedTable
 from tallyframe.operators.ties import rows_at_extreme
@@ -28,7 +29,7 @@ DAILY = T.StructType([T.StructField("day", T.DateType()), T.StructField("rows",
                       T.StructField("valid", T.LongType()), T.StructField("total", T.DoubleType())])
 HOURLY = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("lines", T.LongType()),
                        T.StructField("files", T.ArrayType(T.StringType()))])
-FIRSTS = T.StructType([T.StructField("line", T.StringType()),
+FIRSTS = T.StructType([T.StructField("digest", T.StringType()),
                        T.StructField("first", T.StructType([T.StructField("received_at", T.TimestampType()),
                                                             T.StructField("line_id", T.LongType())]))])
 
@@ -131,14 +132,15 @@ def weather_arrivals_hourly(lines: DataFrame, out_dir: str) -> DataFrame:
     """Lines, re-delivered copies and distinct files per UTC hour of arrival.
 
     Two keyed tables are merged per micro-batch, both under the batch id: hourly line
-    counts with their set of files, and each text's first arrival.  Copies follow from
+    counts with their set of files, and each text's first arrival, keyed by the SHA-256
+    digest of the text so the table stays narrow however long the records are.  Copies follow from
     them, so a late row that arrives first in time turns an earlier-processed row into a
     copy and both hours are corrected.  The hourly result table is rewritten after each
     batch.
     """
     spark = _spark(lines)
     hourly = KeyedTable(spark, f"{out_dir}/hourly", ["window_start"], HOURLY)
-    firsts = KeyedTable(spark, f"{out_dir}/firsts", ["line"], FIRSTS)
+    firsts = KeyedTable(spark, f"{out_dir}/firsts", ["digest"], FIRSTS)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"epoch-{batch_id:012d}"
@@ -146,8 +148,8 @@ def weather_arrivals_hourly(lines: DataFrame, out_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("lines"), F.array_sort(F.collect_set("source_file")).alias("files"))
         hourly.merge(tag, h, lambda rows: rows.groupBy("window_start").agg(
             F.sum("lines").alias("lines"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("files")))).alias("files")))
-        f = batch.groupBy("line").agg(F.min(F.struct("received_at", "line_id")).alias("first"))
-        firsts.merge(tag, f, lambda rows: rows.groupBy("line").agg(F.min("first").alias("first")))
+        f = batch.groupBy(text_digest("line").alias("digest")).agg(F.min(F.struct("received_at", "line_id")).alias("first"))
+        firsts.merge(tag, f, lambda rows: rows.groupBy("digest").agg(F.min("first").alias("first")))
         hourly_arrivals(hourly.current(), firsts.current()).write.mode("overwrite").parquet(f"{out_dir}/result")
 
     q = (lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out_dir}/checkpoint")

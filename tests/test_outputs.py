@@ -107,3 +107,22 @@ def test_headed_tsv_and_roundtrips(spark, scratch):
     assert ids == sorted(ids) and len(ids) <= 20
     jc.movies_csv_roundtrip(spark, sf_dir("odd"), out_dir=os.path.join(scratch, "csv"))
     jc.users_delimited_roundtrip(spark, sf_dir("odd"), out_dir=os.path.join(scratch, "pipe"))
+
+
+def test_word_count_from_plain_text_files(spark, scratch):
+    src = os.path.join(scratch, "plain.txt")
+    # Invented text: a blank line, trailing white space and mixed case.
+    with open(src, "w", encoding="utf-8", newline="") as fh:
+        fh.write("Red fox red\n\n  fox,\tRed \n \n")
+    back = jt.word_count_folded(spark, "unused", out_dir=os.path.join(scratch, "o"), lines_path=src)
+    assert sorted(tuple(r) for r in back.collect()) == [("", 2), ("fox", 1), ("fox,", 1), ("red", 3)]
+
+
+def test_ratings_read_from_tsv(spark, scratch):
+    from tallyframe.sinks import write_tab_text
+    from tallyframe.sources import tables
+    tsv = os.path.join(scratch, "ratings.tsv")
+    write_tab_text(tables.ratings(spark, sf_dir("sf0.01")), tsv)
+    from_tsv = jc.rated_titles_in_genre(spark, sf_dir("sf0.01"), out_dir=os.path.join(scratch, "a"), ratings_tsv=tsv)
+    from_table = jc.rated_titles_in_genre(spark, sf_dir("sf0.01"), out_dir=os.path.join(scratch, "b"))
+    assert sorted(map(tuple, from_tsv.collect())) == sorted(map(tuple, from_table.collect()))

@@ -64,7 +64,7 @@ def latest_rating_combine(rows: DataFrame) -> DataFrame:
 def latest_rating_per_pair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the log into the current-rating table keyed by (user_id, movie_id)."""
     out = output_dir(spark, "latest_rating_per_pair", out_dir)
-    table = KeyedTable(spark, out, ["user_id", "movie_id"], CURRENT_SCHEMA)
+    table = KeyedTable(spark, out, ["user_id", "movie_id"], CURRENT_SCHEMA, latest_rating_combine)
     batch = R.latest_rating_per_pair(ratings(spark, data_dir))
     table.merge("full-log", batch, latest_rating_combine)
     return table.current()

@@ -1,16 +1,19 @@
 """Keyed tables that absorb batches exactly once.
 
-A :class:`KeyedTable` is a folder of immutable Parquet snapshots ``v=<n>`` and a commit
-log ``_commits/batch=<id>``.  Merging a batch reads the latest committed snapshot,
-combines it with the batch's rows by key (the caller says how: add counts, keep the
-latest rating, ...), writes the next snapshot and only then records the batch.  A batch
-already recorded is skipped, so rerunning a batch, or a whole job after a stop, never
-counts anything twice; a snapshot left half-written by a stop is simply overwritten by
-the next attempt.  Every snapshot is a written table, which also cuts the lineage of
-long chains of merges.
+A :class:`KeyedTable` is log-structured.  Merging a batch writes only the batch's rows,
+pre-combined per key, as a delta ``deltas/batch=<id>`` and then records the batch in the
+commit log; the cost of a merge is proportional to the batch, not to the table.  Reading
+the table combines the latest compacted base with the deltas recorded after it, using
+the caller's associative merge rule (add counts, keep the latest rating, keep the
+extreme, ...).  Every ``compact_every`` batches the current state is written as a new
+base ``base/v=<n>`` and recorded, which bounds the work of a read and cuts lineage.
+
+A batch already recorded is skipped, so rerunning a batch, or a whole job after a stop,
+never counts anything twice; a delta or base left half-written by a stop is simply
+overwritten by the next attempt, because nothing refers to it until its marker exists.
 
 An :class:`AppendLog` is the partitioned counterpart for tables whose rows each belong to
-exactly one batch (typed weather readings by arrival day): a batch overwrites only its
+exactly one batch (typed weather readings by arrival batch): a batch overwrites only its
 own partition and is then recorded.
 """
 
@@ -25,16 +28,13 @@ from pyspark.sql import types as T
 from tallyframe.session import exists, list_names, touch
 
 class _Ledger:
-    """The commit log of a table: which batches are in, and at which version.
+    """A commit log: one empty marker file ``<log>/<sequence>__<name>`` per record, created
+    in a single file-system call after the data it vouches for is fully written."""
 
-    A commit is one empty marker file ``_commits/<version>__<batch>``, created in a single
-    file-system call after the batch's data is fully written.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log: str = "_commits"):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = f"{self.root}/_commits"
+        self.log = f"{self.root}/{log}"
 
     def committed(self) -> dict[str, int]:
         done = {}
@@ -53,40 +53,75 @@ class _Ledger:
 class KeyedTable:
     """A table keyed by ``keys`` that merges batches exactly once (see the module docstring)."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType,
+                 combine: Callable[[DataFrame], DataFrame] | None = None, compact_every: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         self.schema = schema
+        self.combine = combine
+        self.compact_every = compact_every
         self.ledger = _Ledger(spark, root)
-
-    def version(self) -> int:
-        done = self.ledger.committed()
-        return max(done.values()) if done else 0
+        self.compactions = _Ledger(spark, root, "_compactions")
 
     def batches(self) -> set[str]:
         return set(self.ledger.committed())
 
-    def current(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v:08d}")
+    def _base(self) -> tuple[int, int]:
+        """(base version, last delta sequence folded into it); (0, 0) before any compaction."""
+        best = (0, 0)
+        for upto, version in self.compactions.committed().items():
+            if version > best[0]:
+                best = (version, int(upto))
+        return best
+
+    def _read(self, combine: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int, int]:
+        version, upto = self._base()
+        names = self.schema.fieldNames()
+        parts = []
+        if version:
+            parts.append(f"{self.root}/base/v={version:08d}")
+        seqs = sorted((seq, b) for b, seq in self.ledger.committed().items() if seq > upto)
+        parts += [f"{self.root}/deltas/batch={b}" for _, b in seqs]
+        last = seqs[-1][0] if seqs else upto
+        if not parts:
+            return self.spark.createDataFrame([], self.schema), version, last
+        rows = self.spark.read.schema(self.schema).parquet(*parts).select(*names)
+        if len(parts) == 1 and version:
+            return rows, version, last
+        return combine(rows).select(*names), version, last
+
+    def current(self, combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table: the base combined with every recorded delta after it."""
+        return self._read(combine or self.combine)[0]
 
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Merge ``rows`` (same columns as the table) as batch ``batch``; False if already in.
+        """Merge ``rows`` (the table's columns) as batch ``batch``; False if already in.
 
-        ``combine`` receives the union of the current snapshot and the batch and returns
-        one row per key.
+        ``combine`` takes rows of the table's columns, possibly several per key, and returns
+        one row per key; it must be associative and insensitive to order.
         """
-        if batch in self.batches():
+        self.combine = combine
+        done = self.ledger.committed()
+        if batch in done:
             return False
-        v = self.version() + 1
-        merged = combine(self.current().unionByName(rows.select(*self.schema.fieldNames())))
-        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={v:08d}")
-        self.ledger.record(batch, v)
+        names = self.schema.fieldNames()
+        combine(rows.select(*names)).select(*names).write.mode("overwrite").parquet(f"{self.root}/deltas/batch={batch}")
+        seq = max(done.values(), default=0) + 1
+        self.ledger.record(batch, seq)
+        if seq - self._base()[1] >= self.compact_every:
+            self.compact()
         return True
 
+    def compact(self) -> None:
+        """Write the current state as a new base and record which deltas it holds."""
+        rows, version, last = self._read(self.combine)
+        if last == self._base()[1]:
+            return
+        nxt = version + 1
+        rows.write.mode("overwrite").parquet(f"{self.root}/base/v={nxt:08d}")
+        self.compactions.record(f"{last:08d}", nxt)
+
 
 class AppendLog:
     """A table partitioned by batch where each batch owns its partition."""

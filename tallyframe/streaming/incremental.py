@@ -81,12 +81,12 @@ def yearly_summary_merge(spark: SparkSession, landing: str, out_dir: str | None
                          stop_after: int | None = None) -> DataFrame:
     """Merge each arrival batch's per-year (total, count) summary into the summary table."""
     out = output_dir(spark, "yearly_summary_merge", out_dir)
-    table = KeyedTable(spark, out, ["year"], YEAR_SUMMARY)
+    table = KeyedTable(spark, out, ["year"], YEAR_SUMMARY, merges.add(["year"], ["total_tenths", "n"]))
     for batch in _pending(spark, landing, table.batches(), stop_after):
         r = parse_readings(_batch(spark, landing, batch, WEATHER_LINES), keep=()) \
             .where(F.col("year").isNotNull() & F.col("tenths").isNotNull())
         s = summarise(r, ["year"], "tenths").withColumnRenamed("total", "total_tenths")
-        table.merge(batch, s, merges.add(["year"], ["total_tenths", "n"]))
+        table.merge(batch, s, table.combine)
     return table.current().select(
         "year", "total_tenths", "n",
         (F.col("total_tenths").cast("double") / (F.col("n") * 10.0)).alias("mean_temperature"))
@@ -99,10 +99,10 @@ def word_count_incremental(spark: SparkSession, landing: str, out_dir: str | Non
                            stop_after: int | None = None) -> DataFrame:
     """Add each batch's space/tab-delimited word counts into the word table."""
     out = output_dir(spark, "word_count_incremental", out_dir)
-    table = KeyedTable(spark, out, ["word"], WORDS)
+    table = KeyedTable(spark, out, ["word"], WORDS, merges.add(["word"], ["n"]))
     for batch in _pending(spark, landing, table.batches(), stop_after):
         counts = PT.word_count_delimited(_batch(spark, landing, batch, TEXT_LINES))
-        table.merge(batch, counts, merges.add(["word"], ["n"]))
+        table.merge(batch, counts, table.combine)
     return table.current()
 
 
@@ -120,7 +120,7 @@ def current_ratings_incremental(spark: SparkSession, landing: str, out_dir: str
                                 stop_after: int | None = None) -> DataFrame:
     """Merge each log batch's valid rows into the current-rating table keyed by (user, movie)."""
     out = output_dir(spark, "current_ratings_incremental", out_dir)
-    table = KeyedTable(spark, out, ["user_id", "movie_id"], CURRENT)
+    table = KeyedTable(spark, out, ["user_id", "movie_id"], CURRENT, keep_latest)
     for batch in _pending(spark, landing, table.batches(), stop_after):
         valid = R.valid_rows(_batch(spark, landing, batch, RATINGS))
         table.merge(batch, keep_latest(valid), keep_latest)

@@ -40,8 +40,8 @@ def _spark(df: DataFrame) -> SparkSession:
 
 def stream_word_count(lines: DataFrame, out_dir: str) -> DataFrame:
     """Running lower-cased word count; the table holds (word, n)."""
-    table = KeyedTable(_spark(lines), f"{out_dir}/table", ["word"], WORDS)
-    merge_stream(lines, table, PT.word_count_folded, merges.add(["word"], ["n"]), f"{out_dir}/checkpoint")
+    table = KeyedTable(_spark(lines), f"{out_dir}/table", ["word"], WORDS, merges.add(["word"], ["n"]))
+    merge_stream(lines, table, PT.word_count_folded, table.combine, f"{out_dir}/checkpoint")
     return table.current()
 
 
@@ -52,8 +52,8 @@ def stream_yearly_mean(lines: DataFrame, out_dir: str) -> DataFrame:
         r = PW.readings(batch).where(F.col("year").isNotNull() & F.col("tenths").isNotNull())
         return summarise(r, ["year"], "tenths")
 
-    table = KeyedTable(_spark(lines), f"{out_dir}/table", ["year"], YEAR_SUMS)
-    merge_stream(lines, table, partial, merges.add(["year"], ["total", "n"]), f"{out_dir}/checkpoint")
+    table = KeyedTable(_spark(lines), f"{out_dir}/table", ["year"], YEAR_SUMS, merges.add(["year"], ["total", "n"]))
+    merge_stream(lines, table, partial, table.combine, f"{out_dir}/checkpoint")
     return table.current().select(
         "year", (F.col("total").cast("double") / (F.col("n") * 10.0)).alias("mean_temperature"))
 
@@ -65,9 +65,9 @@ def stream_yearly_max(lines: DataFrame, out_dir: str) -> DataFrame:
         top = rows_at_extreme(PW.valid_readings(batch), ["year"], "tenths", highest=True)
         return top.groupBy("year", "tenths").agg(F.collect_list("station_id").alias("stations"))
 
-    table = KeyedTable(_spark(lines), f"{out_dir}/table", ["year"], YEAR_TOP)
-    merge_stream(lines, table, partial, merges.extreme_members(["year"], "tenths", "stations"),
-                 f"{out_dir}/checkpoint")
+    table = KeyedTable(_spark(lines), f"{out_dir}/table", ["year"], YEAR_TOP,
+                       merges.extreme_members(["year"], "tenths", "stations"))
+    merge_stream(lines, table, partial, table.combine, f"{out_dir}/checkpoint")
     return table.current().select(
         "year", (F.col("tenths").cast("double") / 10.0).cast("float").alias("temperature"),
         F.array_join("stations", ", ").alias("stationId"))
@@ -100,7 +100,7 @@ def stream_five_star_movies(ratings: DataFrame, out_dir: str) -> DataFrame:
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("movie_id").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
 
-    table = KeyedTable(_spark(ratings), f"{out_dir}/table", ["movie_id"], FIVE_STAR)
+    table = KeyedTable(_spark(ratings), f"{out_dir}/table", ["movie_id"], FIVE_STAR, combine)
     merge_stream(ratings, table, partial, combine, f"{out_dir}/checkpoint")
     return table.current().select("movie_id", epoch_seconds_to_ts("first").alias("first_at"), "rows")
 
@@ -113,8 +113,8 @@ def stream_ratings_daily(ratings: DataFrame, out_dir: str) -> DataFrame:
         return r.groupBy("day").agg(F.count(F.lit(1)).alias("rows"), F.count("stars").alias("valid"),
                                     F.sum("stars").alias("total"))
 
-    table = KeyedTable(_spark(ratings), f"{out_dir}/table", ["day"], DAILY)
-    merge_stream(ratings, table, partial, merges.add(["day"], ["rows", "valid", "total"]), f"{out_dir}/checkpoint")
+    table = KeyedTable(_spark(ratings), f"{out_dir}/table", ["day"], DAILY, merges.add(["day"], ["rows", "valid", "total"]))
+    merge_stream(ratings, table, partial, table.combine, f"{out_dir}/checkpoint")
     return table.current().select("day", "rows", "valid", (F.col("total") / F.col("valid")).alias("mean_stars"))
 
 
@@ -139,17 +139,18 @@ def weather_arrivals_hourly(lines: DataFrame, out_dir: str) -> DataFrame:
     batch.
     """
     spark = _spark(lines)
-    hourly = KeyedTable(spark, f"{out_dir}/hourly", ["window_start"], HOURLY)
-    firsts = KeyedTable(spark, f"{out_dir}/firsts", ["digest"], FIRSTS)
+    hourly = KeyedTable(spark, f"{out_dir}/hourly", ["window_start"], HOURLY, lambda rows: rows.groupBy("window_start").agg(
+        F.sum("lines").alias("lines"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("files")))).alias("files")))
+    firsts = KeyedTable(spark, f"{out_dir}/firsts", ["digest"], FIRSTS,
+                        lambda rows: rows.groupBy("digest").agg(F.min("first").alias("first")))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"epoch-{batch_id:012d}"
         h = batch.groupBy(F.date_trunc("hour", "received_at").alias("window_start")).agg(
             F.count(F.lit(1)).alias("lines"), F.array_sort(F.collect_set("source_file")).alias("files"))
-        hourly.merge(tag, h, lambda rows: rows.groupBy("window_start").agg(
-            F.sum("lines").alias("lines"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("files")))).alias("files")))
+        hourly.merge(tag, h, hourly.combine)
         f = batch.groupBy(text_digest("line").alias("digest")).agg(F.min(F.struct("received_at", "line_id")).alias("first"))
-        firsts.merge(tag, f, lambda rows: rows.groupBy("digest").agg(F.min("first").alias("first")))
+        firsts.merge(tag, f, firsts.combine)
         hourly_arrivals(hourly.current(), firsts.current()).write.mode("overwrite").parquet(f"{out_dir}/result")
 
     q = (lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out_dir}/checkpoint")

@@ -28,12 +28,18 @@ def text_rows(start, values):
 
 
 def test_keyed_table_skips_a_replayed_batch(spark, scratch):
-    t = KeyedTable(spark, os.path.join(scratch, "t"), ["word"], sq.WORDS)
-    batch = spark.createDataFrame([("a", 2), ("b", 1)], "word string, n long")
-    assert t.merge("b1", batch, merges.add(["word"], ["n"]))
-    assert not t.merge("b1", batch, merges.add(["word"], ["n"]))
-    assert t.merge("b2", batch, merges.add(["word"], ["n"]))
-    assert_same_rows(t.current(), [("a", 4), ("b", 2)])
+    add = merges.add(["word"], ["n"])
+    t = KeyedTable(spark, os.path.join(scratch, "t"), ["word"], sq.WORDS, add, compact_every=2)
+    batch = spark.createDataFrame([("a", 2), ("b", 1), ("a", 1)], "word string, n long")
+    assert t.merge("b1", batch, add)
+    assert not t.merge("b1", batch, add)
+    assert t.merge("b2", batch, add)
+    assert_same_rows(t.current(), [("a", 6), ("b", 2)])
+    assert t.merge("b3", spark.createDataFrame([("c", 5)], "word string, n long"), add)
+    assert not t.merge("b2", batch, add)
+    again = KeyedTable(spark, os.path.join(scratch, "t"), ["word"], sq.WORDS, add, compact_every=2)
+    assert_same_rows(again.current(), [("a", 6), ("b", 2), ("c", 5)])
+    assert again.batches() == {"b1", "b2", "b3"}
 
 
 def test_stream_word_count_resumes_without_double_counting(spark, scratch):

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from tallyframe.jobs.common import output_dir
 from tallyframe.plans import text as P
 from tallyframe.sinks import read_avro, read_tab_text, write_avro, write_sharded_tab_text, write_tab_text
-from tallyframe.sinks.writers import avro_schema
+from tallyframe.sinks.writers import avro_schema, sort_by_avro_schema
 from tallyframe.sources.files import read_lines
 from tallyframe.sources.tables import text_lines as table_lines
 
@@ -35,7 +35,7 @@ def word_count_avro(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     lines_path: str | None = None) -> DataFrame:
     """Case-sensitive word count as Avro {key string, value int} records sorted by key."""
     out = output_dir(spark, "word_count_avro", out_dir)
-    counts = P.word_count_cased(text_lines(spark, data_dir, lines_path)).orderBy("key")
+    counts = sort_by_avro_schema(P.word_count_cased(text_lines(spark, data_dir, lines_path)), WORD_COUNT_AVRO)
     write_avro(counts, out, WORD_COUNT_AVRO, mode="overwrite")
     return read_avro(spark, out).select("key", "value")
 

@@ -10,7 +10,7 @@ from tallyframe.jobs.common import output_dir, report, single_row_counts
 from tallyframe.plans import weather as P
 from tallyframe.sinks import (read_avro, read_tab_text, write_avro, write_bucketed_tab_text,
                               write_tab_text)
-from tallyframe.sinks.writers import avro_schema
+from tallyframe.sinks.writers import avro_schema, sort_by_avro_schema
 from tallyframe.sources.tables import weather_lines
 from tallyframe.sources.weather import READING_COLUMNS, parse_readings, with_malformed_reason
 
@@ -115,16 +115,14 @@ def yearly_mean_by_era(spark: SparkSession, data_dir: str, boundary: int = 1930,
 def distinct_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct valid readings as Avro, station ascending, temperature descending, year ascending."""
     out = output_dir(spark, "distinct_readings", out_dir)
-    rows = P.distinct_readings(weather_lines(spark, data_dir)) \
-        .orderBy(F.col("stationId").asc(), F.col("temperature").desc(), F.col("year").asc())
+    rows = sort_by_avro_schema(P.distinct_readings(weather_lines(spark, data_dir)), DISTINCT_READING_AVRO)
     write_avro(rows, out, DISTINCT_READING_AVRO, mode="overwrite")
     return read_avro(spark, out).select("stationId", "temperature", "year")
 
 
 def _yearly_max(spark: SparkSession, data_dir: str, keep_missing: bool, name: str, out_dir: str | None) -> DataFrame:
     out = output_dir(spark, name, out_dir)
-    rows = P.yearly_max_stations(weather_lines(spark, data_dir), keep_missing=keep_missing) \
-        .orderBy(F.col("year").desc())
+    rows = P.yearly_max_stations(weather_lines(spark, data_dir), keep_missing=keep_missing).orderBy(F.col("year").desc())
     write_avro(rows, out, YEARLY_MAX_AVRO, mode="overwrite")
     return read_avro(spark, out).select("year", "temperature", "stationId")
 

@@ -112,6 +112,18 @@ def avro_schema(name: str, fields: list[tuple[str, str, str]], namespace: str =
     return json.dumps({"type": "record", "name": name, "namespace": namespace, "fields": out})
 
 
+def sort_by_avro_schema(df: DataFrame, schema_json: str) -> DataFrame:
+    """Sort ``df`` by the record's fields in schema order, each ascending unless the field
+    declares ``"order": "descending"``; fields declaring ``"order": "ignore"`` are skipped."""
+    order = []
+    for f in json.loads(schema_json)["fields"]:
+        kind = f.get("order", "ascending")
+        if kind == "ignore":
+            continue
+        order.append(F.col(f["name"]).desc() if kind == "descending" else F.col(f["name"]).asc())
+    return df.orderBy(*order)
+
+
 def write_avro(df: DataFrame, path: str, schema_json: str, mode: str = "overwrite") -> None:
     """Avro records under the caller's schema.  Avro neither sorts nor narrows types, so
     sort and cast ``df`` first."""
@@ -124,4 +136,4 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
 
 __all__ = ["AVRO_FORMAT", "avro_schema", "read_avro", "read_tab_text", "tab_lines", "write_avro",
            "write_bucketed_tab_text", "write_headed_tsv", "write_pipe_text", "write_quoted_csv",
-           "write_sharded_tab_text", "write_tab_text", "write_tab_text_sep"]
+           "write_sharded_tab_text", "write_tab_text", "write_tab_text_sep", "sort_by_avro_schema"]

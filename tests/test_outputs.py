@@ -126,3 +126,10 @@ def test_ratings_read_from_tsv(spark, scratch):
     from_tsv = jc.rated_titles_in_genre(spark, sf_dir("sf0.01"), out_dir=os.path.join(scratch, "a"), ratings_tsv=tsv)
     from_table = jc.rated_titles_in_genre(spark, sf_dir("sf0.01"), out_dir=os.path.join(scratch, "b"))
     assert sorted(map(tuple, from_tsv.collect())) == sorted(map(tuple, from_table.collect()))
+
+
+def test_sort_by_avro_schema(spark):
+    from tallyframe.sinks.writers import avro_schema, sort_by_avro_schema
+    schema = avro_schema("R", [("a", "string", "ascending"), ("b", "int", "descending"), ("c", "int", "ignore")])
+    df = spark.createDataFrame([("x", 1, 3), ("w", 1, 2), ("x", 2, 1)], "a string, b int, c int")
+    assert [tuple(r) for r in sort_by_avro_schema(df, schema).collect()] == [("w", 1, 2), ("x", 2, 1), ("x", 1, 3)]

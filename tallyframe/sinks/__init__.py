@@ -7,6 +7,7 @@ from tallyframe.sinks.writers import (
     avro_schema,
     read_avro,
     read_tab_text,
+    sort_by_avro_schema,
     tab_lines,
     write_avro,
     write_bucketed_tab_text,
@@ -16,3 +17,9 @@ from tallyframe.sinks.writers import (
     write_sharded_tab_text,
     write_tab_text,
 )
+
+__all__ = [
+    "AVRO_FORMAT", "avro_schema", "read_avro", "read_tab_text", "sort_by_avro_schema", "tab_lines",
+    "write_avro", "write_bucketed_tab_text", "write_headed_tsv", "write_pipe_text", "write_quoted_csv",
+    "write_sharded_tab_text", "write_tab_text",
+]

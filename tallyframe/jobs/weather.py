@@ -11,7 +11,7 @@ from tallyframe.plans import weather as P
 from tallyframe.sinks import (read_avro, read_tab_text, write_avro, write_bucketed_tab_text,
                               write_tab_text)
 from tallyframe.sinks.writers import avro_schema, sort_by_avro_schema
-from tallyframe.sources.tables import weather_lines
+from tallyframe.sources.tables import ensure_utc, weather_lines
 from tallyframe.sources.weather import READING_COLUMNS, parse_readings, with_malformed_reason
 
 YEARLY_MEAN_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()),
@@ -24,6 +24,16 @@ YEARLY_MAX_AVRO = avro_schema("YearMaxStations", [
     ("year", "int", "descending"), ("temperature", "float", "ascending"), ("stationId", "string", "ascending")])
 
 
+def weather_input(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
+    """The raw weather lines, or, when ``readings_dir`` is given, the typed readings table
+    written by :func:`parse_weather_readings` or the incremental ingestion (``<out>/readings``).
+    Analytics over typed readings scan a few narrow columns instead of re-parsing raw text."""
+    if readings_dir:
+        ensure_utc(spark)
+        return spark.read.parquet(readings_dir)
+    return weather_lines(spark, data_dir)
+
+
 def parse_weather_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every raw line into the typed readings table and quarantine the bad lines.
 
@@ -53,10 +63,11 @@ def malformed_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.malformed_lines(weather_lines(spark, data_dir))
 
 
-def valid_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def valid_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   readings_dir: str | None = None) -> DataFrame:
     """Write and return the valid readings table."""
     out = output_dir(spark, "valid_readings", out_dir)
-    P.valid_readings(weather_lines(spark, data_dir)).write.mode("overwrite").parquet(out)
+    P.valid_readings(weather_input(spark, data_dir, readings_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -72,17 +83,19 @@ def _write_means(means: DataFrame, out: str, descending: bool) -> None:
     write_tab_text(means.orderBy(order), out, ["year", "mean_temperature"], mode="overwrite")
 
 
-def yearly_mean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def yearly_mean(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                readings_dir: str | None = None) -> DataFrame:
     """Yearly means over every usable line as ``year TAB mean`` text, ascending year."""
     out = output_dir(spark, "yearly_mean", out_dir)
-    _write_means(P.yearly_mean(weather_lines(spark, data_dir)), out, descending=False)
+    _write_means(P.yearly_mean(weather_input(spark, data_dir, readings_dir)), out, descending=False)
     return read_tab_text(spark, out, YEARLY_MEAN_SCHEMA)
 
 
-def yearly_mean_desc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def yearly_mean_desc(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     readings_dir: str | None = None) -> DataFrame:
     """Yearly means as ``year TAB mean`` text, newest year first."""
     out = output_dir(spark, "yearly_mean_desc", out_dir)
-    _write_means(P.yearly_mean(weather_lines(spark, data_dir)), out, descending=True)
+    _write_means(P.yearly_mean(weather_input(spark, data_dir, readings_dir)), out, descending=True)
     return read_tab_text(spark, out, YEARLY_MEAN_SCHEMA)
 
 
@@ -102,76 +115,85 @@ def yearly_mean_merged(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def yearly_mean_by_era(spark: SparkSession, data_dir: str, boundary: int = 1930,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, readings_dir: str | None = None) -> DataFrame:
     """Yearly means in two outputs, ``bucket=0`` up to ``boundary`` and ``bucket=1`` after,
     each written as ``year TAB mean`` text, newest first."""
     out = output_dir(spark, "yearly_mean_by_era", out_dir)
-    eras = P.yearly_mean_by_era(weather_lines(spark, data_dir), boundary)
+    eras = P.yearly_mean_by_era(weather_input(spark, data_dir, readings_dir), boundary)
     write_bucketed_tab_text(eras, out, "bucket", [F.col("year").desc()], ["year", "mean_temperature"])
     back = read_tab_text(spark, out, YEARLY_MEAN_SCHEMA)
     return back.select(F.col("bucket").cast("int").alias("bucket"), "year", "mean_temperature")
 
 
-def distinct_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def distinct_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      readings_dir: str | None = None) -> DataFrame:
     """Distinct valid readings as Avro, station ascending, temperature descending, year ascending."""
     out = output_dir(spark, "distinct_readings", out_dir)
-    rows = sort_by_avro_schema(P.distinct_readings(weather_lines(spark, data_dir)), DISTINCT_READING_AVRO)
+    found = P.distinct_readings(weather_input(spark, data_dir, readings_dir))
+    rows = sort_by_avro_schema(found, DISTINCT_READING_AVRO)
     write_avro(rows, out, DISTINCT_READING_AVRO, mode="overwrite")
     return read_avro(spark, out).select("stationId", "temperature", "year")
 
 
-def _yearly_max(spark: SparkSession, data_dir: str, keep_missing: bool, name: str, out_dir: str | None) -> DataFrame:
+def _yearly_max(spark: SparkSession, data_dir: str, keep_missing: bool, name: str, out_dir: str | None,
+                readings_dir: str | None = None) -> DataFrame:
     out = output_dir(spark, name, out_dir)
-    rows = P.yearly_max_stations(weather_lines(spark, data_dir), keep_missing=keep_missing).orderBy(F.col("year").desc())
+    source = weather_input(spark, data_dir, readings_dir)
+    rows = P.yearly_max_stations(source, keep_missing=keep_missing).orderBy(F.col("year").desc())
     write_avro(rows, out, YEARLY_MAX_AVRO, mode="overwrite")
     return read_avro(spark, out).select("year", "temperature", "stationId")
 
 
-def yearly_max_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def yearly_max_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        readings_dir: str | None = None) -> DataFrame:
     """Each year's highest valid temperature with the stations of every reading at it, as Avro."""
-    return _yearly_max(spark, data_dir, False, "yearly_max_stations", out_dir)
+    return _yearly_max(spark, data_dir, False, "yearly_max_stations", out_dir, readings_dir)
 
 
-def yearly_max_stations_keep_missing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def yearly_max_stations_keep_missing(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                     readings_dir: str | None = None) -> DataFrame:
     """The legacy yearly maximum in which a +9999 marker of good quality counts as 999.9."""
-    return _yearly_max(spark, data_dir, True, "yearly_max_stations_keep_missing", out_dir)
+    return _yearly_max(spark, data_dir, True, "yearly_max_stations_keep_missing", out_dir, readings_dir)
 
 
-def yearly_mean_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.yearly_mean_valid(weather_lines(spark, data_dir))
+def yearly_mean_valid(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
+    return P.yearly_mean_valid(weather_input(spark, data_dir, readings_dir))
 
 
-def yearly_min_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.yearly_min_stations(weather_lines(spark, data_dir))
+def yearly_min_stations(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
+    return P.yearly_min_stations(weather_input(spark, data_dir, readings_dir))
 
 
-def monthly_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.monthly_mean_temperature(weather_lines(spark, data_dir))
+def monthly_mean_temperature(spark: SparkSession, data_dir: str,
+                             readings_dir: str | None = None) -> DataFrame:
+    return P.monthly_mean_temperature(weather_input(spark, data_dir, readings_dir))
 
 
-def station_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.station_year_stats(weather_lines(spark, data_dir))
+def station_year_stats(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
+    return P.station_year_stats(weather_input(spark, data_dir, readings_dir))
 
 
-def station_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.station_extremes(weather_lines(spark, data_dir))
+def station_extremes(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
+    return P.station_extremes(weather_input(spark, data_dir, readings_dir))
 
 
-def quality_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.quality_code_counts(weather_lines(spark, data_dir))
+def quality_code_counts(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
+    return P.quality_code_counts(weather_input(spark, data_dir, readings_dir))
 
 
 def reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.reading_anomalies(weather_lines(spark, data_dir))
 
 
-def station_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.station_year_gaps(weather_lines(spark, data_dir))
+def station_year_gaps(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
+    return P.station_year_gaps(weather_input(spark, data_dir, readings_dir))
 
 
-def approx_yearly_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.approx_yearly_temperature_quantiles(weather_lines(spark, data_dir))
+def approx_yearly_temperature_quantiles(spark: SparkSession, data_dir: str,
+                                        readings_dir: str | None = None) -> DataFrame:
+    return P.approx_yearly_temperature_quantiles(weather_input(spark, data_dir, readings_dir))
 
 
-def approx_distinct_stations_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.approx_distinct_stations_per_year(weather_lines(spark, data_dir))
+def approx_distinct_stations_per_year(spark: SparkSession, data_dir: str,
+                                      readings_dir: str | None = None) -> DataFrame:
+    return P.approx_distinct_stations_per_year(weather_input(spark, data_dir, readings_dir))

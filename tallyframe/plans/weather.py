@@ -49,7 +49,8 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
 
 
 def _usable(lines: DataFrame) -> DataFrame:
-    return parse_readings(lines, keep=("received_at",)).where(F.col("year").isNotNull() & F.col("tenths").isNotNull())
+    keep = tuple(c for c in ("received_at",) if c in lines.columns)
+    return parse_readings(lines, keep=keep).where(F.col("year").isNotNull() & F.col("tenths").isNotNull())
 
 
 def yearly_mean(lines: DataFrame) -> DataFrame:

@@ -81,8 +81,16 @@ def spark_cores(spark: SparkSession) -> int:
 LOGS = ("text_lines", "weather_lines", "ratings")
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Times are read, bucketed and shown in UTC: day, hour and month boundaries and the
+    parsing of observation times depend on the session time zone."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table by name under its declared schema."""
+    """Read one raw table by name under its declared schema (the session is pinned to UTC)."""
+    ensure_utc(spark)
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     return spread(df) if name in LOGS else df
 

@@ -34,9 +34,14 @@ def parse_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "source
                    line: str = "line") -> DataFrame:
     """One typed reading per raw line, bad lines kept and flagged ``malformed``.
 
-    The record is cut once into its own column, fields are read from it in a second
+    ``lines`` may also be a typed readings table (as written by the parse and ingestion
+    jobs); it is then passed through, so analytics can read the narrow typed table instead
+    of re-parsing raw text.  The record is cut once into its own column, fields are read from it in a second
     projection and flags from the fields in a third, so no expression is evaluated twice.
     """
+    if line not in lines.columns and "malformed" in lines.columns:
+        # Already typed (the table written by ingestion): read it, do not parse again.
+        return lines.select(*keep, *READING_COLUMNS[2:])
     cut = lines.select(*keep, W.record(line).alias("_rec"))
     fields = cut.select(*keep, *[c.alias(n) for n, c in reading_columns().items()])
     return fields.select(

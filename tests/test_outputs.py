@@ -133,3 +133,14 @@ def test_sort_by_avro_schema(spark):
     schema = avro_schema("R", [("a", "string", "ascending"), ("b", "int", "descending"), ("c", "int", "ignore")])
     df = spark.createDataFrame([("x", 1, 3), ("w", 1, 2), ("x", 2, 1)], "a string, b int, c int")
     assert [tuple(r) for r in sort_by_avro_schema(df, schema).collect()] == [("w", 1, 2), ("x", 2, 1), ("x", 1, 3)]
+
+
+def test_weather_jobs_read_the_typed_table(spark, scratch):
+    out = os.path.join(scratch, "parsed")
+    jw.parse_weather_readings(spark, sf_dir("sf0.01"), out_dir=out)
+    typed = os.path.join(out, "readings")
+    a = jw.yearly_max_stations(spark, sf_dir("sf0.01"), out_dir=os.path.join(scratch, "a"), readings_dir=typed)
+    b = jw.yearly_max_stations(spark, sf_dir("sf0.01"), out_dir=os.path.join(scratch, "b"))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert sorted(map(tuple, jw.station_year_gaps(spark, "unused", readings_dir=typed).collect())) == \
+        sorted(map(tuple, jw.station_year_gaps(spark, sf_dir("sf0.01")).collect()))

@@ -123,3 +123,15 @@ def test_station_year_gaps(spark):
     lines = [record("000001-00000", y, "+0100", "1") for y in (1950, 1953)] + \
             [record("000001-00000", 1951, "+0100", "2")]
     assert_same_rows(P.station_year_gaps(lines_df(spark, lines)), [("000001-00000", 1951), ("000001-00000", 1952)])
+
+
+def test_plans_accept_the_typed_readings_table(spark, scratch):
+    import os
+    from tallyframe.jobs import weather as jw
+    from tests.conftest import sf_dir
+    out = os.path.join(scratch, "parsed")
+    jw.parse_weather_readings(spark, sf_dir("sf0.01"), out_dir=out)
+    typed = spark.read.parquet(os.path.join(out, "readings"))
+    raw = __import__("tallyframe.sources.tables", fromlist=["x"]).weather_lines(spark, sf_dir("sf0.01"))
+    for plan in (P.yearly_mean, P.yearly_max_stations, P.station_year_stats, P.monthly_mean_temperature):
+        assert sorted(map(tuple, plan(typed).collect())) == sorted(map(tuple, plan(raw).collect()))

@@ -65,11 +65,13 @@ def spread(df: DataFrame, min_splits: int | None = None) -> DataFrame:
     single-row-group file scans in one task, which would leave the CPU-heavy parsing and
     tokenising that follows on one core.  Only then are the rows dealt round-robin.
     """
-    cores = spark_cores(df.sparkSession)
-    want = min_splits or cores
-    if df.rdd.getNumPartitions() * 2 < want:
-        return df.repartition(want)
-    return df
+    try:
+        want = min_splits or spark_cores(df.sparkSession)
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) scan as planned.
+        return df
+    return df.repartition(want) if splits * 2 < want else df
 
 
 def spark_cores(spark: SparkSession) -> int:

@@ -38,6 +38,20 @@ def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (local disk, checkpointed to the shared folder) unless
+    the session already chose a provider: de-duplication state grows with every distinct
+    key ever seen and must not live on the executors' heaps.  The provider is fixed in a
+    query's checkpoint when it first starts."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def stream_word_count(lines: DataFrame, out_dir: str) -> DataFrame:
     """Running lower-cased word count; the table holds (word, n)."""
     table = KeyedTable(_spark(lines), f"{out_dir}/table", ["word"], WORDS, merges.add(["word"], ["n"]))
@@ -76,11 +90,12 @@ def stream_yearly_max(lines: DataFrame, out_dir: str) -> DataFrame:
 def stream_distinct_readings(lines: DataFrame, out_dir: str) -> DataFrame:
     """Append each distinct valid (stationId, temperature, year) once to a Parquet table.
 
-    Streaming de-duplication keeps the keys seen so far in the checkpointed state store,
-    so a re-delivered copy is dropped however late it comes; the file sink commits each
-    micro-batch once.
+    Streaming de-duplication keeps the keys seen so far in the checkpointed state store
+    (RocksDB, see :func:`use_disk_state`), so a re-delivered copy is dropped however late
+    it comes; the file sink commits each micro-batch once.
     """
     spark = _spark(lines)
+    use_disk_state(spark)
     v = PW.valid_readings(lines).select(F.col("station_id").alias("stationId"), "tenths", "year") \
         .dropDuplicates(["stationId", "tenths", "year"])
     out = v.select("stationId", (F.col("tenths").cast("double") / 10.0).cast("float").alias("temperature"), "year")

@@ -73,7 +73,7 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def orphan_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Raw rows (repeats kept) naming a user or a movie missing from the reference tables."""
+    """Raw rows (repeats kept) naming a user or a movie missing from the user or movie table."""
     ku = _keys(users, "user_id").withColumn("_ku", F.lit(True))
     km = _keys(movies, "movie_id").withColumn("_km", F.lit(True))
     j = ratings.join(ku, "user_id", "left").join(km, "movie_id", "left")

@@ -25,7 +25,7 @@ def test_frequent_items_bounds(spark):
         assert true[w] <= est <= true[w] + bound
 
 
-def test_approx_top_words_contract(spark):
+def test_approx_top_words_bounds(spark):
     data = sf_dir("sf0.01")
     got = {r.word: r.n_estimate for r in T.approx_top_words(tables.text_lines(spark, data)).collect()}
     con = duck(data)

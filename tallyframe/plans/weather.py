@@ -15,26 +15,20 @@ from tallyframe.operators import summaries as S
 from tallyframe.operators.ties import extreme_with_members
 from tallyframe.sources.weather import is_valid, parse_readings, with_malformed_reason
 
-KEEP_ALL = ("line_id", "source_file", "line", "received_at")
-
-
 def readings(lines: DataFrame) -> DataFrame:
     """One typed reading per raw line (parse_weather_readings)."""
     return parse_readings(lines)
 
-
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """(line_id, source_file, line, reason) for every line that does not fully parse."""
     return with_malformed_reason(lines.select("line_id", "source_file", "line")) \
         .where(F.col("reason").isNotNull())
 
-
 def valid_readings(lines: DataFrame, keep_missing: bool = False) -> DataFrame:
     """Well-formed, non-missing readings with a good quality code; copies kept."""
     return parse_readings(lines, keep=("line_id",)).where(is_valid(keep_missing=keep_missing)) \
         .select("line_id", "station_id", "observed_at", "year", "tenths", "temperature", "quality")
 
-
 def dedup_lines(lines: DataFrame) -> DataFrame:
     """One row per exact line text: the earliest arrival (then lowest line_id) and the copy count.
 
@@ -47,49 +41,41 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
     return agg.select(F.col("first.line_id").alias("line_id"), F.col("first.source_file").alias("source_file"),
                       "line", F.col("first.received_at").alias("received_at"), "copies")
 
-
 def _usable(lines: DataFrame) -> DataFrame:
     keep = tuple(c for c in ("received_at",) if c in lines.columns)
     return parse_readings(lines, keep=keep).where(F.col("year").isNotNull() & F.col("tenths").isNotNull())
 
-
 def yearly_mean(lines: DataFrame) -> DataFrame:
     """(year, mean_temperature) over every line with a year and a temperature, whatever
     its quality; mean = sum of tenths / (10 * rows)."""
     summary = S.summarise(_usable(lines), ["year"], "tenths")
     return S.finish_mean(summary, ["year"], 10.0, "mean_temperature")
 
-
 def batch_summaries(lines: DataFrame, batch: str = "batch") -> DataFrame:
     """(batch, year, total, n): one mergeable summary per arrival day of ``received_at``."""
     usable = _usable(lines).withColumn(batch, F.to_date("received_at"))
     return S.summarise(usable, ["year"], "tenths", batch=[batch])
 
-
 def merged_yearly_mean(summaries: DataFrame) -> DataFrame:
     """(year, mean_temperature) from any set of (…, year, total, n) summaries."""
     return S.finish_mean(S.merge(summaries.select("year", "total", "n"), ["year"]), ["year"], 10.0,
                          "mean_temperature")
 
-
 def era_of(year_col, boundary: int = 1930):
     """Bucket 0 for years up to and including ``boundary``, 1 after it."""
     return F.when(year_col <= boundary, F.lit(0)).otherwise(F.lit(1))
 
-
 def yearly_mean_by_era(lines: DataFrame, boundary: int = 1930) -> DataFrame:
     """(bucket, year, mean_temperature) with bucket 0 up to ``boundary`` and 1 after."""
     means = yearly_mean(lines)
     return means.select(era_of(F.col("year"), boundary).alias("bucket"), "year", "mean_temperature")
 
-
 def distinct_readings(lines: DataFrame) -> DataFrame:
     """(stationId, temperature FLOAT, year): distinct valid readings.  Distinct on integer
     tenths first, then narrowed, so no two float renderings of one value can appear."""
     v = valid_readings(lines).select(F.col("station_id").alias("stationId"), "tenths", "year").distinct()
     return v.select("stationId", (F.col("tenths").cast("double") / 10.0).cast("float").alias("temperature"), "year")
 
-
 def yearly_max_stations(lines: DataFrame, keep_missing: bool = False) -> DataFrame:
     """(year, temperature FLOAT, stationId): each year's highest valid reading and the station
     of every reading at it, sorted and joined with ', '."""
@@ -98,7 +84,6 @@ def yearly_max_stations(lines: DataFrame, keep_missing: bool = False) -> DataFra
     return top.select("year", (F.col("tenths").cast("double") / 10.0).cast("float").alias("temperature"),
                       F.col("members").alias("stationId"))
 
-
 def yearly_min_stations(lines: DataFrame) -> DataFrame:
     """(year, temperature, stations, readings) at each year's lowest valid reading."""
     v = valid_readings(lines)
@@ -106,14 +91,12 @@ def yearly_min_stations(lines: DataFrame) -> DataFrame:
     return low.select("year", (F.col("tenths").cast("double") / 10.0).alias("temperature"),
                       F.col("members").alias("stations"), F.col("rows").alias("readings"))
 
-
 def yearly_mean_valid(lines: DataFrame) -> DataFrame:
     """(year, readings, mean_temperature) over valid readings."""
     s = S.summarise(valid_readings(lines), ["year"], "tenths")
     return s.select("year", F.col("n").alias("readings"),
                     (F.col("total").cast("double") / (F.col("n") * 10.0)).alias("mean_temperature"))
 
-
 def monthly_mean_temperature(lines: DataFrame) -> DataFrame:
     """(year, month, readings, mean, min, max) over valid readings with an observation time."""
     v = valid_readings(lines).where(F.col("observed_at").isNotNull())
@@ -125,7 +108,6 @@ def monthly_mean_temperature(lines: DataFrame) -> DataFrame:
                     (F.col("lo").cast("double") / 10.0).alias("min_temperature"),
                     (F.col("hi").cast("double") / 10.0).alias("max_temperature"))
 
-
 def station_year_stats(lines: DataFrame) -> DataFrame:
     """Per (station_id, year): line, valid, missing and malformed counts and the valid
     temperature range and mean (null when nothing is valid)."""
@@ -144,7 +126,6 @@ def station_year_stats(lines: DataFrame) -> DataFrame:
                      .alias("mean_temperature"),
                     (F.col("hi").cast("double") / 10.0).alias("max_temperature"))
 
-
 def station_extremes(lines: DataFrame) -> DataFrame:
     """Per station: highest and lowest valid temperature and the earliest time each was seen.
 
@@ -162,7 +143,6 @@ def station_extremes(lines: DataFrame) -> DataFrame:
                     (F.col("lo.tenths").cast("double") / 10.0).alias("min_temperature"),
                     F.timestamp_micros(F.col("lo.t")).alias("min_at"))
 
-
 def quality_code_counts(lines: DataFrame) -> DataFrame:
     """(year, quality, lines, good): quality codes as found, per year."""
     from tallyframe.functions.weather import is_good_quality
@@ -170,7 +150,6 @@ def quality_code_counts(lines: DataFrame) -> DataFrame:
     g = r.groupBy("year", "quality").agg(F.count(F.lit(1)).alias("lines"))
     return g.select("year", "quality", "lines", is_good_quality(F.col("quality")).alias("good"))
 
-
 def reading_anomalies(lines: DataFrame, min_readings: int = 30, z_limit: float = 3.0) -> DataFrame:
     """Valid readings more than ``z_limit`` population deviations from their station's mean
     for the calendar month, over groups of at least ``min_readings`` distinct line texts.
@@ -199,7 +178,6 @@ def reading_anomalies(lines: DataFrame, min_readings: int = 30, z_limit: float =
     return j.where(F.abs(F.col("temperature") - F.col("mean_temperature")) > z_limit * F.col("sd")) \
         .select("line_id", "station_id", "observed_at", "temperature", "mean_temperature", z.alias("z"))
 
-
 def station_year_gaps(lines: DataFrame) -> DataFrame:
     """(station_id, year): years strictly inside a station's span of valid years with no
     valid reading.  Spans are bounded by the four-digit year field, so the generated year
@@ -210,7 +188,6 @@ def station_year_gaps(lines: DataFrame) -> DataFrame:
         "station_id", F.explode(F.sequence(F.col("lo") + 1, F.col("hi") - 1)).alias("year"))
     return inner.join(present, ["station_id", "year"], "left_anti")
 
-
 def approx_yearly_temperature_quantiles(lines: DataFrame, accuracy: int = 1000) -> DataFrame:
     """(year, n, median, p90): exact counts and approximate quantiles whose rank error is at
     most n / ``accuracy``; quantiles are values taken from the readings."""
@@ -220,13 +197,11 @@ def approx_yearly_temperature_quantiles(lines: DataFrame, accuracy: int = 1000)
     return g.select("year", "n", (F.col("q")[0].cast("double") / 10.0).alias("median"),
                     (F.col("q")[1].cast("double") / 10.0).alias("p90"))
 
-
 def approx_distinct_stations_per_year(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(year, stations): HyperLogLog++ estimate of distinct reporting stations per year."""
     v = valid_readings(lines)
     return v.groupBy("year").agg(F.approx_count_distinct("station_id", rsd).cast("long").alias("stations"))
 
-
 def monthly_profiles(lines: DataFrame) -> DataFrame:
     """(station_id, m1 … m12): each station's mean valid temperature per calendar month; a
     month without readings takes the mean of the station's other monthly means.  The pivot
@@ -239,7 +214,6 @@ def monthly_profiles(lines: DataFrame) -> DataFrame:
     fill = F.aggregate(known, F.lit(0.0), lambda acc, x: acc + x) / F.size(known)
     return m.select("station_id", *[F.coalesce(c, fill).alias(f"m{i}") for i, c in enumerate(months, 1)])
 
-
 # ---------------------------------------------------------------------------------------
 # DuckDB statements stating the same results over the raw ``weather_lines`` view.
 # ---------------------------------------------------------------------------------------
@@ -293,7 +267,7 @@ DEDUP_LINES_SQL = """
 SELECT arg_min(line_id, (received_at, line_id)) AS line_id,
        arg_min(source_file, (received_at, line_id)) AS source_file,
        line,
-       min(received_at)::TIMESTAMP AS received_at,
+       timezone('UTC', min(received_at)) AS received_at,
        count(*)::BIGINT AS copies
 FROM weather_lines GROUP BY line"""
 
@@ -386,7 +360,6 @@ SELECT g.station_id, g.y::INTEGER AS year
 FROM (SELECT station_id, unnest(range(lo + 1, hi)) AS y FROM spans WHERE hi - lo >= 2) g
 WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.station_id = g.station_id AND p.year = g.y)"""
 
-
 def station_climate_clusters(lines: DataFrame, k: int = 4, seed: int = 11, max_iter: int = 30) -> DataFrame:
     """(station_id, cluster, annual_mean, seasonal_range, months_observed): stations grouped
     by k-means over their twelve monthly mean temperatures.

@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.blocked import blocks_for, column_gram, top_k_scores
+from tallyframe.operators.blocked import blocks_for, column_gram, top_k_scores, top_k_scores_broadcast
 from tallyframe.operators.components import bipartite_components
 from tallyframe.plans.ratings import current_ratings
 from tallyframe.session import durable
@@ -15,6 +15,8 @@ from tallyframe.session import durable
 #: Users and movies per block of the blocked products; a cell holds at most this many of each.
 USERS_PER_BLOCK = 4096
 MOVIES_PER_BLOCK = 512
+#: Largest movie-factor table (bytes, from its row count) shipped whole to every executor.
+MOVIE_FACTORS_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _count(df: DataFrame, col: str) -> int:
@@ -210,7 +212,12 @@ def rating_prediction(ratings: DataFrame, users: DataFrame, movies: DataFrame,
 def top_n_recommendations(ratings: DataFrame, users: DataFrame, movies: DataFrame, n: int = 10,
                           min_ratings: int = 5, model_dir: str | None = None) -> DataFrame:
     """(user_id, rank, movie_id, score): for every user with at least ``min_ratings`` current
-    ratings of known movies, the ``n`` best-scored catalogue movies they have not rated."""
+    ratings of known movies, the ``n`` best-scored catalogue movies they have not rated.
+
+    Scoring is exact over the whole catalogue.  A catalogue whose factor table is at most
+    ``MOVIE_FACTORS_BROADCAST_BYTES`` (checked from its row count) is broadcast and users
+    are scored where they are; a larger one is scored in blocked cells.
+    """
     # Checkpointed once: every candidate fit and the scoring reread this table, not the raw log.
     cur = durable(current_ratings(ratings))
     model = select_rating_model(cur.select("user_id", "movie_id", "stars", "rated_at"))
@@ -225,9 +232,14 @@ def top_n_recommendations(ratings: DataFrame, users: DataFrame, movies: DataFram
         "key", F.coalesce("vec", F.array_repeat(F.lit(0.0), model.als.rank if model.als else 1)).alias("vec"),
         F.coalesce("bias", F.lit(0.0)).alias("bias"))
     exclude = cur.select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"))
-    ub = blocks_for(_count(active, "user_id"), USERS_PER_BLOCK)
-    mb = blocks_for(_count(catalogue, "key"), MOVIES_PER_BLOCK)
-    local = top_k_scores(uv, mv, exclude, n, ub, mb)
+    movies_n = _count(catalogue, "key")
+    rank = model.als.rank if model.als else 1
+    if movies_n * (rank + 2) * 8 <= MOVIE_FACTORS_BROADCAST_BYTES:
+        local = top_k_scores_broadcast(uv, mv, exclude, n)
+    else:
+        ub = blocks_for(_count(active, "user_id"), USERS_PER_BLOCK)
+        mb = blocks_for(movies_n, MOVIES_PER_BLOCK)
+        local = top_k_scores(uv, mv, exclude, n, ub, mb)
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
     top = local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return top.select(F.col("user").alias("user_id"), F.col("rank").cast("int").alias("rank"),

@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.blocked import column_gram
@@ -92,3 +93,23 @@ def test_climate_clusters_cover_stations(spark):
     stations = W.valid_readings(lines).where(F.col("observed_at").isNotNull()).select("station_id").distinct()
     assert out.select("station_id").distinct().count() == stations.count() == out.count()
     assert {r.cluster for r in out.collect()} <= {0, 1, 2}
+
+
+def test_broadcast_and_blocked_scoring_agree(spark):
+    from tallyframe.operators.blocked import top_k_scores, top_k_scores_broadcast
+    # Invented factors: 30 users, 25 items, rank 3, with some rated pairs excluded.
+    users = [(u, [float((u * 3 + j) % 5) / 4 for j in range(3)], float(u % 3) / 10) for u in range(30)]
+    items = [(m, [float((m * 7 + j) % 6) / 5 for j in range(3)], float(m % 4) / 10) for m in range(25)]
+    seen = [(u, m) for u in range(30) for m in range(25) if (u + m) % 7 == 0]
+    uv = spark.createDataFrame(users, "key long, vec array<double>, bias double")
+    iv = spark.createDataFrame(items, "key long, vec array<double>, bias double")
+    ex = spark.createDataFrame(seen, "user long, item long")
+    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
+
+    def top(df):
+        ranked = df.withColumn("r", F.row_number().over(w)).where("r <= 4")
+        return sorted((r.user, r.r, r.item, round(r.score, 9)) for r in ranked.collect())
+
+    a = top(top_k_scores(uv, iv, ex, 4, user_blocks=3, item_blocks=2))
+    b = top(top_k_scores_broadcast(uv, iv, ex, 4))
+    assert a == b and len(a) == 30 * 4

@@ -62,22 +62,26 @@ def word_count_per_document(lines: DataFrame) -> DataFrame:
 def document_stats(lines: DataFrame) -> DataFrame:
     """Per document: lines, blank lines, non-empty tokens, distinct folded words, last line number.
 
-    Line figures and the vocabulary are two aggregations on ``doc_name``; both come out
-    hash-partitioned on it, so the join that combines them adds no shuffle of its own.
+    One scan and two chained aggregations.  Each line becomes one row per distinct folded
+    word (or one row without a word), the line's own figures riding on its first row; the
+    first aggregation on (doc_name, word) de-duplicates words across lines and spreads a
+    long document over many tasks, the second sums per document and counts its words.
     """
-    per_line = lines.select(
-        "doc_name", "line_no", TK.is_blank("value").alias("blank"),
-        F.size(TK.non_empty(TK.whitespace_tokens("value"))).alias("ntok"))
-    line_stats = per_line.groupBy("doc_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("blank").cast("long")).alias("blank_lines"),
-        F.sum(F.col("ntok").cast("long")).alias("tokens"),
+    words = TK.non_empty(TK.lower_tokens(TK.whitespace_tokens("value")))
+    rows = lines.select("doc_name", "line_no", TK.is_blank("value").alias("blank"),
+                        F.size(words).alias("ntok"), F.posexplode_outer(F.array_distinct(words)).alias("pos", "word"))
+    first = F.coalesce(F.col("pos") == 0, F.lit(True))
+    per_word = rows.groupBy("doc_name", "word").agg(
+        F.sum(F.when(first, 1).otherwise(0)).alias("lines"),
+        F.sum(F.when(first & F.col("blank"), 1).otherwise(0)).alias("blank_lines"),
+        F.sum(F.when(first, F.col("ntok")).otherwise(0)).alias("tokens"),
         F.max("line_no").alias("max_line_no"))
-    vocab = word_count_per_document(lines).groupBy("doc_name").agg(F.count(F.lit(1)).alias("distinct_words"))
-    out = line_stats.join(vocab, "doc_name", "left")
-    return out.select("doc_name", "lines", "blank_lines", "tokens",
-                      F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"),
-                      "max_line_no")
+    per_doc = per_word.groupBy("doc_name").agg(
+        F.sum("lines").alias("lines"), F.sum("blank_lines").alias("blank_lines"),
+        F.sum("tokens").alias("tokens"), F.count("word").alias("distinct_words"),
+        F.max("max_line_no").alias("max_line_no"))
+    return per_doc.select("doc_name", F.col("lines").cast("long"), F.col("blank_lines").cast("long"),
+                          F.col("tokens").cast("long"), "distinct_words", "max_line_no")
 
 
 def bigram_counts(lines: DataFrame) -> DataFrame:

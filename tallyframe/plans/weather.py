@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.weather import head, is_good_quality, text_digest
 from tallyframe.operators import summaries as S
 from tallyframe.operators.ties import extreme_with_members
+from tallyframe.session import durable
 from tallyframe.sources.weather import is_valid, parse_readings, with_malformed_reason
 
 def readings(lines: DataFrame) -> DataFrame:
@@ -145,7 +147,6 @@ def station_extremes(lines: DataFrame) -> DataFrame:
 
 def quality_code_counts(lines: DataFrame) -> DataFrame:
     """(year, quality, lines, good): quality codes as found, per year."""
-    from tallyframe.functions.weather import is_good_quality
     r = parse_readings(lines, keep=()).where(F.col("year").isNotNull() & F.col("quality").isNotNull())
     g = r.groupBy("year", "quality").agg(F.count(F.lit(1)).alias("lines"))
     return g.select("year", "quality", "lines", is_good_quality(F.col("quality")).alias("good"))
@@ -160,7 +161,6 @@ def reading_anomalies(lines: DataFrame, min_readings: int = 30, z_limit: float =
     (station_id, month); adaptive execution broadcasts it when its measured size is small
     and otherwise keeps a shuffle join, splitting a hot station's partition.
     """
-    from tallyframe.functions.weather import head, text_digest
     keyed = lines.select(text_digest("line").alias("digest"), F.struct("line_id", head("line").alias("line")).alias("f"))
     first = keyed.groupBy("digest").agg(F.min("f").alias("f")).select("f.line_id", "f.line")
     v = valid_readings(first).where(F.col("observed_at").isNotNull()) \
@@ -375,7 +375,6 @@ def station_climate_clusters(lines: DataFrame, k: int = 4, seed: int = 11, max_i
     months = [f"m{i}" for i in range(1, 13)]
     observed = valid_readings(lines).where(F.col("observed_at").isNotNull()) \
         .groupBy("station_id").agg(F.count_distinct(F.month("observed_at")).alias("months_observed"))
-    from tallyframe.session import durable
     feats = durable(VectorAssembler(inputCols=months, outputCol="features").transform(profiles)
                     .join(observed, "station_id"))
     n = feats.count()

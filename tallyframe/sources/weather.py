@@ -51,7 +51,7 @@ def parse_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "source
         F.coalesce(F.col("tenths") == W.MISSING_TENTHS, F.lit(False)).alias("missing"))
 
 
-def is_valid(df: DataFrame | None = None, keep_missing: bool = False) -> Column:
+def is_valid(keep_missing: bool = False) -> Column:
     """A reading is valid when well formed, not missing and of good quality.
 
     ``keep_missing=True`` drops the missing test, so a +9999 marker with a good code counts

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import tokens as TK
 from tallyframe.operators.heavy_hitters import frequent_items
+from tallyframe.session import durable
 
 
 def folded_words(lines: DataFrame, keep: tuple[str, ...] = (), drop_empty: bool = False) -> DataFrame:
@@ -101,7 +102,9 @@ def tfidf_top_terms(lines: DataFrame, k: int = 10) -> DataFrame:
     partition, which adaptive execution splits (skew join).  The per-document top ``k``
     is a window whose rank filter Spark turns into a partial ``WindowGroupLimit``.
     """
-    tf = word_count_per_document(lines).withColumnRenamed("word", "term")
+    # Term frequencies are written once and read by both branches, so the raw text is
+    # scanned and tokenised once.
+    tf = durable(word_count_per_document(lines).withColumnRenamed("word", "term"))
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n_docs = lines.agg(F.count_distinct("doc_name")).scalar()
     weighted = tf.join(df_, "term").select(

@@ -29,25 +29,33 @@ from tallyframe.session import exists, list_names, touch
 
 class _Ledger:
     """A commit log: one empty marker file ``<log>/<sequence>__<name>`` per record, created
-    in a single file-system call after the data it vouches for is fully written."""
+    in a single file-system call after the data it vouches for is fully written.  One
+    writer per table is assumed, as with any job that owns its output folder."""
 
     def __init__(self, spark: SparkSession, root: str, log: str = "_commits"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = f"{self.root}/{log}"
+        self._seen: dict[str, int] | None = None
 
     def committed(self) -> dict[str, int]:
-        done = {}
-        for name in list_names(self.spark, self.log):
-            version, sep, batch = name.partition("__")
-            if sep and version.isdigit():
-                done[batch] = int(version)
-        return done
+        """Recorded names and their sequence numbers.  The folder is listed once; the object
+        is the single writer of its table, so later records update the view directly."""
+        if self._seen is None:
+            done = {}
+            for name in list_names(self.spark, self.log):
+                version, sep, batch = name.partition("__")
+                if sep and version.isdigit():
+                    done[batch] = int(version)
+            self._seen = done
+        return dict(self._seen)
 
     def record(self, batch: str, version: int) -> None:
         if "/" in batch or "__" in batch:
             raise ValueError(f"batch ids may not contain '/' or '__': {batch!r}")
         touch(self.spark, f"{self.log}/{version:08d}__{batch}")
+        if self._seen is not None:
+            self._seen[batch] = version
 
 
 class KeyedTable:

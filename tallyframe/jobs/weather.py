@@ -12,7 +12,7 @@ from tallyframe.sinks import (read_avro, read_tab_text, write_avro, write_bucket
                               write_tab_text)
 from tallyframe.sinks.writers import avro_schema, sort_by_avro_schema
 from tallyframe.sources.tables import ensure_utc, weather_lines
-from tallyframe.sources.weather import READING_COLUMNS, parse_readings, with_malformed_reason
+from tallyframe.sources.weather import READING_COLUMNS, parse_readings
 
 YEARLY_MEAN_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()),
                                    T.StructField("mean_temperature", T.DoubleType())])
@@ -43,9 +43,7 @@ def parse_weather_readings(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = output_dir(spark, "parse_weather_readings", out_dir)
     lines = weather_lines(spark, data_dir)
-    staged = with_malformed_reason(lines).withColumn(
-        "bad_line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    typed = parse_readings(staged, keep=("line_id", "source_file", "reason", "bad_line"))
+    typed = parse_readings(lines, with_reason=True)
     typed.write.mode("overwrite").parquet(f"{out}/readings")
     table = spark.read.parquet(f"{out}/readings")
     quarantine = table.where(F.col("reason").isNotNull()).select(

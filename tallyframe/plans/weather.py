@@ -15,7 +15,7 @@ from tallyframe.functions.weather import head, is_good_quality, text_digest
 from tallyframe.operators import summaries as S
 from tallyframe.operators.ties import extreme_with_members
 from tallyframe.session import durable
-from tallyframe.sources.weather import is_valid, parse_readings, with_malformed_reason
+from tallyframe.sources.weather import is_valid, parse_readings
 
 def readings(lines: DataFrame) -> DataFrame:
     """One typed reading per raw line (parse_weather_readings)."""
@@ -23,8 +23,9 @@ def readings(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """(line_id, source_file, line, reason) for every line that does not fully parse."""
-    return with_malformed_reason(lines.select("line_id", "source_file", "line")) \
-        .where(F.col("reason").isNotNull())
+    parsed = parse_readings(lines, with_reason=True)
+    return parsed.where(F.col("reason").isNotNull()) \
+        .select("line_id", "source_file", F.col("bad_line").alias("line"), "reason")
 
 def valid_readings(lines: DataFrame, keep_missing: bool = False) -> DataFrame:
     """Well-formed, non-missing readings with a good quality code; copies kept."""

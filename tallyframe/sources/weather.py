@@ -31,24 +31,41 @@ def reading_columns(rec: str = "_rec") -> dict[str, Column]:
 
 
 def parse_readings(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "source_file"),
-                   line: str = "line") -> DataFrame:
+                   line: str = "line", with_reason: bool = False) -> DataFrame:
     """One typed reading per raw line, bad lines kept and flagged ``malformed``.
 
     ``lines`` may also be a typed readings table (as written by the parse and ingestion
     jobs); it is then passed through, so analytics can read the narrow typed table instead
-    of re-parsing raw text.  The record is cut once into its own column, fields are read from it in a second
-    projection and flags from the fields in a third, so no expression is evaluated twice.
+    of re-parsing raw text.  The record is cut once into its own column, fields are read
+    from it in a second projection and flags from the fields in a third, so no expression
+    is evaluated twice.  ``with_reason`` adds the quarantine ``reason`` and ``bad_line``,
+    the raw text of lines with a reason, both derived from the same parsed fields.  The
+    reason is the first that applies of: ``empty`` (blank line), ``short`` (under 92
+    characters), ``bad_year``, ``bad_temperature`` (neither sign and four digits nor five
+    digits), ``no_sign``, ``bad_time`` (not a real date and time); null when the line parses.
     """
     if line not in lines.columns and "malformed" in lines.columns:
         # Already typed (the table written by ingestion): read it, do not parse again.
         return lines.select(*keep, *READING_COLUMNS[2:])
-    cut = lines.select(*keep, W.record(line).alias("_rec"))
-    fields = cut.select(*keep, *[c.alias(n) for n, c in reading_columns().items()])
-    return fields.select(
-        *keep, "station_id", "observed_at", "year", "tenths",
-        (F.col("tenths").cast("double") / 10.0).alias("temperature"), "quality",
-        (F.col("year").isNull() | F.col("tenths").isNull() | ~F.col("signed")).alias("malformed"),
-        F.coalesce(F.col("tenths") == W.MISSING_TENTHS, F.lit(False)).alias("missing"))
+    extra = [W.is_blank_line(line).alias("_blank"), F.col(line).alias("_line")] if with_reason else []
+    cut = lines.select(*keep, W.record(line).alias("_rec"), *extra)
+    carried = ["_blank", "_line"] if with_reason else []
+    fields = cut.select(*keep, *carried, F.length("_rec").alias("_len"),
+                        *[c.alias(n) for n, c in reading_columns().items()])
+    out = [*keep, "station_id", "observed_at", "year", "tenths",
+           (F.col("tenths").cast("double") / 10.0).alias("temperature"), "quality",
+           (F.col("year").isNull() | F.col("tenths").isNull() | ~F.col("signed")).alias("malformed"),
+           F.coalesce(F.col("tenths") == W.MISSING_TENTHS, F.lit(False)).alias("missing")]
+    if with_reason:
+        reason = (F.when(F.col("_blank"), F.lit("empty"))
+                  .when(F.col("_len") < 92, F.lit("short"))
+                  .when(F.col("year").isNull(), F.lit("bad_year"))
+                  .when(F.col("tenths").isNull(), F.lit("bad_temperature"))
+                  .when(~F.col("signed"), F.lit("no_sign"))
+                  .when(F.col("observed_at").isNull(), F.lit("bad_time")))
+        staged = fields.withColumn("reason", reason)
+        return staged.select(*out, "reason", F.when(F.col("reason").isNotNull(), F.col("_line")).alias("bad_line"))
+    return fields.select(*out)
 
 
 def is_valid(keep_missing: bool = False) -> Column:
@@ -63,32 +80,6 @@ def is_valid(keep_missing: bool = False) -> Column:
     return ok
 
 
-def malformed_reason(line: str = "line") -> Column:
-    """Why a raw line cannot be fully parsed; null when it parses."""
-    rec = W.record(line)
-    yr, tn, ts = W.year(rec), W.tenths(rec), W.observed_at(rec)
-    return (F.when(W.is_blank_line(F.col(line)), F.lit("empty"))
-            .when(F.length(rec) < 92, F.lit("short"))
-            .when(yr.isNull(), F.lit("bad_year"))
-            .when(tn.isNull(), F.lit("bad_temperature"))
-            .when(~W.signed(rec), F.lit("no_sign"))
-            .when(ts.isNull(), F.lit("bad_time")))
-
-
-def with_malformed_reason(lines: DataFrame, line: str = "line", name: str = "reason") -> DataFrame:
-    """``lines`` plus the quarantine reason, the record being cut only once."""
-    cut = lines.withColumn("_rec", W.record(line))
-    r = F.col("_rec")
-    fields = cut.withColumns({"_yr": W.year(r), "_tn": W.tenths(r), "_ts": W.observed_at(r)})
-    reason = (F.when(W.is_blank_line(F.col(line)), F.lit("empty"))
-              .when(F.length(r) < 92, F.lit("short"))
-              .when(F.col("_yr").isNull(), F.lit("bad_year"))
-              .when(F.col("_tn").isNull(), F.lit("bad_temperature"))
-              .when(~W.signed(r), F.lit("no_sign"))
-              .when(F.col("_ts").isNull(), F.lit("bad_time")))
-    return fields.withColumn(name, reason).drop("_rec", "_yr", "_tn", "_ts")
-
-
 def read_weather_text(spark: SparkSession, path: str) -> DataFrame:
     """Read raw fixed-width files (one record per line) as a ``line`` column."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")

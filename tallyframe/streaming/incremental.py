@@ -26,7 +26,7 @@ from tallyframe.plans import ratings as R
 from tallyframe.plans import text as PT
 from tallyframe.session import list_names
 from tallyframe.sources.tables import RATINGS, TEXT_LINES, WEATHER_LINES
-from tallyframe.sources.weather import READING_COLUMNS, parse_readings, with_malformed_reason
+from tallyframe.sources.weather import READING_COLUMNS, parse_readings
 
 
 def landed_batches(spark: SparkSession, landing: str) -> list[str]:
@@ -54,9 +54,8 @@ def weather_ingest_incremental(spark: SparkSession, landing: str, out_dir: str |
     out = output_dir(spark, "weather_ingest_incremental", out_dir)
     log = AppendLog(spark, out)
     for batch in _pending(spark, landing, log.batches(), stop_after):
-        lines = with_malformed_reason(_batch(spark, landing, batch, WEATHER_LINES))
-        staged = lines.withColumn("bad_line", F.when(F.col("reason").isNotNull(), F.col("line")))
-        log.write(batch, parse_readings(staged, keep=("line_id", "source_file", "reason", "bad_line")), "readings")
+        lines = _batch(spark, landing, batch, WEATHER_LINES)
+        log.write(batch, parse_readings(lines, with_reason=True), "readings")
         log.commit(batch)
     table = log.read("readings")
     if table is None:

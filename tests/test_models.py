@@ -10,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.blocked import column_gram
-from tallyframe.operators.components import bipartite_components
+from tallyframe.operators.components import bipartite_components, connected_components
+from tallyframe.operators.numbering import running_total
 from tallyframe.plans import recommend as M
 from tallyframe.plans import weather as W
 from tallyframe.plans.ratings import current_ratings
@@ -42,6 +43,30 @@ def test_components_match_union_find(spark):
     assert_same_rows(got, [(1, 1), (2, 1), (5, 1), (9, 1), (7, 7), (6, 4), (4, 4)])
 
 
+def test_components_follow_a_long_chain(spark):
+    # Invented: 300 users, each sharing one movie with the next, in no particular id order.
+    ids = [(i * 7919) % 1009 for i in range(300)]
+    edges = [(u, m) for m, (a, b) in enumerate(zip(ids, ids[1:])) for u in (a, b)]
+    got = bipartite_components(spark.createDataFrame(edges, "u long, m long"), "u", "m").collect()
+    assert {(r.u, r.component) for r in got} == {(i, min(ids)) for i in ids} and len(got) == 300
+
+
+def test_components_of_links(spark):
+    links = [(5, 3), (3, 9), (9, 5), (7, 8), (4, 4), (None, 2), (8, 7)]
+    got = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")
+    assert_same_rows(got, [(3, 3), (5, 3), (9, 3), (7, 7), (8, 7)])
+    empty = connected_components(spark.createDataFrame([], "a long, b long"), "a", "b")
+    assert empty.collect() == []
+
+
+def test_running_totals_have_no_gaps(spark):
+    df = spark.range(500).selectExpr("id", "id % 3 as k")
+    got = running_total(df, ["k"], "id").collect()
+    assert sorted((r.k, r.number) for r in got) == sorted((k, i) for k in range(3) for i in range(167 if k < 2 else 166))
+    sums = sorted((r.total, r.id) for r in running_total(df, [], "id", F.col("id"), "total").collect() if r.id)
+    assert all(a + i == b for (a, i), (b, _) in zip(sums, sums[1:]))
+
+
 @pytest.mark.parametrize("name,sql", [("similarity", M.MOVIE_SIMILARITY_TOP_K_SQL),
                                       ("components", M.RATER_COMPONENTS_SQL)])
 def test_models_match_statements(spark, name, sql):

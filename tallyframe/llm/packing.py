@@ -29,7 +29,7 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def encoder(model: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids as little-endian 32-bit integers.
+    """A function from texts to their ids as 32-bit integers.
 
     ``model`` is the content of a byte-level BPE tokenizer file.  Such a tokenizer never
     joins characters across a space that follows a non-blank character, so texts are cut
@@ -37,7 +37,8 @@ def encoder(model: str) -> Callable[[list[str]], list[bytes]]:
     import os
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    import numpy as np
+    from array import array
+
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model)
@@ -47,7 +48,7 @@ def encoder(model: str) -> Callable[[list[str]], list[bytes]]:
 
     def run(texts: list[str]) -> list[bytes]:
         encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        return [array("I", e.ids).tobytes() for e in encoded]
 
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > REMEMBERED_WORDS:
@@ -59,7 +60,7 @@ def encoder(model: str) -> Callable[[list[str]], list[bytes]]:
         rest = sorted(set(range(len(texts))) - set(whole))
         parts = [texts[i].split(" ") for i in rest]
         heads = run([p[0] for p in parts])
-        new = list(set().union(*(p[1:] for p in parts)) - known.keys())
+        new = [w for w in set().union(*(p[1:] for p in parts)) if w not in known]
         known.update(zip(new, run([" " + w for w in new])))
         for i, head, words in zip(rest, heads, parts):
             out[i] = head + b"".join(map(known.__getitem__, words[1:]))

@@ -5,10 +5,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.llm import packing as P
+from tallyframe.llm import quality_model as M
 from tallyframe.llm import quality_rules as Q
-from tallyframe.llm.tables import documents
+from tallyframe.llm import toxicity as X
+from tallyframe.llm.tables import documents, held_out, read
+
+#: Least scores at which a document counts as good and as toxic.
+GOOD, TOXIC = 0.3, 0.5
 
 
 def tokenizer_model(name: str, folder: str | None = None) -> str:
@@ -26,3 +32,17 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 1,024 ids."""
     return P.pack(P.token_pieces(documents(spark, data_dir), tokenizer_model("byte_bpe_50k.json")))
+
+
+def _verdicts(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality score and verdict per document."""
+    return _verdicts(M.quality(documents(spark, data_dir), read(spark, data_dir, "labels")), GOOD)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and verdict per document."""
+    return _verdicts(X.toxicity(documents(spark, data_dir), read(spark, data_dir, "labels")), TOXIC)

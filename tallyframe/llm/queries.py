@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm import ngram_join as N
 from tallyframe.llm import packing as P
 from tallyframe.llm import quality_model as M
 from tallyframe.llm import quality_rules as Q
@@ -46,3 +47,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and verdict per document."""
     return _verdicts(X.toxicity(documents(spark, data_dir), read(spark, data_dir, "labels")), TOXIC)
+
+
+def ngram_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share three quarters of their five-word shingles."""
+    return N.ngram_join(documents(spark, data_dir))

@@ -94,8 +94,9 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         grams[a] = (words.hashes[a:b] * coef[: b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
         keep[a] = True
     grams, owner = mix(grams[keep]), owner[keep]
-    order = np.argsort(grams, kind="stable")
-    order = order[np.argsort(owner[order], kind="stable")]
+    order = np.argsort(grams)
+    # A stable sort of 16-bit numbers is a radix sort; a block rarely has more texts.
+    order = order[np.argsort(owner[order].astype(np.uint16 if len(counts) < 65536 else np.int64), kind="stable")]
     grams, owner = grams[order], owner[order]
     new = np.ones(len(grams), dtype=bool)
     new[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm import lm_scoring as C
 from tallyframe.llm import ngram_join as N
 from tallyframe.llm import packing as P
 from tallyframe.llm import quality_model as M
 from tallyframe.llm import quality_rules as Q
+from tallyframe.llm import sharding as S
 from tallyframe.llm import toxicity as X
 from tallyframe.llm.tables import documents, held_out, read
 
@@ -52,3 +54,14 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share three quarters of their five-word shingles."""
     return N.ngram_join(documents(spark, data_dir))
+
+
+def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shards of equal row counts that keep copies of a text together."""
+    return S.shard(documents(spark, data_dir)).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document reads like good documents than like the whole corpus."""
+    return C.lm_scores(documents(spark, data_dir), read(spark, data_dir, "labels"))

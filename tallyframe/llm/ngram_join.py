@@ -26,11 +26,13 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.filters import likely
 from tallyframe.llm.words import Words, blocks, shingles
 from tallyframe.operators.components import connected_components
 from tallyframe.session import durable
@@ -107,10 +109,9 @@ def _fingerprints(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sums, "doc_id long, n long, f1 long, f2 long")
 
 
-def _sets(docs: DataFrame, words: int, similarity: int) -> DataFrame:
-    """(doc_id, n, low, marks, items): the sorted set, its smallest hash and its smaller half.
-
-    Sets that overlap by the threshold share at least a quarter of ``marks`` (see _visits)."""
+def _sets(docs: DataFrame, wanted: DataFrame, words: int, similarity: int) -> DataFrame:
+    """(doc_id, n, low, marks, items) of the ``wanted`` ids: the sorted set, its smallest hash
+    and its smaller part.  Partners share some of their ``marks`` (see _visits)."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, hashes, offsets in _shingled(batches, words):
             own = [hashes[a:b] for a, b in zip(offsets, offsets[1:])]
@@ -121,7 +122,8 @@ def _sets(docs: DataFrame, words: int, similarity: int) -> DataFrame:
                  pa.array([s.tobytes() for s in own], type=pa.binary())],
                 names=["doc_id", "n", "low", "marks", "items"])
 
-    return docs.mapInArrow(rows, "doc_id long, n long, low long, marks array<long>, items binary")
+    found = docs.where(likely(wanted, "doc_id")(F.col("doc_id"))).mapInArrow(rows, "doc_id long, n long, low long, marks array<long>, items binary")
+    return found.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def least_overlap(n: int, similarity: int) -> int:
@@ -217,12 +219,21 @@ def _visits(sets: DataFrame, similarity: int) -> DataFrame:
     """(doc_id, shard): later shards that may hold a partner of a set.
 
     Partners overlap in at least t items.  Of both sets' smallest n - t + r items, r at least
-    are common, so a shard is visited only if it holds that many of the set's marks."""
+    are common, so a shard is visited only if it holds that many of the set's marks.  A mark
+    carries the list of its shards, so the join gives one row per mark, not one per shard."""
     marks = sets.select("doc_id", "n", F.col("shard").alias("home"), F.explode("marks").alias("mark"))
-    held = marks.select("mark", F.col("home").alias("shard")).distinct()
-    t = F.ceil(F.col("n") * similarity / 100)
-    return marks.join(held, "mark").where("shard > home").groupBy("doc_id", "n", "shard").count() \
-        .where(F.col("count") >= F.greatest(F.lit(1), F.floor(t / 3))).select("doc_id", "shard")
+    held = marks.groupBy("mark").agg(F.collect_set("home").alias("shards")).where(F.size("shards") > 1)
+    found = marks.join(held, "mark").groupBy("doc_id", "n", "home").agg(F.flatten(F.collect_list("shards")).alias("shards"))
+
+    def enough(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            out: list[tuple[int, int]] = []
+            for doc, n, home, shards in zip(f["doc_id"], f["n"], f["home"], f["shards"]):
+                shard, count = np.unique(shards, return_counts=True)
+                out += [(doc, s) for s in shard[(count >= _required(n, similarity)) & (shard > home)]]
+            yield pd.DataFrame(out, columns=["doc_id", "shard"])
+
+    return found.mapInPandas(enough, "doc_id long, shard int")
 
 
 def _search(sets: DataFrame, similarity: int) -> DataFrame:
@@ -254,12 +265,13 @@ def ngram_join(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int = SI
     by links, the document's own if it has none; a row without an id gets none."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = durable(_fingerprints(docs, words))
-    near = prints.where("n > 0").join(_shared(docs.where("doc_id IS NOT NULL"), words), "doc_id") \
+    known = docs.where("doc_id IS NOT NULL")
+    near = prints.where("n > 0").join(_shared(known, words), "doc_id") \
         .where(F.col("shared") * 100 >= F.col("n") * similarity)
     groups = durable(near.groupBy("n", "f1", "f2").agg(F.min("doc_id").alias("first")))
-    sets = _sets(docs.join(groups.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), words, similarity)
+    sets = _sets(known, groups.select(F.col("first").alias("doc_id")), words, similarity)
     shards = max(1, -(-groups.count() // SHARD_SETS))
-    sets = durable(sets.dropDuplicates(["doc_id"]).repartitionByRange(shards, "low", "doc_id")
+    sets = durable(sets.repartitionByRange(shards, "low", "doc_id")
                    .withColumn("shard", F.spark_partition_id()))
     found = connected_components(_search(sets, similarity), "a", "b")
     classes = groups.join(found, F.col("first") == F.col("node"), "left") \

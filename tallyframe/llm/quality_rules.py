@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.tables import with_text
+
 #: White space between words: the ASCII characters 0x20 and 0x09 to 0x0D.
 BLANKS = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]"
@@ -66,22 +68,24 @@ def _repeated_words() -> str:
         a -> a.n)"""
 
 
-def quality_rules(docs: DataFrame) -> DataFrame:
+def quality_rules(docs: DataFrame, carried: Column | None = None) -> DataFrame:
     """One row per document: ``doc_id``, word statistics, ``base_failed``, ``kept``,
     ``lost`` (share of characters in failing lines) and ``cleaned`` (the text without them).
 
     A null or blank text has no words, fails and is not kept; its ``cleaned`` is null or
-    blank.  Repeated rows are judged alike and stay repeated; other columns are ignored.
+    blank.  Repeated rows are judged alike and stay repeated; other columns are ignored,
+    but for ``carried``, which comes back as ``row``.
     """
-    d = docs.select("doc_id", "text", F.btrim("text", F.lit(BLANKS)).alias("body"))
-    d = d.select("doc_id", F.split("text", "\n", -1).alias("lines"),
+    docs = docs.select("doc_id", "text", (F.lit(None) if carried is None else carried).alias("row"))
+    d = docs.select("doc_id", "row", "text", F.btrim("text", F.lit(BLANKS)).alias("body"))
+    d = d.select("doc_id", "row", F.split("text", "\n", -1).alias("lines"),
                  F.when(F.length("body") > 0, F.split("body", r"[\x20\x09-\x0D]+", -1))
                  .otherwise(F.array().cast("array<string>")).alias("words"),
                  F.coalesce(F.regexp_count("text", F.lit(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"))
     d = d.withColumn("good", F.filter("lines", lambda x: ~F.regexp_like(x, F.lit(WORD)) | ~line_fails(x)))
     d = d.withColumn("wordy", F.filter("lines", lambda x: F.regexp_like(x, F.lit(WORD))))
     d = d.select(
-        "doc_id", "words", "n_symbols", F.size("words").alias("n"),
+        "doc_id", "row", "words", "n_symbols", F.size("words").alias("n"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.coalesce(F.size("wordy") - F.size(F.array_distinct("wordy")), F.lit(0)).cast("long").alias("n_dup_lines"),
         F.array_join("good", "\n").alias("cleaned"),
@@ -95,5 +99,11 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     lost = F.when(F.col("all_chars") > 0, 1 - F.col("good_chars") / F.col("all_chars")).otherwise(0.0)
     failed = (F.col("n") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n"))
     return d.select("doc_id", F.col("n").cast("long").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
-                    "n_repeat_words", failed.alias("base_failed"), lost.alias("lost"), "cleaned") \
+                    "n_repeat_words", failed.alias("base_failed"), lost.alias("lost"), "cleaned", "row") \
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= MAX_LOST))
+
+
+def clean(docs: DataFrame) -> DataFrame:
+    """The kept documents with all their columns and the cleaned text in place of the raw one."""
+    judged = quality_rules(docs, F.struct(*[F.col(c) for c in docs.columns if c != "text"])).where("kept")
+    return with_text(judged.select("row.*", F.col("cleaned").alias("text")), F.col("text")).select(docs.columns)

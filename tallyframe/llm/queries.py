@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm import embedding_dedup as V
+from tallyframe.llm import line_dedup as D
 from tallyframe.llm import lm_scoring as C
 from tallyframe.llm import ngram_join as N
 from tallyframe.llm import packing as P
 from tallyframe.llm import quality_model as M
 from tallyframe.llm import quality_rules as Q
+from tallyframe.llm import sentencepiece as E
 from tallyframe.llm import sharding as S
 from tallyframe.llm import toxicity as X
 from tallyframe.llm.tables import documents, held_out, read
@@ -20,9 +23,13 @@ from tallyframe.llm.tables import documents, held_out, read
 GOOD, TOXIC = 0.3, 0.5
 
 
-def tokenizer_model(name: str, folder: str | None = None) -> str:
-    """Content of a tokenizer file from ``folder`` (default: the TOKENIZER_DIR variable)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+def tokenizer_path(name: str) -> str:
+    """A file of the folder that the TOKENIZER_DIR variable names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def tokenizer_model(name: str) -> str:
+    with open(tokenizer_path(name), encoding="utf-8") as f:
         return f.read()
 
 
@@ -65,3 +72,22 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like good documents than like the whole corpus."""
     return C.lm_scores(documents(spark, data_dir), read(spark, data_dir, "labels"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line numbers that repeat earlier lines of the corpus, exactly or nearly, per document."""
+    docs = documents(spark, data_dir)
+    none = F.array().cast("array<int>")
+    return docs.select("doc_id").join(D.repeated_lines(docs), "doc_id", "left").select(
+        "doc_id", F.coalesce("removed_lines", none).alias("removed_lines"),
+        F.coalesce("kept_in", none.cast("array<bigint>")).alias("kept_in"))
+
+
+def sentencepiece(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    return E.encode_documents(documents(spark, data_dir), E.vocabulary(tokenizer_path("piece_bpe_32k.model")))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of embedding vectors that nearly coincide."""
+    return V.near_vectors(read(spark, data_dir, "embeddings"))

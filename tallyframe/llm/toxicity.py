@@ -9,12 +9,14 @@ logistic model turns a document's weighed hits into a probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyframe.llm.tables import labelled
 
@@ -169,8 +171,8 @@ def learn_lexicon(train: DataFrame) -> FuzzyLexicon:
     return lexicon
 
 
-def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score): probability that each document of ``docs`` is toxic.
+def toxicity(docs: DataFrame, labels: DataFrame, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The named columns of ``docs`` and ``score``, the probability that a document is toxic.
 
     Learns from at most ``SAMPLE_DOCS`` labelled documents outside the held-out fifth.  Null,
     empty and blank texts have no hits and get the score of such documents; repeated rows
@@ -192,10 +194,14 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     else:
         weights = _logistic(np.array(seen["x"].tolist()), seen["label"].to_numpy(dtype=float))
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = list(columns)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits = Hits(lexicon)
-        for f in frames:
-            x = np.array([hits.features(t) for t in f["text"]]).reshape(-1, 6)
-            yield pd.DataFrame({"doc_id": f["doc_id"], "score": 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))})
+        for batch in batches:
+            x = np.array([hits.features(t) for t in batch.column(0).to_pylist()]).reshape(-1, 6)
+            p = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(p)], names=[*columns, "score"])
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    schema = T.StructType([docs.schema[c] for c in columns]).add("score", "double")
+    return docs.select(F.col("text").alias("_text"), *columns).mapInArrow(score, schema)

@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.tables import with_text
-
 #: White space between words: the ASCII characters 0x20 and 0x09 to 0x0D.
 BLANKS = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]"
@@ -104,6 +102,11 @@ def quality_rules(docs: DataFrame, carried: Column | None = None) -> DataFrame:
 
 
 def clean(docs: DataFrame) -> DataFrame:
-    """The kept documents with all their columns and the cleaned text in place of the raw one."""
-    judged = quality_rules(docs, F.struct(*[F.col(c) for c in docs.columns if c != "text"])).where("kept")
-    return with_text(judged.select("row.*", F.col("cleaned").alias("text")), F.col("text")).select(docs.columns)
+    """The kept documents with all their columns and the cleaned text in place of the raw one.
+
+    Rejected rows fall out of an ``inline`` rather than a filter: a filter on the verdict would
+    be pushed below the steps that compute it and repeat them for every word."""
+    judged = quality_rules(docs, F.struct(*[F.col(c) for c in docs.columns if c != "text"]))
+    new = {"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast("long")}
+    row = F.struct(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
+    return judged.select(F.inline(F.when(F.col("kept"), F.array(row))))

@@ -53,12 +53,12 @@ def non_empty(tokens) -> Column:
 
 
 def adjacent_pairs(tokens) -> Column:
-    """ARRAY<STRUCT<first, second>> of neighbouring tokens, in line order."""
-    tokens = _col(tokens)
-    return F.transform(
-        F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
-        lambda t, i: F.struct(F.element_at(tokens, i + 1).alias("first"), t.alias("second")),
-    )
+    """ARRAY<STRUCT<first, second>> of neighbouring tokens, in line order.
+
+    The tokens are bound to a lambda variable, so they are cut once per line, not per token."""
+    pairs = lambda ts: F.transform(F.slice(ts, 2, F.greatest(F.size(ts) - 1, F.lit(0))),
+                                   lambda t, i: F.struct(F.element_at(ts, i + 1).alias("first"), t.alias("second")))
+    return F.flatten(F.transform(F.array(_col(tokens)), pairs))
 
 
 def is_blank(line) -> Column:

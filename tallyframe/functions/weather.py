@@ -44,21 +44,19 @@ RECORD_HEAD = 100
 
 
 def record(line) -> Column:
-    """The record's first ``RECORD_HEAD`` characters, trailing carriage returns removed.
+    """The record's first ``RECORD_HEAD`` characters, trailing carriage returns removed first.
 
-    Fields end at character 93 and length tests stop at 93, so a long line is cut before
-    any regex runs; only a short line needs its trailing carriage returns stripped.
-    """
+    Fields end at character 93 and length tests stop at 93, so only this much of a line is
+    ever looked at by a regex."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.when(F.length(line) > RECORD_HEAD, F.substring(line, 1, RECORD_HEAD)) \
-        .otherwise(F.regexp_replace(line, r"\r+\z", ""))
+    return F.substring(F.rtrim(line, F.lit("\r")), 1, RECORD_HEAD)
 
 
 def head(line) -> Column:
     """The first ``RECORD_HEAD`` + 1 characters: enough for :func:`record` to give the same
     result as on the whole line, so only this much needs to travel with a row."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.substring(line, 1, RECORD_HEAD + 1)
+    return F.substring(F.rtrim(line, F.lit("\r")), 1, RECORD_HEAD + 1)
 
 
 def text_digest(line) -> Column:

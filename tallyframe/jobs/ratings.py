@@ -61,12 +61,20 @@ def latest_rating_combine(rows: DataFrame) -> DataFrame:
                     F.col("last.rated_at").alias("rated_at"), "ratings_seen")
 
 
-def latest_rating_per_pair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the log into the current-rating table keyed by (user_id, movie_id)."""
+def latest_rating_per_pair(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           batch_id: str | None = None) -> DataFrame:
+    """Upsert the log into the current-rating table keyed by (user_id, movie_id).
+
+    A batch is merged once: running again with the same log changes nothing, and a log of
+    further ratings is added.  ``batch_id`` names the batch; by default its rows do."""
     out = output_dir(spark, "latest_rating_per_pair", out_dir)
     table = KeyedTable(spark, out, ["user_id", "movie_id"], CURRENT_SCHEMA, latest_rating_combine)
-    batch = R.latest_rating_per_pair(ratings(spark, data_dir))
-    table.merge("full-log", batch, latest_rating_combine)
+    log = ratings(spark, data_dir)
+    if batch_id is None:
+        batch_id = "log-{}-{}".format(*log.agg(
+            F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64(*log.columns).cast("decimal(38,0)")), F.lit(0))).first())
+    batch = R.latest_rating_per_pair(log)
+    table.merge(batch_id, batch, latest_rating_combine)
     return table.current()
 
 

@@ -73,3 +73,15 @@ def test_movie_stats(spark):
     assert stats[1].raters == 2 and stats[1].mean_stars == 5.0 and stats[1].five_star == 2
     assert stats[5].raters == 0 and stats[5].mean_stars is None and stats[5].five_star == 0
     assert_same_rows(R.rating_histogram(ratings(spark)).where("movie_id = 2"), [(2, 5.0, 1), (2, 3.0, 1)])
+
+
+def test_later_log_updates_current_ratings(spark, scratch):
+    # Invented logs: the second one, of one newer rating, is delivered twice.
+    from tallyframe.jobs.ratings import latest_rating_per_pair
+
+    schema = "user_id long, movie_id long, rating string, rated_at long"
+    for name, rows in (("a", [(1, 1, "3", 100), (2, 1, "4", 100)]), ("b", [(1, 1, "5", 200)])):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}/ratings.parquet")
+    for name in ("a", "b", "b"):
+        got = latest_rating_per_pair(spark, f"{scratch}/{name}", f"{scratch}/out")
+    assert sorted((r.user_id, r.stars, r.ratings_seen) for r in got.collect()) == [(1, 5.0, 2), (2, 4.0, 1)]

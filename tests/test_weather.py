@@ -135,3 +135,12 @@ def test_plans_accept_the_typed_readings_table(spark, scratch):
     raw = __import__("tallyframe.sources.tables", fromlist=["x"]).weather_lines(spark, sf_dir("sf0.01"))
     for plan in (P.yearly_mean, P.yearly_max_stations, P.station_year_stats, P.monthly_mean_temperature):
         assert sorted(map(tuple, plan(typed).collect())) == sorted(map(tuple, plan(raw).collect()))
+
+
+def test_trailing_carriage_returns_change_nothing(spark):
+    # An invented record without a quality code, and a complete one.
+    from tallyframe.functions.weather import record
+
+    for text in ("0" * 92, "0" * 93, "0" * 150):
+        rows = spark.createDataFrame([(text + "\r" * n,) for n in (0, 5, 20)], "line string").select(record("line").alias("r"))
+        assert {r.r for r in rows.collect()} == {text[:100]}

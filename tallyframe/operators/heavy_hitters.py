@@ -1,68 +1,17 @@
-"""Frequent items in bounded memory with mergeable Misra-Gries summaries.
-
-Each task folds its Arrow batches into a summary of at most ``counters`` items: a batch's
-exact counts are added, and whenever more than ``counters`` items are held, the
-(``counters`` + 1)-th largest count is subtracted from every item and non-positive items
-are dropped.  The task remembers the total it subtracted, ``D``.  An item's true count in
-the task lies in ``[c, c + D]`` (``c`` = 0 when absent), and ``D <= T / (counters + 1)``
-for the task's ``T`` items.
-
-The task summaries (at most ``counters`` rows each) are then added per item by an
-ordinary aggregation, and every estimate is raised by the sum of all ``D``.  Estimates
-therefore never undercount and overcount by at most ``T / (counters + 1)`` for the whole
-input.  Memory per task is O(counters + batch), whatever the input size.
-"""
+"""Frequent items in bounded memory, counted by Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_SUMMARY = T.StructType([
-    T.StructField("item", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
-
-def _fold(counters: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        slack = 0
-        for batch in batches:
-            if batch.empty:
-                continue
-            counts = batch["item"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = int(summary.nlargest(counters + 1).iloc[-1])
-                summary = summary - cut
-                summary = summary[summary > 0]
-                slack += cut
-        # The task's summary, plus one row with a null item carrying the subtracted total.
-        items = list(summary.index) + [None]
-        yield pd.DataFrame({"item": pd.Series(items, dtype=object),
-                            "count": pd.Series(list(summary.values) + [slack], dtype="int64")})
-    return run
 
 
 def frequent_items(items: DataFrame, column: str, k: int, counters: int = 2000) -> DataFrame:
     """Up to ``k`` items with the largest estimated counts: (item, n_estimate).
 
-    Each estimate lies in ``[true, true + T / (counters + 1)]``; every item whose true count
-    beats the k-th largest true count by more than that bound is returned.
-
-    The per-item merge and the total slack come from one aggregation; the slack is read as
-    a scalar subquery that reuses the same shuffle, and since it is the same constant for
-    every item, the top ``k`` is taken before adding it.
+    Each estimate lies in ``[true, true + T / (counters + 1)]`` for ``T`` items, nulls left
+    out; every item whose true count beats the k-th largest by more than that is returned.
+    A sketch that tracks m items errs by at most 3.5 * 0.75 * T / m, hence three per counter.
     """
-    summaries = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull()) \
-        .mapInPandas(_fold(counters), _SUMMARY)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
-    slack_total = merged.where(F.col("item").isNull()).agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-    top = merged.where(F.col("item").isNotNull()) \
-        .orderBy(F.col("count").desc(), F.col("item").asc()).limit(k)
-    return top.select(F.col("item").alias(column), (F.col("count") + slack_total).alias("n_estimate"))
+    top = F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(3 * (counters + 1)))
+    return items.where(F.col(column).isNotNull()).agg(top.alias("top")).select(F.inline("top")).toDF(column, "n_estimate")

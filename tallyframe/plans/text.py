@@ -138,8 +138,8 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_top_words(lines: DataFrame, k: int = 100, counters: int = 2000) -> DataFrame:
-    """(word, n_estimate): the ``k`` most frequent non-empty folded words from mergeable
-    Misra-Gries summaries; estimates overcount by at most total / (counters + 1)."""
+    """(word, n_estimate): the ``k`` most frequent non-empty folded words from a mergeable
+    sketch; estimates overcount by at most total / (counters + 1)."""
     words = folded_words(lines, drop_empty=True)
     return frequent_items(words, "word", k, counters)
 

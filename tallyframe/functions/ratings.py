@@ -46,6 +46,26 @@ def epoch_seconds_to_ts(col) -> Column:
     return F.timestamp_seconds(_col(col))
 
 
+#: Stands for a missing time: before every real one.
+_NO_TIME = -(1 << 59)
+
+
+def rating_rank(rated_at="rated_at", stars="stars") -> Column:
+    """Time and stars as one number, ordered by time and then by stars.  A maximum of numbers
+    is hash-aggregated; a maximum of structs would sort the log."""
+    return F.coalesce(_col(rated_at).cast("long"), F.lit(_NO_TIME)) * 16 + (_col(stars) * 2).cast("long")
+
+
+def ranked_time(rank) -> Column:
+    """Seconds since 1970 of a :func:`rating_rank`."""
+    return F.nullif(F.shiftright(_col(rank), 4), F.lit(_NO_TIME))
+
+
+def ranked_stars(rank) -> Column:
+    """Stars of a :func:`rating_rank`."""
+    return _col(rank).bitwiseAND(F.lit(15).cast("long")).cast("double") / 2
+
+
 def genre_pieces(genres) -> Column:
     """Genre entries split at '|', empty pieces dropped, others unchanged; null stays null."""
     return F.filter(F.split(_col(genres), r"\|"), lambda g: g != F.lit(""))

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.ratings import epoch_seconds_to_ts, genre_pieces, is_five_star, stars
+from tallyframe.functions.ratings import (
+    epoch_seconds_to_ts, genre_pieces, is_five_star, ranked_stars, ranked_time, rating_rank, stars)
 
 
 def with_stars(ratings: DataFrame) -> DataFrame:
@@ -61,10 +62,9 @@ def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     with a valid row (unknown ids kept).  One aggregation on the pair: the maximum of
     (rated_at, stars) is the latest row, ties to the higher stars."""
     v = valid_rows(ratings)
-    g = v.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "stars")).alias("last"),
-                                           F.count(F.lit(1)).alias("ratings_seen"))
-    return g.select("user_id", "movie_id", F.col("last.stars").alias("stars"),
-                    epoch_seconds_to_ts(F.col("last.rated_at")).alias("rated_at"), "ratings_seen")
+    g = v.groupBy("user_id", "movie_id").agg(F.max(rating_rank()).alias("last"), F.count(F.lit(1)).alias("ratings_seen"))
+    return g.select("user_id", "movie_id", ranked_stars("last").alias("stars"),
+                    epoch_seconds_to_ts(ranked_time("last")).alias("rated_at"), "ratings_seen")
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:

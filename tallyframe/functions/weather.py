@@ -59,6 +59,20 @@ def head(line) -> Column:
     return F.substring(F.rtrim(line, F.lit("\r")), 1, RECORD_HEAD + 1)
 
 
+def has_measurement(line) -> Column:
+    """Whether a year and a temperature can be read from the line, by one anchored pattern."""
+    line = F.col(line) if isinstance(line, str) else line
+    return line.rlike(r"(?s)\A.{15}[0-9]{4}.{68}(?:[+-][0-9]{4}|[0-9]{5})")
+
+
+def has_valid_reading(line, keep_missing: bool = False) -> Column:
+    """Whether the line holds a year, a signed temperature and a good quality code, and unless
+    ``keep_missing`` a temperature other than the missing marker."""
+    line = F.col(line) if isinstance(line, str) else line
+    measured = "" if keep_missing else rf"(?!\+{MISSING_TENTHS})"
+    return line.rlike(rf"(?s)\A.{{15}}[0-9]{{4}}.{{68}}{measured}[+-][0-9]{{4}}[{''.join(GOOD_QUALITY)}]")
+
+
 def text_digest(line) -> Column:
     """SHA-256 of the line text: the identity of a text when grouping re-deliveries, so
     the full text (up to thousands of characters) need not be shuffled."""

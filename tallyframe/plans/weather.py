@@ -15,7 +15,7 @@ from tallyframe.functions.weather import head, is_good_quality, text_digest
 from tallyframe.operators import summaries as S
 from tallyframe.operators.ties import extreme_with_members
 from tallyframe.session import durable
-from tallyframe.sources.weather import is_valid, parse_readings
+from tallyframe.sources.weather import is_valid, parse_measured, parse_readings, parse_valid
 
 def readings(lines: DataFrame) -> DataFrame:
     """One typed reading per raw line (parse_weather_readings)."""
@@ -29,7 +29,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def valid_readings(lines: DataFrame, keep_missing: bool = False) -> DataFrame:
     """Well-formed, non-missing readings with a good quality code; copies kept."""
-    return parse_readings(lines, keep=("line_id",)).where(is_valid(keep_missing=keep_missing)) \
+    return parse_valid(lines, ("line_id",), keep_missing) \
         .select("line_id", "station_id", "observed_at", "year", "tenths", "temperature", "quality")
 
 def dedup_lines(lines: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
 
 def _usable(lines: DataFrame) -> DataFrame:
     keep = tuple(c for c in ("received_at",) if c in lines.columns)
-    return parse_readings(lines, keep=keep).where(F.col("year").isNotNull() & F.col("tenths").isNotNull())
+    return parse_measured(lines, keep)
 
 def yearly_mean(lines: DataFrame) -> DataFrame:
     """(year, mean_temperature) over every line with a year and a temperature, whatever

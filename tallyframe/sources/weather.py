@@ -80,6 +80,21 @@ def is_valid(keep_missing: bool = False) -> Column:
     return ok
 
 
+def parse_valid(lines: DataFrame, keep: tuple[str, ...], keep_missing: bool = False) -> DataFrame:
+    """The valid readings of raw lines or of a typed table.  Raw lines are tested once, before
+    they are parsed; a filter on parsed fields would repeat the parse under the projection."""
+    if "line" in lines.columns:
+        return parse_readings(lines.where(W.has_valid_reading("line", keep_missing)), keep)
+    return parse_readings(lines, keep).where(is_valid(keep_missing))
+
+
+def parse_measured(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Readings with a year and a temperature, whatever their quality."""
+    if "line" in lines.columns:
+        return parse_readings(lines.where(W.has_measurement("line")), keep)
+    return parse_readings(lines, keep).where(F.col("year").isNotNull() & F.col("tenths").isNotNull())
+
+
 def read_weather_text(spark: SparkSession, path: str) -> DataFrame:
     """Read raw fixed-width files (one record per line) as a ``line`` column."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")

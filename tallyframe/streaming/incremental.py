@@ -13,11 +13,11 @@ stop a job; the next run picks up from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions.ratings import epoch_seconds_to_ts
+from tallyframe.functions.ratings import epoch_seconds_to_ts, ranked_stars, ranked_time, rating_rank
 from tallyframe.jobs.common import output_dir
 from tallyframe.operators import merges
 from tallyframe.operators.keyed_table import AppendLog, KeyedTable
@@ -26,7 +26,7 @@ from tallyframe.plans import ratings as R
 from tallyframe.plans import text as PT
 from tallyframe.session import list_names
 from tallyframe.sources.tables import RATINGS, TEXT_LINES, WEATHER_LINES
-from tallyframe.sources.weather import READING_COLUMNS, parse_readings
+from tallyframe.sources.weather import READING_COLUMNS, parse_measured, parse_readings
 
 
 def landed_batches(spark: SparkSession, landing: str) -> list[str]:
@@ -46,7 +46,8 @@ def _pending(spark: SparkSession, landing: str, done: set[str], stop_after: int
 def weather_ingest_incremental(spark: SparkSession, landing: str, out_dir: str | None = None,
                                stop_after: int | None = None) -> DataFrame:
     """Parse each arrival batch of raw weather lines into the readings table, partitioned by
-    batch so that re-running a batch replaces exactly its own rows.
+    batch so that re-running a batch replaces exactly its own rows.  A line_id that landed in
+    several batches has the rows of the last one.
 
     The table carries each line's quarantine ``reason`` and, for bad lines only, the raw
     text; :func:`ingest_quarantine` reads the quarantined lines of committed batches.
@@ -60,7 +61,9 @@ def weather_ingest_incremental(spark: SparkSession, landing: str, out_dir: str |
     table = log.read("readings")
     if table is None:
         return spark.createDataFrame([], parse_readings(spark.createDataFrame([], WEATHER_LINES)).schema)
-    return table.select(*READING_COLUMNS)
+    last = F.max("batch").over(Window.partitionBy("line_id"))
+    known = table.where("line_id IS NOT NULL").withColumn("last", last).where("batch = last")
+    return known.select(*READING_COLUMNS).union(table.where("line_id IS NULL").select(*READING_COLUMNS))
 
 
 def ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -82,8 +85,7 @@ def yearly_summary_merge(spark: SparkSession, landing: str, out_dir: str | None
     out = output_dir(spark, "yearly_summary_merge", out_dir)
     table = KeyedTable(spark, out, ["year"], YEAR_SUMMARY, merges.add(["year"], ["total_tenths", "n"]))
     for batch in _pending(spark, landing, table.batches(), stop_after):
-        r = parse_readings(_batch(spark, landing, batch, WEATHER_LINES), keep=()) \
-            .where(F.col("year").isNotNull() & F.col("tenths").isNotNull())
+        r = parse_measured(_batch(spark, landing, batch, WEATHER_LINES), keep=())
         s = summarise(r, ["year"], "tenths").withColumnRenamed("total", "total_tenths")
         table.merge(batch, s, table.combine)
     return table.current().select(
@@ -111,8 +113,8 @@ CURRENT = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("m
 
 def keep_latest(rows: DataFrame) -> DataFrame:
     """Per pair, the row with the greatest (rated_at, stars): order-free and idempotent."""
-    g = rows.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "stars")).alias("last"))
-    return g.select("user_id", "movie_id", F.col("last.stars").alias("stars"), F.col("last.rated_at").alias("rated_at"))
+    g = rows.groupBy("user_id", "movie_id").agg(F.max(rating_rank()).alias("last"))
+    return g.select("user_id", "movie_id", ranked_stars("last").alias("stars"), ranked_time("last").alias("rated_at"))
 
 
 def current_ratings_incremental(spark: SparkSession, landing: str, out_dir: str | None = None,

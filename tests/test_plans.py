@@ -64,3 +64,15 @@ def test_scans_read_only_needed_columns(spark):
 def test_per_document_top_terms_limit_before_shuffle(spark):
     text = plan_text(T.tfidf_top_terms(tables.text_lines(spark, sf_dir("sf0.01"))))
     assert "WindowGroupLimit" in text
+
+
+def test_current_ratings_are_not_sorted(spark):
+    text = plan_text(R.latest_rating_per_pair(tables.ratings(spark, sf_dir("sf0.01"))))
+    assert "HashAggregate" in text and "Sort" not in text
+
+
+def test_weather_lines_are_tested_once_before_parsing(spark):
+    lines = tables.weather_lines(spark, sf_dir("sf0.01"))
+    for df in (W.valid_readings(lines), W.yearly_mean(lines)):
+        tests = [x for x in plan_text(df).split("\n") if "Filter" in x]
+        assert tests and sum(x.count("RLIKE") for x in tests) == len(tests)

@@ -137,6 +137,17 @@ def test_weather_ingest_and_summary_resume(spark, scratch):
     assert sum(r.n for r in summary.collect()) == 12
 
 
+def test_overlapping_weather_batches_hold_a_line_once(spark, scratch):
+    day = datetime(2026, 3, 1)
+    first = weather_rows(1, [("000001-00000", 1950, "+0100", "1", day), ("000001-00000", 1951, "+0110", "1", day)])
+    again = weather_rows(2, [("000001-00000", 1952, "+0120", "1", day)])
+    landing = os.path.join(scratch, "overlap")
+    for batch, rows in (("1", first), ("2", again)):
+        spark.createDataFrame(rows, WEATHER_LINES).write.parquet(f"{landing}/batch={batch}")
+    got = inc.weather_ingest_incremental(spark, landing, os.path.join(scratch, "once"))
+    assert sorted((r.line_id, r.year) for r in got.collect()) == [(1, 1950), (2, 1952)]
+
+
 def test_current_ratings_batch_order_does_not_matter(spark, scratch):
     rows = [(1, 1, "3", 10, "000002"), (1, 1, "4", 20, "000000"), (1, 1, "5", 20, "000001"),
             (2, 1, "bad", 30, "000001"), (2, 1, "2", 5, "000002")]

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 def summarise(df: DataFrame, keys: list[str], value: str, batch: list[str] | None = None) -> DataFrame:
     """(``batch`` ..., ``keys`` ..., total, n) over the non-null values of ``value``."""
-    rows = df.where(F.col(value).isNotNull())
-    return rows.groupBy(*(batch or []), *keys).agg(
-        F.sum(F.col(value).cast("long")).alias("total"), F.count(F.lit(1)).alias("n"))
+    return df.groupBy(*(batch or []), *keys).agg(
+        F.sum(F.col(value).cast("long")).alias("total"), F.count(value).alias("n")).where("n > 0")
 
 
 def merge(summaries: list[DataFrame] | DataFrame, keys: list[str]) -> DataFrame:

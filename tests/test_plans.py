@@ -74,5 +74,5 @@ def test_current_ratings_are_not_sorted(spark):
 def test_weather_lines_are_tested_once_before_parsing(spark):
     lines = tables.weather_lines(spark, sf_dir("sf0.01"))
     for df in (W.valid_readings(lines), W.yearly_mean(lines)):
-        tests = [x for x in plan_text(df).split("\n") if "Filter" in x]
-        assert tests and sum(x.count("RLIKE") for x in tests) == len(tests)
+        filters = [x for x in plan_text(df).split("\n") if "- Filter" in x]
+        assert sum(x.count("RLIKE") for x in filters) == 1

@@ -6,7 +6,8 @@ steps that each shrink the data:
 
 1. A document can only have a partner if at least the threshold's share of its shingles
    occurs in some other document.  Tasks send each shingle once, as a number in a packed
-   array, to the partition that counts it.  Most documents end here.
+   array, to the partition that counts it, and the counts return in packed arrays too.
+   Most documents end here.
 2. Equal sets collapse to one.
 3. The distinct sets are dealt into shards by their smallest shingle, so alike sets mostly
    meet; a set also visits other shards that hold enough of its shingles.
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.filters import likely
-from tallyframe.llm.words import Words, blocks, shingles
+from tallyframe.llm.words import Words, blocks, mix, shingles
 from tallyframe.operators.components import connected_components
 from tallyframe.session import durable
 
@@ -89,11 +90,27 @@ def _shared(docs: DataFrame, words: int) -> DataFrame:
         again[order[1:]] |= same
         again[order[:-1]] |= same
         shared = np.add.reduceat(again.astype(np.int64), np.concatenate(([0], np.cumsum(counts)[:-1])).astype(np.int64))
-        return pa.table({"doc_id": ids[shared > 0], "shared": shared[shared > 0]})
+        ids, shared = summed(ids[shared > 0], shared[shared > 0])
+        home = (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(home, kind="stable")
+        edges = np.searchsorted(home[order], np.arange(parts + 1))
+        held = np.flatnonzero(np.diff(edges))
+        cut = [order[edges[h]: edges[h + 1]] for h in held]
+        return pa.table({"home": pa.array(held, type=pa.int32()),
+                         "ids": pa.array([ids[c].tobytes() for c in cut], type=pa.binary()),
+                         "shared": pa.array([shared[c].tobytes() for c in cut], type=pa.binary())})
+
+    def summed(ids: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        once, at = np.unique(ids, return_inverse=True)
+        return once, np.bincount(at, weights=shared, minlength=len(once)).astype(np.int64)
+
+    def total(table: pa.Table) -> pa.Table:
+        ids, shared = summed(*(np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=np.int64) for c in ("ids", "shared")))
+        return pa.table({"doc_id": ids, "shared": shared})
 
     dealt = docs.mapInArrow(deal, "part int, ids binary, counts binary, marks binary")
-    counted = dealt.groupBy("part").applyInArrow(count, "doc_id long, shared long")
-    return counted.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    counted = dealt.groupBy("part").applyInArrow(count, "home int, ids binary, shared binary")
+    return counted.groupBy("home").applyInArrow(total, "doc_id long, shared long")
 
 
 def _fingerprints(docs: DataFrame, words: int) -> DataFrame:

@@ -41,8 +41,9 @@ from tallyframe.session import durable
 SHINGLE_WORDS = 5
 #: Least similarity in hundredths; whole numbers keep the comparison exact.
 SIMILARITY = 75
-#: Texts are shingled in blocks of about this many bytes; larger ones mean fewer packed rows.
-BLOCK = 4 << 20
+#: Texts are shingled in blocks of about this many bytes.  Larger ones mean fewer packed rows,
+#: but a task holds several arrays as long as its block, up to eight bytes for each byte.
+BLOCK = 2 << 20
 #: Distinct sets indexed together.
 SHARD_SETS = 2048
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import heapq
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -44,6 +44,8 @@ SIMILARITY = 75
 #: Texts are shingled in blocks of about this many bytes.  Larger ones mean fewer packed rows,
 #: but a task holds several arrays as long as its block, up to eight bytes for each byte.
 BLOCK = 2 << 20
+#: Slices in which a partition's shingles are sorted, one after the other.
+SLICES = 16
 #: Distinct sets indexed together.
 SHARD_SETS = 2048
 
@@ -84,13 +86,16 @@ def _shared(docs: DataFrame, words: int) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         ids, counts, marks = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=t)
                               for c, t in (("ids", np.int64), ("counts", np.uint32), ("marks", np.uint32)))
-        order = np.argsort(marks)
-        ranked = marks[order]
         again = np.zeros(len(marks), dtype=bool)
-        same = ranked[1:] == ranked[:-1]
-        again[order[1:]] |= same
-        again[order[:-1]] |= same
-        shared = np.add.reduceat(again.astype(np.int64), np.concatenate(([0], np.cumsum(counts)[:-1])).astype(np.int64))
+        # Equal marks fall into one slice of their range, so the arrays of a sort stay small.
+        for top in range(SLICES):
+            order = np.flatnonzero(marks // np.uint32((1 << 32) // SLICES) == top)
+            order = order[np.argsort(marks[order])]
+            same = marks[order[1:]] == marks[order[:-1]]
+            again[order[1:][same]] = True
+            again[order[:-1][same]] = True
+        edges = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
+        shared = np.diff(np.searchsorted(np.flatnonzero(again), edges))
         ids, shared = summed(ids[shared > 0], shared[shared > 0])
         home = (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(home, kind="stable")
@@ -166,7 +171,7 @@ class LinkedSets:
 
     def __init__(self, similarity: int):
         self.similarity = similarity
-        self.lists: dict[int, list[int]] = {}
+        self.lists: dict[int, Sequence[int]] = {}
         self.groups: list[list[tuple[int, np.ndarray]]] = []
         self.parent: list[int] = []
 
@@ -225,10 +230,16 @@ class LinkedSets:
                 self.groups.append([])
                 self.parent.append(own)
             self.groups[own].append((doc, items))
+            # Most items belong to one group only; those of a set share one tuple as their list.
+            alone = (own,)
             for k in keys:
-                found = self.lists.setdefault(k, [])
+                found = self.lists.setdefault(k, alone)
                 at = bisect_left(found, own)
-                if at == len(found) or found[at] != own:
+                if at < len(found) and found[at] == own:
+                    continue
+                if isinstance(found, tuple):
+                    self.lists[k] = sorted((*found, own))
+                else:
                     insort(found, own)
         return links
 

@@ -140,52 +140,3 @@ def top_k_scores(user_vecs: DataFrame, item_vecs: DataFrame, exclude: DataFrame,
     run, schema = _top_scores(k, 0)
     local = factors.groupBy("ub", "ib").cogroup(ex.groupBy("ub", "ib")).applyInPandas(run, schema)
     return local
-
-
-def top_k_scores_broadcast(user_vecs: DataFrame, item_vecs: DataFrame, exclude: DataFrame, k: int) -> DataFrame:
-    """Same result as :func:`top_k_scores` for an item table small enough to ship whole.
-
-    The caller checks the item table's size first.  Its factors go to every executor once,
-    as a broadcast variable; each user row is joined with its own list of excluded items (at
-    most the catalogue) and every task scores its users against all items with numpy, so no
-    user is replicated.
-    """
-    spark = user_vecs.sparkSession
-    items = item_vecs.select("key", "vec", "bias").toPandas()
-    keys = items["key"].to_numpy(dtype="int64")
-    mat = np.vstack(items["vec"].to_numpy()) if len(items) else np.zeros((0, 1))
-    bias = items["bias"].to_numpy(dtype=float)
-    shared = spark.sparkContext.broadcast((keys, mat, bias))
-    lists = exclude.groupBy(F.col("user").alias("key")).agg(F.collect_list("item").alias("seen"))
-    users = user_vecs.join(lists, "key", "left")
-    schema = T.StructType([T.StructField("user", T.LongType()), T.StructField("item", T.LongType()),
-                           T.StructField("score", T.DoubleType())])
-
-    def run(batches):
-        ikeys, V, ib = shared.value
-        pos = {int(x): j for j, x in enumerate(ikeys)}
-        for pdf in batches:
-            if pdf.empty or len(ikeys) == 0:
-                continue
-            U = np.vstack(pdf["vec"].to_numpy())
-            scores = U @ V.T + pdf["bias"].to_numpy(dtype=float)[:, None] + ib[None, :]
-            for i, seen in enumerate(pdf["seen"].to_numpy()):
-                if seen is not None and len(seen):
-                    cols = [pos[int(x)] for x in seen if int(x) in pos]
-                    scores[i, cols] = -np.inf
-            rows, cols = [], []
-            kk = min(k, scores.shape[1])
-            for i in range(scores.shape[0]):
-                # Top k by (score desc, item asc): keep everything tied with the k-th score.
-                cut = np.partition(scores[i], -kk)[-kk]
-                cand = np.nonzero(scores[i] >= cut)[0]
-                order = np.lexsort((ikeys[cand], -scores[i, cand]))[:kk]
-                rows.extend([i] * len(order))
-                cols.extend(cand[order])
-            rows, cols = np.asarray(rows, dtype=int), np.asarray(cols, dtype=int)
-            s = scores[rows, cols] if len(rows) else np.zeros(0)
-            ok = np.isfinite(s)
-            yield pd.DataFrame({"user": pdf["key"].to_numpy(dtype="int64")[rows][ok],
-                                "item": ikeys[cols][ok], "score": s[ok]})
-
-    return users.mapInPandas(run, schema)

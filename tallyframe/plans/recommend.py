@@ -7,16 +7,15 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.blocked import blocks_for, column_gram, top_k_scores, top_k_scores_broadcast
+from tallyframe.operators.blocked import blocks_for, column_gram, top_k_scores
 from tallyframe.operators.components import bipartite_components
+from tallyframe.operators.numbering import running_total
 from tallyframe.plans.ratings import current_ratings
 from tallyframe.session import durable
 
 #: Users and movies per block of the blocked products; a cell holds at most this many of each.
 USERS_PER_BLOCK = 4096
 MOVIES_PER_BLOCK = 512
-#: Largest movie-factor table (bytes, from its row count) shipped whole to every executor.
-MOVIE_FACTORS_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _count(df: DataFrame, col: str) -> int:
@@ -71,7 +70,10 @@ VALIDATION_SHARE = 0.2
 
 
 class RatingModel:
-    """Biases and ALS factors fitted on (user_id, movie_id, stars) rows."""
+    """Biases and ALS factors fitted on (user_id, movie_id, stars) rows.
+
+    ALS takes 32-bit ids only, so with factors the bias tables also number their users
+    (``user``) and movies (``item``) from 0; ids themselves may be any BIGINT."""
 
     def __init__(self, mean: float, movie_bias: DataFrame, user_bias: DataFrame, als: ALSModel | None):
         self.mean = mean
@@ -89,21 +91,23 @@ class RatingModel:
 
     def user_vectors(self) -> DataFrame:
         """(key, vec, bias) with the global mean folded into the user bias."""
-        ub = self.user_bias.select(F.col("user_id").alias("key"), (F.col("bu") + F.lit(self.mean)).alias("bias"))
+        number = F.lit(None) if self.als is None else F.col("user")
+        ub = self.user_bias.select(F.col("user_id").alias("key"), (F.col("bu") + F.lit(self.mean)).alias("bias"),
+                                   number.alias("number"))
         if self.als is None:
-            return ub.withColumn("vec", F.array(F.lit(0.0)))
-        f = self.als.userFactors.select(F.col("id").cast("long").alias("key"),
-                                        F.col("features").cast("array<double>").alias("vec"))
-        return ub.join(f, "key", "left").select(
-            "key", F.coalesce("vec", F.array_repeat(F.lit(0.0), self.als.rank)).alias("vec"), "bias")
+            return ub.drop("number").withColumn("vec", F.array(F.lit(0.0)))
+        return self._with_factors(ub, self.als.userFactors)
 
     def movie_vectors(self) -> DataFrame:
-        mb = self.movie_bias.select(F.col("movie_id").alias("key"), F.col("bi").alias("bias"))
+        number = F.lit(None) if self.als is None else F.col("item")
+        mb = self.movie_bias.select(F.col("movie_id").alias("key"), F.col("bi").alias("bias"), number.alias("number"))
         if self.als is None:
-            return mb.withColumn("vec", F.array(F.lit(0.0)))
-        f = self.als.itemFactors.select(F.col("id").cast("long").alias("key"),
-                                        F.col("features").cast("array<double>").alias("vec"))
-        return mb.join(f, "key", "left").select(
+            return mb.drop("number").withColumn("vec", F.array(F.lit(0.0)))
+        return self._with_factors(mb, self.als.itemFactors)
+
+    def _with_factors(self, biases: DataFrame, factors: DataFrame) -> DataFrame:
+        f = factors.select(F.col("id").alias("number"), F.col("features").cast("array<double>").alias("vec"))
+        return biases.join(f, "number", "left").select(
             "key", F.coalesce("vec", F.array_repeat(F.lit(0.0), self.als.rank)).alias("vec"), "bias")
 
     def predict(self, pairs: DataFrame, lo: float = 0.5, hi: float = 5.0) -> DataFrame:
@@ -112,10 +116,16 @@ class RatingModel:
         p = pairs.join(self.movie_bias, "movie_id", "left").join(self.user_bias, "user_id", "left")
         base = F.lit(self.mean) + F.coalesce("bu", F.lit(0.0)) + F.coalesce("bi", F.lit(0.0))
         if self.als is not None:
-            p = self.als.setPredictionCol("_als").transform(p)
+            # ALS refuses nulls; no user or movie has the number -1, so unknown ones get no factors.
+            p = self.als.setPredictionCol("_als").transform(p.fillna(-1, ["user", "item"]))
             base = base + F.coalesce(F.nanvl("_als", F.lit(0.0)), F.lit(0.0))
         out = p.withColumn("predicted", F.least(F.greatest(base, F.lit(lo)), F.lit(hi)))
-        return out.drop("bu", "bi", "_als")
+        return out.drop("bu", "bi", "user", "item", "_als")
+
+
+def _numbered(biases: DataFrame, key: str, name: str) -> DataFrame:
+    """``biases`` plus ``name``, a gapless 32-bit number of each ``key``."""
+    return running_total(biases, [], key, name=name).withColumn(name, F.col(name).cast("int"))
 
 
 def fit_rating_model(train: DataFrame, shrinkage: float = 100.0, factors: tuple[int, float] | None = (8, 0.5),
@@ -130,14 +140,14 @@ def fit_rating_model(train: DataFrame, shrinkage: float = 100.0, factors: tuple[
     if factors is None:
         return RatingModel(float(mean), mb, ub, None)
     rank, reg = factors
-    resid = with_bi.join(ub, "user_id").select(
-        F.col("user_id").cast("int").alias("user"), F.col("movie_id").cast("int").alias("item"),
-        (F.col("stars") - F.lit(mean) - F.col("bi") - F.col("bu")).alias("r"))
+    # Written once: the fit and every later prediction read them.
+    mb = durable(_numbered(mb, "movie_id", "item"))
+    ub = durable(_numbered(ub, "user_id", "user"))
+    resid = train.join(mb, "movie_id").join(ub, "user_id").select(
+        "user", "item", (F.col("stars") - F.lit(mean) - F.col("bi") - F.col("bu")).alias("r"))
     als = ALS(rank=rank, regParam=reg, maxIter=iters, seed=seed, userCol="user", itemCol="item",
               ratingCol="r", coldStartStrategy="nan", checkpointInterval=5, nonnegative=False)
-    model = als.fit(resid)
-    model.setUserCol("user_id").setItemCol("movie_id")
-    return RatingModel(float(mean), mb, ub, model)
+    return RatingModel(float(mean), mb, ub, als.fit(resid))
 
 
 def rmse(predicted: DataFrame) -> float:
@@ -214,9 +224,8 @@ def top_n_recommendations(ratings: DataFrame, users: DataFrame, movies: DataFram
     """(user_id, rank, movie_id, score): for every user with at least ``min_ratings`` current
     ratings of known movies, the ``n`` best-scored catalogue movies they have not rated.
 
-    Scoring is exact over the whole catalogue.  A catalogue whose factor table is at most
-    ``MOVIE_FACTORS_BROADCAST_BYTES`` (checked from its row count) is broadcast and users
-    are scored where they are; a larger one is scored in blocked cells.
+    Scoring is exact over the whole catalogue, in cells of a block of users and a block of
+    movies, so a task's memory does not grow with either table.
     """
     # Checkpointed once: every candidate fit and the scoring reread this table, not the raw log.
     cur = durable(current_ratings(ratings))
@@ -232,14 +241,8 @@ def top_n_recommendations(ratings: DataFrame, users: DataFrame, movies: DataFram
         "key", F.coalesce("vec", F.array_repeat(F.lit(0.0), model.als.rank if model.als else 1)).alias("vec"),
         F.coalesce("bias", F.lit(0.0)).alias("bias"))
     exclude = cur.select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"))
-    movies_n = _count(catalogue, "key")
-    rank = model.als.rank if model.als else 1
-    if movies_n * (rank + 2) * 8 <= MOVIE_FACTORS_BROADCAST_BYTES:
-        local = top_k_scores_broadcast(uv, mv, exclude, n)
-    else:
-        ub = blocks_for(_count(active, "user_id"), USERS_PER_BLOCK)
-        mb = blocks_for(movies_n, MOVIES_PER_BLOCK)
-        local = top_k_scores(uv, mv, exclude, n, ub, mb)
+    local = top_k_scores(uv, mv, exclude, n, blocks_for(_count(active, "user_id"), USERS_PER_BLOCK),
+                         blocks_for(_count(catalogue, "key"), MOVIES_PER_BLOCK))
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
     top = local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return top.select(F.col("user").alias("user_id"), F.col("rank").cast("int").alias("rank"),

@@ -6,10 +6,9 @@ import math
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.blocked import column_gram
+from tallyframe.operators.blocked import column_gram, top_k_scores
 from tallyframe.operators.components import bipartite_components, connected_components
 from tallyframe.operators.numbering import running_total
 from tallyframe.plans import recommend as M
@@ -120,8 +119,7 @@ def test_climate_clusters_cover_stations(spark):
     assert {r.cluster for r in out.collect()} <= {0, 1, 2}
 
 
-def test_broadcast_and_blocked_scoring_agree(spark):
-    from tallyframe.operators.blocked import top_k_scores, top_k_scores_broadcast
+def test_blocked_scoring_matches_brute_force(spark):
     # Invented factors: 30 users, 25 items, rank 3, with some rated pairs excluded.
     users = [(u, [float((u * 3 + j) % 5) / 4 for j in range(3)], float(u % 3) / 10) for u in range(30)]
     items = [(m, [float((m * 7 + j) % 6) / 5 for j in range(3)], float(m % 4) / 10) for m in range(25)]
@@ -129,12 +127,22 @@ def test_broadcast_and_blocked_scoring_agree(spark):
     uv = spark.createDataFrame(users, "key long, vec array<double>, bias double")
     iv = spark.createDataFrame(items, "key long, vec array<double>, bias double")
     ex = spark.createDataFrame(seen, "user long, item long")
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
-
-    def top(df):
-        ranked = df.withColumn("r", F.row_number().over(w)).where("r <= 4")
-        return sorted((r.user, r.r, r.item, round(r.score, 9)) for r in ranked.collect())
-
-    a = top(top_k_scores(uv, iv, ex, 4, user_blocks=3, item_blocks=2))
-    b = top(top_k_scores_broadcast(uv, iv, ex, 4))
-    assert a == b and len(a) == 30 * 4
+    found = defaultdict(list)
+    for r in top_k_scores(uv, iv, ex, 4, user_blocks=3, item_blocks=2).collect():
+        found[r.user].append(r.score)
+    for u, vec, bias in users:
+        scores = [sum(a * b for a, b in zip(vec, v)) + bias + ib for m, v, ib in items if (u, m) not in seen]
+        assert sorted(found[u], reverse=True)[:4] == pytest.approx(sorted(scores, reverse=True)[:4])
+
+
+def test_recommendations_follow_taste_with_long_ids(spark):
+    # Invented: even users love even movies, odd users odd ones; all ids exceed 32 bits.
+    far = 1 << 33
+    log = [(far + u, far + m, "5" if u % 2 == m % 2 else "1", 1_000_000_000 + (u * 37 + m * 101) % 997 * 86_400)
+           for u in range(60) for m in range(40) if (u * 7 + m * 3) % 10 > 2]
+    ratings = spark.createDataFrame(log, "user_id long, movie_id long, rating string, rated_at long")
+    users = spark.createDataFrame([(far + u,) for u in range(60)], "user_id long")
+    movies = spark.createDataFrame([(far + m,) for m in range(40)], "movie_id long")
+    recs = M.top_n_recommendations(ratings, users, movies, n=3).collect()
+    assert {r.user_id for r in recs} == {far + u for u in range(60)}
+    assert sum(r.user_id % 2 == r.movie_id % 2 for r in recs) >= 0.9 * len(recs)

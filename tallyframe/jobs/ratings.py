@@ -98,6 +98,10 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.genre_rating_stats(ratings(spark, data_dir), movies(spark, data_dir))
 
 
+def genre_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.genre_rating_trends(ratings(spark, data_dir), movies(spark, data_dir))
+
+
 def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_rated_movies(ratings(spark, data_dir), movies(spark, data_dir))
 

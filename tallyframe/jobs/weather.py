@@ -179,6 +179,14 @@ def quality_code_counts(spark: SparkSession, data_dir: str, readings_dir: str |
     return P.quality_code_counts(weather_input(spark, data_dir, readings_dir))
 
 
+def station_monthly_normals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table of usual temperatures per station and month to a new folder, and return
+    it as written."""
+    out = output_dir(spark, "station_monthly_normals", out_dir)
+    P.station_monthly_normals(weather_lines(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.reading_anomalies(weather_lines(spark, data_dir))
 

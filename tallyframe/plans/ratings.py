@@ -117,6 +117,16 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return a.select("genre", "ratings", (F.col("total") / F.col("ratings")).alias("mean_stars"))
 
 
+def genre_rating_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """(genre, year, ratings, mean_stars): how a genre entry was received, by the UTC year of
+    the current ratings.  They are summed per movie and year before genres multiply them."""
+    per = current_ratings(ratings).groupBy("movie_id", F.year("rated_at").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total"))
+    g = movies.select("movie_id", F.explode(F.array_distinct(genre_pieces("genres"))).alias("genre"))
+    a = g.join(per, "movie_id").groupBy("genre", "year").agg(F.sum("n").alias("ratings"), F.sum("total").alias("total"))
+    return a.select("genre", "year", "ratings", (F.col("total") / F.col("ratings")).alias("mean_stars"))
+
+
 def top_rated_movies(ratings: DataFrame, movies: DataFrame, min_raters: int = 50, k: int = 20) -> DataFrame:
     """(rank, movie_id, title, raters, mean_stars): the best means among movies with at least
     ``min_raters`` raters; ties by more raters, then lower id."""
@@ -247,6 +257,11 @@ GENRE_RATING_STATS_SQL = _STARS_CTE + f"""
 SELECT genre, count(*)::BIGINT AS ratings, sum(stars) / count(*) AS mean_stars
 FROM cur JOIN g USING (movie_id) GROUP BY 1"""
 
+GENRE_RATING_TRENDS_SQL = _STARS_CTE + f"""
+, g AS (SELECT movie_id, unnest({_PIECES}) AS genre FROM movies)
+SELECT genre, year(make_timestamp(rated_at * 1000000))::INTEGER AS year, count(*)::BIGINT AS ratings, sum(stars) / count(*) AS mean_stars
+FROM cur JOIN g USING (movie_id) GROUP BY 1, 2"""
+
 TOP_RATED_MOVIES_SQL = _STARS_CTE + """
 , s AS (SELECT m.movie_id, m.title, count(*)::BIGINT AS raters, sum(c.stars) / count(*) AS mean_stars
         FROM movies m JOIN cur c USING (movie_id) GROUP BY 1, 2 HAVING count(*) >= 50)

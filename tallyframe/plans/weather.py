@@ -152,33 +152,51 @@ def quality_code_counts(lines: DataFrame) -> DataFrame:
     g = r.groupBy("year", "quality").agg(F.count(F.lit(1)).alias("lines"))
     return g.select("year", "quality", "lines", is_good_quality(F.col("quality")).alias("good"))
 
+def _distinct_valid(lines: DataFrame) -> DataFrame:
+    """Valid readings with a time, and their ``month``; each distinct line text counts once.
+
+    Re-deliveries are collapsed by the SHA-256 digest of the text, carrying only the
+    record's head."""
+    keyed = lines.select(text_digest("line").alias("digest"), F.struct("line_id", head("line").alias("line")).alias("f"))
+    first = keyed.groupBy("digest").agg(F.min("f").alias("f")).select("f.line_id", "f.line")
+    return valid_readings(first).where(F.col("observed_at").isNotNull()).withColumn("month", F.month("observed_at"))
+
+
+def _monthly_normals(readings: DataFrame) -> DataFrame:
+    """Moments per station and month, from exact integer sums of tenths and squared tenths, so
+    they do not depend on summation order."""
+    tenths = F.col("tenths").cast("long")
+    g = readings.groupBy("station_id", "month").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum(tenths).alias("s1"), F.sum(tenths * tenths).alias("s2"))
+    mean = F.col("s1").cast("double") / (F.col("readings") * 10.0)
+    var = F.col("s2").cast("double") / (F.col("readings") * 100.0) - mean * mean
+    return g.select("station_id", "month", "readings", mean.alias("mean_temperature"),
+                    F.sqrt(F.greatest(var, F.lit(0.0))).alias("deviation"))
+
+
+def station_monthly_normals(lines: DataFrame) -> DataFrame:
+    """(station_id, month, readings, mean_temperature, deviation): what is usual for a station
+    in a calendar month, over all years; the baseline of :func:`reading_anomalies`."""
+    return _monthly_normals(_distinct_valid(lines))
+
+
 def reading_anomalies(lines: DataFrame, min_readings: int = 30, z_limit: float = 3.0) -> DataFrame:
     """Valid readings more than ``z_limit`` population deviations from their station's mean
     for the calendar month, over groups of at least ``min_readings`` distinct line texts.
 
-    Re-deliveries are collapsed by the SHA-256 digest of the text, carrying only the
-    record's head.  Group moments come from exact integer sums of tenths and squared tenths, so they do not
-    depend on summation order.  The group table (stations x 12) is joined back on
+    The table of normals (stations x 12) is joined back on
     (station_id, month); adaptive execution broadcasts it when its measured size is small
     and otherwise keeps a shuffle join, splitting a hot station's partition.
     """
-    keyed = lines.select(text_digest("line").alias("digest"), F.struct("line_id", head("line").alias("line")).alias("f"))
-    first = keyed.groupBy("digest").agg(F.min("f").alias("f")).select("f.line_id", "f.line")
-    v = valid_readings(first).where(F.col("observed_at").isNotNull()) \
-        .withColumn("month", F.month("observed_at"))
-    g = v.groupBy("station_id", "month").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("tenths").cast("long")).alias("s1"),
-        F.sum((F.col("tenths").cast("long") * F.col("tenths").cast("long"))).alias("s2"))
-    mean = F.col("s1").cast("double") / (F.col("n") * 10.0)
-    var = F.col("s2").cast("double") / (F.col("n") * 100.0) - mean * mean
-    stats = g.where(F.col("n") >= min_readings).select(
-        "station_id", "month", mean.alias("mean_temperature"),
-        F.sqrt(F.greatest(var, F.lit(0.0))).alias("sd"))
+    v = _distinct_valid(lines)
+    stats = _monthly_normals(v).where(F.col("readings") >= min_readings) \
+        .select("station_id", "month", "mean_temperature", F.col("deviation").alias("sd"))
     j = v.join(stats, ["station_id", "month"]).where(F.col("sd") > 0)
     z = (F.col("temperature") - F.col("mean_temperature")) / F.col("sd")
     return j.where(F.abs(F.col("temperature") - F.col("mean_temperature")) > z_limit * F.col("sd")) \
         .select("line_id", "station_id", "observed_at", "temperature", "mean_temperature", z.alias("z"))
 
+
 def station_year_gaps(lines: DataFrame) -> DataFrame:
     """(station_id, year): years strictly inside a station's span of valid years with no
     valid reading.  Spans are bounded by the four-digit year field, so the generated year
@@ -339,6 +357,13 @@ QUALITY_CODE_COUNTS_SQL = PARSED_READINGS_CTE + """
 SELECT year, quality, count(*)::BIGINT AS lines, quality IN ('0', '1', '4', '5', '9') AS good
 FROM readings WHERE year IS NOT NULL AND quality IS NOT NULL GROUP BY 1, 2"""
 
+STATION_MONTHLY_NORMALS_SQL = PARSED_READINGS_CTE + """
+, firsts AS (SELECT min(line_id) AS line_id FROM weather_lines GROUP BY line)
+SELECT station_id, month(observed_at)::INTEGER AS month, count(*)::BIGINT AS readings,
+       sum(tenths)::DOUBLE / (count(*) * 10.0)::DOUBLE AS mean_temperature,
+       stddev_pop(tenths / 10.0) AS deviation
+FROM valid JOIN firsts USING (line_id) WHERE observed_at IS NOT NULL GROUP BY 1, 2"""
+
 READING_ANOMALIES_SQL = PARSED_READINGS_CTE + """
 , firsts AS (SELECT min(line_id) AS line_id FROM weather_lines GROUP BY line),
 v AS (SELECT valid.*, month(observed_at) AS month FROM valid JOIN firsts USING (line_id)

@@ -48,6 +48,7 @@ CASES = {
     "station_year_stats": (_w(W.station_year_stats), W.STATION_YEAR_STATS_SQL),
     "station_extremes": (_w(W.station_extremes), W.STATION_EXTREMES_SQL),
     "quality_code_counts": (_w(W.quality_code_counts), W.QUALITY_CODE_COUNTS_SQL),
+    "station_monthly_normals": (_w(W.station_monthly_normals), W.STATION_MONTHLY_NORMALS_SQL),
     "reading_anomalies": (_w(W.reading_anomalies), W.READING_ANOMALIES_SQL),
     "station_year_gaps": (_w(W.station_year_gaps), W.STATION_YEAR_GAPS_SQL),
     "segment_count": (lambda s, d: C.segment_count(tables.users(s, d)), C.SEGMENT_COUNT_SQL),
@@ -71,6 +72,8 @@ CASES = {
                            R.MOVIE_RATING_STATS_SQL),
     "genre_rating_stats": (lambda s, d: R.genre_rating_stats(tables.ratings(s, d), tables.movies(s, d)),
                            R.GENRE_RATING_STATS_SQL),
+    "genre_rating_trends": (lambda s, d: R.genre_rating_trends(tables.ratings(s, d), tables.movies(s, d)),
+                            R.GENRE_RATING_TRENDS_SQL),
     "top_rated_movies": (lambda s, d: R.top_rated_movies(tables.ratings(s, d), tables.movies(s, d)),
                          R.TOP_RATED_MOVIES_SQL),
     "occupation_genre_preferences": (lambda s, d: R.occupation_genre_preferences(

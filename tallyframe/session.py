@@ -80,11 +80,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tallyframe/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can inspect a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm
@@ -111,4 +106,4 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-__all__ = ["build_session", "durable", "work_root", "fresh_dir", "local_path", "exists", "list_names", "touch"]
+__all__ = ["build_session", "durable", "work_root", "fresh_dir", "exists", "list_names", "touch"]

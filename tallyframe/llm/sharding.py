@@ -1,10 +1,12 @@
 """Dealing documents into shards of equal row counts that keep equal texts together.
 
-Balanced label propagation: all documents start evenly dealt.  In each round the copies of a
-text move towards the shard where most of their fellows are, as far as that shard still has
-room; moves are joins on (text, shard) totals, never pairs of documents.  Documents without
-copies have no neighbours, so they fill what room is left and make the counts exact.
-A text with more copies than a shard holds ends up filling several shards.
+Balanced label propagation, with shards as labels.  Copies start in runs: texts follow each
+other through the shards, so a text is cut only where a shard ends, and at most one text per
+shard end.  Cut texts then pull their copies together: each move fills a shard with copies
+from the others as far as it has room, and moves go on until none would lower the number of
+cut links (pairs of equal texts in different shards).  Documents without copies have no
+links, so they fill what room is left and make the counts exact.  A text with more copies
+than a shard holds fills several shards.
 """
 
 from __future__ import annotations
@@ -16,26 +18,31 @@ from tallyframe.operators.numbering import running_total
 from tallyframe.session import durable
 
 SHARDS = 24
-#: Most rounds; propagation normally ends after two or three, when no move is left.
-ROUNDS = 10
 
 
-def _room(members: DataFrame, quotas: list[int]) -> list[int]:
-    """Free places per shard, from at most one row for each shard."""
-    load = {r.shard: r["count"] for r in members.groupBy("shard").count().collect()}
-    return [q - load.get(i, 0) for i, q in enumerate(quotas)]
+def _gathered(parts: list[int], target: int, room: int) -> list[int]:
+    """Copies per shard after ``target`` took in as many as it has room for, smallest parts first."""
+    parts = list(parts)
+    for i in sorted(range(len(parts)), key=lambda i: parts[i]):
+        if i != target:
+            moved = min(parts[i], room)
+            parts[i], parts[target], room = parts[i] - moved, parts[target] + moved, room - moved
+    return parts
 
 
-def _moves(members: DataFrame, room: list[int]) -> DataFrame:
-    """(text, shard, target): blocks of copies that move together, within the targets' room."""
-    free = F.array(*[F.lit(r).cast("long") for r in room])
-    blocks = members.groupBy("text_key", "shard").agg(F.count(F.lit(1)).alias("n"))
-    place = F.struct("n", F.xxhash64("text_key", "shard").alias("tie"), "shard")
-    best = blocks.where(free[F.col("shard")] > 0).groupBy("text_key").agg(F.max(place).alias("best"))
-    wish = blocks.join(best, "text_key").where((F.col("shard") != F.col("best.shard")) & (F.col("n") <= F.col("best.n"))) \
-        .select("text_key", "shard", "n", F.col("best.shard").alias("target"), F.xxhash64("text_key", "shard").alias("block"))
-    asked = running_total(wish, ["target"], "block", F.col("n"), "before")
-    return asked.where(F.col("before") + F.col("n") <= free[F.col("target")]).select("text_key", "shard", "target")
+def propagate(cut: dict[int, list[int]], room: list[int]) -> None:
+    """Move copies of the ``cut`` texts (copies per shard) while that lowers the cut links.
+
+    Both arguments are changed in place.  Every move raises the number of links inside
+    shards, so the loop ends."""
+    inside = lambda parts: sum(n * n for n in parts)
+    while True:
+        moves = ((text, _gathered(parts, i, free)) for text, parts in cut.items() for i, free in enumerate(room) if free)
+        gain, text, parts = max(((inside(p) - inside(cut[t]), t, p) for t, p in moves), default=(0, 0, []))
+        if gain <= 0:
+            return
+        room[:] = [free + old - new for free, old, new in zip(room, cut[text], parts)]
+        cut[text] = parts
 
 
 def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -48,22 +55,25 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
         F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long").alias("text_crc32"),
         F.when(F.col("text").isNotNull(), F.xxhash64("text", F.length("text"))).alias("text_key"))
-    rows = durable(running_total(rows, [], "doc_id").withColumn("shard", (F.col("number") % shards).cast("int")).drop("number"))
+    rows = durable(rows)
     total = rows.count()
-    quotas = [total // shards + (i < total % shards) for i in range(shards)]
-    copied = rows.where("text_key IS NOT NULL").groupBy("text_key").count().where("count > 1").select("text_key")
-    members = durable(rows.join(copied, "text_key", "left_semi"))
-    for _ in range(ROUNDS):
-        moves = durable(_moves(members, _room(members, quotas)))
-        if moves.isEmpty():
-            break
-        members = durable(members.join(moves, ["text_key", "shard"], "left").withColumn(
-            "shard", F.coalesce("target", "shard")).select(rows.columns))
-    ends, end = [], 0
-    for free in _room(members, quotas):
-        end += free
-        ends.append(F.lit(end).cast("long"))
-    alone = running_total(rows.join(copied, "text_key", "left_anti"), [], "doc_id")
-    alone = alone.withColumn("shard", F.size(F.filter(F.array(*ends), lambda e: e <= F.col("number"))))
-    placed = members.unionByName(alone.select(rows.columns))
+    ends = [total * (i + 1) // shards for i in range(shards)]
+    place = lambda at, ends: F.size(F.filter(F.array(*[F.lit(e).cast("long") for e in ends]), lambda e: e <= at))
+    copied = rows.where("text_key IS NOT NULL").groupBy("text_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    texts = running_total(copied, [], "text_key", F.col("n"), "start")
+    texts = durable(texts.withColumn("shard", place(F.col("start"), ends)).withColumn("last", place(F.col("start") + F.col("n") - 1, ends)))
+    spread = texts.where("shard < last").collect()  # at most one text per shard end
+    load = texts.agg(F.sum("n")).first()[0] or 0
+    within = lambda start, stop: [max(0, min(stop, e) - max(start, b)) for b, e in zip([0, *ends], ends)]
+    cut = {r.text_key: within(r.start, r.start + r.n) for r in spread}
+    room = within(load, total)
+    propagate(cut, room)
+    whole = rows.join(texts.where("shard = last").select("text_key", "shard"), "text_key")
+    parts = running_total(rows.where(F.col("text_key").isin(list(cut))), ["text_key"], "doc_id")
+    stops = lambda sizes: [sum(sizes[: i + 1]) for i in range(shards)]
+    shard_of = F.lit(None).cast("int")
+    for text, sizes in cut.items():
+        shard_of = F.when(F.col("text_key") == text, place(F.col("number"), stops(sizes))).otherwise(shard_of)
+    alone = running_total(rows.join(copied, "text_key", "left_anti"), [], "doc_id").withColumn("shard", place(F.col("number"), stops(room)))
+    placed = whole.unionByName(parts.withColumn("shard", shard_of).drop("number")).unionByName(alone.drop("number"))
     return running_total(placed, ["shard"], "doc_id", name="slot").select("doc_id", "size", "text_crc32", "shard", "slot")

@@ -79,6 +79,18 @@ def test_sharding(spark):
     assert sum(len(where[f"pair {i}"]) == 1 for i in range(30)) >= 27 and len(where["hot"]) <= 3
 
 
+@pytest.mark.parametrize("hot, pairs, singles, most", [(80, 0, 160, 8), (35, 20, 165, 4), (0, 120, 0, 1)])
+def test_copies_fill_as_few_shards_as_hold_them(spark, hot, pairs, singles, most):
+    texts = [f"single {i}" for i in range(singles)] + ["hot"] * hot + [f"pair {i % pairs}" for i in range(2 * pairs)]
+    random.Random(4).shuffle(texts)
+    where = defaultdict(set)
+    rows = sharding.shard(frame(spark, texts), shards=24).collect()
+    for r in rows:
+        where[texts[r.doc_id]].add(r.shard)
+    assert set(Counter(r.shard for r in rows).values()) == {10}
+    assert max(map(len, where.values())) == most and sum(len(s) > 1 for s in where.values()) == (hot > 0)
+
+
 @pytest.mark.parametrize("shard_sets", [2048, 3])
 def test_ngram_join(spark, monkeypatch, shard_sets):
     monkeypatch.setattr(ngram_join, "SHARD_SETS", shard_sets)

@@ -1,11 +1,12 @@
-"""Near-duplicate embedding vectors by a graph index.
-
-Vectors of one label are clustered from a bounded sample and dealt to the shards of their
-nearest centres, so shards overlap.  Each shard builds a robust-pruned neighbour graph, and a
-vector's lists from all its shards are united.  Every vector then searches the shard of its
-nearest centre: greedily from the medoid to its surroundings, then on through all vectors in
-range.  A sample of the searches is audited against all vectors of the shard, and a shard
-that misses links searches again more widely.  Links are settled by the exact cosine.
+"""Near-duplicate embedding vectors, every pair in range found.
+
+Vectors of one label are clustered around centres fitted on a bounded sample; each is at home
+in the shard of its nearest centre and visits every other shard whose vectors may be in range.
+For unit vectors that follows from distances alone: if x is nearest to centre c and y to
+centre d, then y lies at most |x - y| beyond the plane halfway between c and d.  So the shard
+of a vector's home holds all its partners, and comparing homes with all vectors of the shard
+misses no link.  Shards are compared in blocks, which bounds the memory of a task however
+dense a spot is; links are settled by the exact cosine.
 """
 
 from __future__ import annotations
@@ -24,15 +25,8 @@ COSINE = 0.98
 #: Vectors that the centres are fitted on, and vectors per centre.
 SAMPLE_VECTORS = 20_000
 SHARD_VECTORS = 1_500
-#: Shards that hold a vector.
-OVERLAP = 3
-#: Nearest vectors considered for, and kept in, a vector's neighbour list.
-CANDIDATES, DEGREE, ALPHA = 64, 24, 1.2
-BEAM = 24
-#: Vectors this far below the threshold are still followed.
-SLACK = 0.04
-#: Searches audited per shard, and the least share of links they must find.
-AUDITED, RECALL = 64, 0.98
+#: Vectors on each side of a block of comparisons.
+BLOCK_VECTORS = 8_192
 
 
 def _units(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -67,84 +61,35 @@ def _centres(sample: pd.DataFrame, sizes: dict[tuple[int, int], int]) -> dict[tu
     return out
 
 
-def neighbours(x: np.ndarray) -> list[np.ndarray]:
-    """Robust-pruned neighbour list of every row: near ones, but none much nearer to another
-    one already chosen, so that lists also point away from dense spots."""
-    out, most = [], min(CANDIDATES, len(x) - 1)
-    for a in range(0, len(x), 256):
-        sims = x[a: a + 256] @ x.T
-        sims[np.arange(len(sims)), a + np.arange(len(sims))] = -2
-        near = np.argpartition(-sims, max(0, most - 1), axis=1)[:, :most]
-        for row, cand in zip(sims, near):
-            cand = cand[np.argsort(-row[cand], kind="stable")]
-            far, among = 1 - row[cand], 1 - x[cand] @ x[cand].T
-            free, chosen = np.ones(len(cand), dtype=bool), []
-            for i in range(len(cand)):
-                if free[i] and len(chosen) < DEGREE:
-                    chosen.append(i)
-                    free &= ALPHA * among[i] > far
-            out.append(np.union1d(cand[chosen], cand[:4]))
-    return out
-
-
-def range_search(x: np.ndarray, graph: list[np.ndarray], start: int, q: np.ndarray, cosine: float, beam: int) -> np.ndarray:
-    """Rows within ``cosine`` of ``q``: greedy search with a beam, then expansion in range."""
-    seen = np.zeros(len(x), dtype=bool)
-    seen[start] = True
-    ids, sims, open_ = np.array([start]), x[[start]] @ q, np.array([True])
-    while open_.any():
-        at = int(np.argmax(np.where(open_, sims, -2)))
-        open_[at] = False
-        new = graph[ids[at]]
-        new = new[~seen[new]]
-        seen[new] = True
-        ids, sims = np.concatenate((ids, new)), np.concatenate((sims, x[new] @ q))
-        open_ = np.concatenate((open_, np.ones(len(new), dtype=bool)))
-        if len(ids) > beam:
-            # Only the best of the beam and all vectors near the range stay open.
-            floor = min(np.partition(sims, -beam)[-beam], cosine - SLACK)
-            best = sims >= max(np.partition(sims, -beam)[-beam], -1)
-            open_ &= best | (sims >= cosine - SLACK)
-            keep = open_ | (sims >= floor)
-            ids, sims, open_ = ids[keep], sims[keep], open_[keep]
-    return ids[sims >= cosine]
-
-
-def _search_shard(f: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    f = f.sort_values("vec_id", ignore_index=True)
-    ids, x, n = f["vec_id"].to_numpy(), _matrix(f["unit"]), f["n"].to_numpy()
-    graph = []
-    for near in f["near"]:
-        at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
-        graph.append(np.unique(at[ids[at] == near]))
-    start = int(np.argmax(x @ x.mean(axis=0)))
-    own = np.flatnonzero(f["home"].to_numpy(dtype=bool))
-    audited = own[:: max(1, len(own) // AUDITED)]
-    truth = {i: np.flatnonzero(x @ x[i] >= cosine) for i in audited}
-    beam = BEAM
-    while True:
-        find = (lambda i: range_search(x, graph, start, x[i], cosine, beam)) if beam < len(x) else (lambda i: np.flatnonzero(x @ x[i] >= cosine))
-        hit = sum(len(np.intersect1d(find(i), t)) for i, t in truth.items())
-        if beam >= len(x) or hit >= RECALL * sum(map(len, truth.values())):
-            break
-        beam *= 4
-    root, links = np.arange(len(x)), np.full(len(x), -1)
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
-
-    for i in own:
-        found = find(i)
-        found = found[found != i]
-        links[i] = n[found].sum()
-        for j in found:
-            a, b = top(i), top(int(j))
-            root[max(a, b)] = min(a, b)
-    tops = np.array([top(i) for i in range(len(x))], dtype=int)
-    keep = (links >= 0) | (tops != np.arange(len(x)))
-    return pd.DataFrame({"a": ids[keep], "b": ids[tops[keep]], "links": links[keep]})
+def visits(x: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of every row, and which centres' shards may hold vectors in its range."""
+    squares = (centres ** 2).sum(axis=1)
+    gaps = np.sqrt(np.maximum(0, squares[:, None] + squares - 2 * centres @ centres.T))
+    lead = x @ centres.T - squares / 2
+    home = np.argmax(lead, axis=1)
+    reach = np.sqrt(max(0.0, 2 - 2 * cosine))
+    return home, lead[np.arange(len(x)), home][:, None] - lead <= reach * gaps[home] + 1e-6
+
+
+def _compare(f: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """(a, b, links) of one block: b is the least vector known to be linked with a, over any
+    number of steps, and links counts the vectors in range of a."""
+    homes, others = f[f["home"]], f[~f["home"]]
+    ids = np.union1d(homes["vec_id"], others["vec_id"])
+    label, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
+    if len(homes) and len(others):
+        x, y, n = _matrix(homes["unit"]), _matrix(others["unit"]), others["n"].to_numpy()
+        rows, columns = np.searchsorted(ids, homes["vec_id"]), np.searchsorted(ids, others["vec_id"])
+        for a in range(0, len(x), 256):
+            near = x[a: a + 256] @ y.T >= cosine
+            near &= rows[a: a + 256, None] != columns
+            links[rows[a: a + 256]] = near @ n
+            for i in np.flatnonzero(near.any(axis=1)):
+                met = np.append(label[columns[near[i]]], label[rows[a + i]])
+                if (met != met[0]).any():
+                    label[np.isin(label, met)] = met.min()
+    keep = (links > 0) | (label != np.arange(len(ids)))
+    return pd.DataFrame({"a": ids[keep], "b": ids[label[keep]], "links": links[keep]})
 
 
 def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -167,24 +112,24 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for space, part in f.groupby(["label", "dims"]):
-                c = centres.get(space, np.zeros((1, space[1])))
-                near = np.argsort(-(_matrix(part["unit"]) @ c.T), axis=1)[:, :OVERLAP]
-                for k in range(near.shape[1]):
-                    yield part.assign(shard=near[:, k], home=k == 0)
-
-    dealt = durable(points.mapInPandas(deal, "vec_id long, label int, dims int, key long, unit binary, n long, shard int, home boolean"))
-
-    def build(f: pd.DataFrame) -> pd.DataFrame:
-        ids = f["vec_id"].to_numpy()
-        lists = neighbours(_matrix(f["unit"])) if len(f) > 1 else [np.zeros(0, dtype=int)]
-        return pd.DataFrame({"vec_id": ids, "near": [ids[x] for x in lists]})
+                home, met = visits(_matrix(part["unit"]), centres.get(space, np.zeros((1, space[1]))), cosine)
+                yield part.assign(shard=home, home=True)
+                for k in np.flatnonzero(met.any(axis=0)):
+                    yield part[met[:, k]].assign(shard=k, home=False)
 
+    dealt = durable(points.select("vec_id", "label", "dims", "unit", "n").mapInPandas(
+        deal, "vec_id long, label int, dims int, unit binary, n long, shard int, home boolean"))
     shard = ["label", "dims", "shard"]
-    lists = dealt.groupBy(*shard).applyInPandas(build, "vec_id long, near array<long>")
-    graph = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    found = durable(dealt.join(graph, "vec_id").groupBy(*shard).applyInPandas(
-        lambda f: _search_shard(f, cosine), "a long, b long, links long"))
-    links = found.groupBy(F.col("a").alias("first")).agg(F.max("links").alias("links"))
+    blocks = lambda side: F.ceil(F.count_if(side) / BLOCK_VECTORS).cast("int")
+    sides = dealt.groupBy(*shard).agg(blocks(F.col("home")).alias("rows"), blocks(~F.col("home")).alias("columns")).where("rows > 0")
+    own = lambda side: F.pmod(F.xxhash64("vec_id"), F.col(side)).cast("int")
+    every = lambda side: F.sequence(F.lit(0), F.col(side) - 1)
+    cells = dealt.join(sides, shard) \
+        .withColumn("row", F.explode(F.when(F.col("home"), F.array(own("rows"))).otherwise(every("rows")))) \
+        .withColumn("column", F.explode(F.when(F.col("home"), every("columns")).otherwise(F.array(own("columns"))))) \
+        .drop("rows", "columns")
+    found = durable(cells.groupBy(*shard, "row", "column").applyInPandas(lambda f: _compare(f, cosine), "a long, b long, links long"))
+    links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     classes = same.join(links, "first", "left").join(connected_components(found, "a", "b"), F.col("first") == F.col("node"), "left")
     usable = units.select("vec_id", "label", "dims", "key").join(classes, ["label", "dims", "key"]).select(
         "vec_id", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))

@@ -163,6 +163,19 @@ def test_near_vectors(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(900, 906))
 
 
+@pytest.mark.parametrize("block", [8192, 500])
+def test_large_family_of_near_vectors(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_dedup, "SHARD_VECTORS", 150)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", block, raising=False)
+    r = np.random.default_rng(5)
+    x = np.float32(r.normal(size=64) + r.normal(size=(3000, 64)) * 0.12)
+    data = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    x = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    got = {v.vec_id: v for v in embedding_dedup.near_vectors(data).collect()}
+    assert [got[i].n_links for i in range(len(x))] == ((x @ x.T >= 0.98).sum(axis=1) - 1).tolist()
+    assert {v.component_id for v in got.values()} == {0}
+
+
 def test_misspelled_and_quoted_terms():
     hits = toxicity.Hits(toxicity.FuzzyLexicon({"horrid": 3.0, "vile": 2.0}, frozenset({"florid"})))
     assert [hits.lexicon.match(w) for w in ("horrid", "horid", "h0rrid", "horridd", "florid", "vila", "happy")] == \

@@ -127,6 +127,14 @@ def test_line_dedup(spark):
     assert left == {i: t for i, t in enumerate(texts) if i != 2} | {1: lines[2]}
 
 
+def test_lines_without_blanks_are_compared_whole(spark):
+    r = random.Random(6)
+    tails = ["".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(150)) for _ in range(2)]
+    texts = ["同じ書き出しの一行です。" + tails[0], "同じ書き出しの一行です。" + tails[1], "同じ書き出しの一行です。" + tails[0] + "。", "x\t" * 6 + "\t".join(prose(1, 30)),
+             "x\t" * 6 + "\t".join(prose(2, 30))]
+    assert [tuple(r) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()] == [(2, [0], [0])]
+
+
 def test_pieces_decode_to_the_text():
     codec = sentencepiece.PieceCodec(sentencepiece.vocabulary(tokenizer_path("piece_bpe_32k.model")))
     for text in [*(t or "" for t in ODD), " lead and trail ", "héllo wörld\r\n\r\n  日本"]:

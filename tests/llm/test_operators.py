@@ -122,9 +122,9 @@ def test_line_dedup(spark):
     texts = ["\n".join(lines[:2]), near + "\n" + lines[2], lines[0], "short\n" + lines[3], "short", *ODD]
     docs = frame(spark, texts).withColumn("key", F.lit("kept"))
     found = {r.doc_id: (r.removed_lines, r.kept_in) for r in line_dedup.repeated_lines(docs).collect()}
-    assert found == {1: ([0], [0]), 2: ([0], [0])}
+    assert found == {1: ([0], [0]), 2: ([0], [0]), 4: ([0], [3]), 11: (list(range(1, 40)), [11])}
     left = {r.doc_id: r.text for r in line_dedup.dedup_lines(docs).collect()}
-    assert left == {i: t for i, t in enumerate(texts) if i != 2} | {1: lines[2]}
+    assert left == {i: t for i, t in enumerate(texts) if i not in (2, 4)} | {1: lines[2], 11: "same line of words here"}
 
 
 def test_lines_without_blanks_are_compared_whole(spark):

@@ -135,6 +135,13 @@ def test_lines_without_blanks_are_compared_whole(spark):
     assert [tuple(r) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()] == [(2, [0], [0])]
 
 
+def test_near_copies_among_lines_of_one_pattern(spark):
+    lines = [" ".join([*prose(0, 16), *prose(i + 1, 12)]) for i in range(150)]
+    texts = [*lines, *("again " + line for line in lines)]
+    got = {r.doc_id: r.kept_in for r in line_dedup.repeated_lines(frame(spark, texts)).collect()}
+    assert got == {i + 150: [i] for i in range(150)}
+
+
 def test_pieces_decode_to_the_text():
     codec = sentencepiece.PieceCodec(sentencepiece.vocabulary(tokenizer_path("piece_bpe_32k.model")))
     for text in [*(t or "" for t in ODD), " lead and trail ", "héllo wörld\r\n\r\n  日本"]:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm import collocations as L
 from tallyframe.llm import embedding_dedup as V
 from tallyframe.llm import line_dedup as D
 from tallyframe.llm import lm_scoring as C
@@ -91,3 +92,8 @@ def sentencepiece(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of embedding vectors that nearly coincide."""
     return V.near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return L.collocations(documents(spark, data_dir))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.llm import alignment as A
 from tallyframe.llm import collocations as L
 from tallyframe.llm import embedding_dedup as V
 from tallyframe.llm import line_dedup as D
@@ -97,3 +98,10 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language."""
     return L.collocations(documents(spark, data_dir))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer overlap in each document."""
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    return A.align(documents(spark, data_dir), tokenizer_model("byte_bpe_50k.json"), pieces)

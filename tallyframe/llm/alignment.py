@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +34,18 @@ BLOCK_BYTES = 6 << 20
 #: Documents of a block, so that the place of a bitmap's byte fits into 16 bits.
 BLOCK_DOCS = 1 << 16
 
-_UNEVEN = re.compile(r"\A\s|\s\s|\s\Z|\0")
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 _BLANK = "▁"
+#: What follows an id in a text of groups: within a side, between sides, and after the group.
+_MARKS = ",|;"
 
 
 def parts(text: str) -> list[str]:
     """Keys of the parts of ``text`` after a blank; :func:`part` turns a key into its part."""
-    if _UNEVEN.search(text):
-        return ["\0" + p for p in _CUT.split(" " + text)]
-    return text.replace("\n", " \n").split(" ")
+    words = text.split()
+    # Single blanks and line ends between words, and nothing else that is white.
+    even = len(" ".join(words)) == len(text) and len(words) == text.count(" ") + text.count("\n") + 1 and "\0" not in text
+    return text.replace("\n", " \n").split(" ") if even else ["\0" + p for p in _CUT.split(" " + text)]
 
 
 def part(key: str) -> str:
@@ -68,6 +72,8 @@ class Aligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(_BLANK, " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(size)))]
         self.b_length = np.array([len(x) for x in self.b_bytes])
+        #: An id as text, followed by each of the marks.
+        self.marked = [f"{i}{mark}" for i in range(max(size, self.a.n_vocab)) for mark in _MARKS]
         self.a_length = np.zeros(self.a.n_vocab, dtype=np.int64)
         for i in range(self.a.n_vocab):
             try:
@@ -82,31 +88,34 @@ class Aligner:
 
     def align(self, texts: list[str]) -> dict[str, np.ndarray | list]:
         """Per text: ``whole`` (both tokenizers keep its bytes), tokens ``n_a`` and ``n_b``, and
-        ``groups`` as text; ``pairs`` and their ``owner`` text for every link."""
+        ``groups`` as text, each closed; ``pairs`` and their ``owner`` text for every link."""
         b_ids = self._pieces(texts)
         raw = [t.encode() for t in texts]
         whole = [b"".join(map(self.b_bytes.__getitem__, ids)) == r for ids, r in zip(b_ids, raw)]
         b_ids = [ids if w else [] for ids, w in zip(b_ids, whole)]
         a_ids = [self.a.encode_ordinary(t) if w else [] for t, w in zip(texts, whole)]
         n_a, n_b = (np.fromiter(map(len, x), dtype=np.int64, count=len(texts)) for x in (a_ids, b_ids))
-        a, b = (np.fromiter((i for ids in x for i in ids), dtype=np.int64) for x in (a_ids, b_ids))
+        a, b = (np.fromiter(chain.from_iterable(x), dtype=np.int64) for x in (a_ids, b_ids))
         a_end, b_end = _ends(self.a_length[a]), _ends(self.b_length[b])
-        ends = np.union1d(a_end, b_end)
+        ends = np.sort(np.concatenate((a_end, b_end)), kind="stable")
+        shared = ends[1:][ends[1:] == ends[:-1]]
+        ends = ends[_first(ends)]
+        # The bytes up to an end and after the one before it belong to one token of each side.
         links_a, links_b = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
-        owner = np.repeat(np.arange(len(texts)), n_a)[links_a]
-        shared = np.intersect1d(a_end, b_end)
-        # Tokens of either side that end a group.
+        text_a = np.repeat(np.arange(len(texts)), n_a)
+        # A group's ids follow each other: those of A, then those of B.
         a_stop, b_stop = np.searchsorted(a_end, shared) + 1, np.searchsorted(b_end, shared) + 1
-        a_text, b_text = [str(i) for i in a.tolist()], [str(i) for i in b.tolist()]
-        groups, i, j = [], 0, 0
-        for x, y in zip(a_stop.tolist(), b_stop.tolist()):
-            groups.append(",".join(a_text[i:x]) + "|" + ",".join(b_text[j:y]))
-            i, j = x, y
-        n_groups = np.bincount(owner[np.searchsorted(ends, shared)], minlength=len(texts)) if len(ends) else np.zeros(len(texts), dtype=np.int64)
-        stops = _ends(n_groups).tolist()
-        return {"whole": np.array(whole, dtype=bool), "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
-                "groups": [";".join(groups[s - n: s]) for s, n in zip(stops, n_groups.tolist())],
-                "pairs": a[links_a] << 32 | b[links_b], "owner": owner}
+        group_a, group_b = np.searchsorted(shared, a_end), np.searchsorted(shared, b_end)
+        listed = np.zeros(len(a) + len(b), dtype=np.int64)
+        listed[np.arange(len(a)) + np.append(0, b_stop)[group_a]] = a * len(_MARKS)
+        listed[np.arange(len(b)) + a_stop[group_b]] = b * len(_MARKS)
+        listed[a_stop + np.append(0, b_stop)[:-1] - 1] += 1
+        listed[a_stop + b_stop - 1] += 2
+        marked, stops = list(map(self.marked.__getitem__, listed.tolist())), _ends(n_a + n_b).tolist()
+        groups = ["".join(marked[i:j]) for i, j in zip([0, *stops], stops)]
+        return {"whole": np.array(whole, dtype=bool), "n_a": n_a, "n_b": n_b, "groups": groups,
+                "n_groups": np.bincount(text_a[a_stop - 1], minlength=len(texts)),
+                "pairs": a[links_a] << 32 | b[links_b], "owner": text_a[links_a]}
 
 
 def _first(*sorted_by: np.ndarray) -> np.ndarray:
@@ -167,8 +176,8 @@ def _index(byte_model: str, piece_model: bytes):
 
 
 def _block(aligner: Aligner, number: int, doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
-    known: dict[str, int] = {}
-    cut = [np.array([known.setdefault(k, len(known)) for k in parts(t)] if t else [], dtype=np.int64) for t in texts]
+    known: dict[str, int] = defaultdict(count().__next__)
+    cut = [np.array(list(map(known.__getitem__, parts(t))) if t else [], dtype=np.int64) for t in texts]
     found = aligner.align([part(k) for k in known])
     whole = [len(c) > 0 and bool(found["whole"][c].all()) for c in cut]
     cut = [c if w else c[:0] for c, w in zip(cut, whole)]
@@ -177,7 +186,7 @@ def _block(aligner: Aligner, number: int, doc_ids: pa.Array, texts: list[str]) -
     links = np.bincount(found["owner"], minlength=len(known))
     per_doc = lambda x: np.bincount(doc, weights=x[of], minlength=len(cut)).astype(np.int64)
     groups = found["groups"]
-    digests = [hashlib.sha256(";".join([groups[i] for i in c.tolist()]).encode()).hexdigest() if w else "" for c, w in zip(cut, whole)]
+    digests = [hashlib.sha256("".join([groups[i] for i in c.tolist()])[:-1].encode()).hexdigest() if w else "" for c, w in zip(cut, whole)]
     docs = [doc_ids, *(pa.array(per_doc(x)) for x in (found["n_a"], found["n_b"], found["n_groups"], links)), pa.array(digests, pa.string())]
     # Each distinct part of a document gives its links as often as it occurs.
     held, times = np.unique(doc * max(len(known), 1) + of, return_counts=True)

@@ -1,7 +1,6 @@
 """Tokenising documents and packing them into sequences of a fixed length.
 
-Tokenising runs where the texts are: every task encodes each distinct word once and joins
-the stored ids, which gives the same ids as encoding whole texts.  Packing is online best
+Texts are tokenised whole, where they are.  Packing is online best
 fit with a bounded number of open sequences: each piece goes to the open sequence it fills
 best; when too many are open, the fullest one closes.  Its state has a fixed size, so a
 task packs any number of pieces in one pass.
@@ -9,73 +8,31 @@ task packs any number of pieces in one pass.
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.tokens import byte_level
+
 SEQUENCE_TOKENS = 1024
 #: Id that ends every document.
 END_ID = 2
 OPEN_SEQUENCES = 1000
-#: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def encoder(model: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids as 32-bit integers.
-
-    ``model`` is the content of a byte-level BPE tokenizer file.  Such a tokenizer never
-    joins characters across a space that follows a non-blank character, so texts are cut
-    there and the parts looked up; a text with runs of white space is encoded whole."""
-    import os
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from array import array
-
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.encode_special_tokens = True
-    blanks = re.compile(r"\s ")
-    known: dict[str, bytes] = {}
-
-    def run(texts: list[str]) -> list[bytes]:
-        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
-
-    def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        whole = [i for i, t in enumerate(texts) if blanks.search(t)]
-        out: list[bytes] = [b""] * len(texts)
-        for i, ids in zip(whole, run([texts[i] for i in whole])):
-            out[i] = ids
-        rest = sorted(set(range(len(texts))) - set(whole))
-        parts = [texts[i].split(" ") for i in rest]
-        heads = run([p[0] for p in parts])
-        new = [w for w in set().union(*(p[1:] for p in parts)) if w not in known]
-        known.update(zip(new, run([" " + w for w in new])))
-        for i, head, words in zip(rest, heads, parts):
-            out[i] = head + b"".join(map(known.__getitem__, words[1:]))
-        return out
-
-    return encode
-
-
 def token_pieces(docs: DataFrame, model: str, limit: int = SEQUENCE_TOKENS, end_id: int = END_ID,
                  with_ids: bool = False) -> DataFrame:
     """The token ids of every document (``doc_id``, ``text``) and the end id, in pieces.
 
     A document longer than ``limit`` is cut into full pieces, of which the first may be
     shorter; each other one is a single piece.  A null text counts as empty: one piece with
-    only the end id.  Columns: ``doc_id``, ``piece`` from 0, ``start`` (ids before it),
+    only the end id.  The strings of special tokens get their ids.  Columns: ``doc_id``, ``piece`` from 0, ``start`` (ids before it),
     ``length``, ``ids_crc32`` and, on request, ``ids``.
     """
     end = end_id.to_bytes(4, "little")
@@ -83,13 +40,13 @@ def token_pieces(docs: DataFrame, model: str, limit: int = SEQUENCE_TOKENS, end_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
 
-        encode = encoder(model)
+        tokenizer = byte_level(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 cols: list[list] = [[], [], [], [], [], []]
-                for doc, ids in zip(part.column(0).to_pylist(), encode([t or "" for t in part.column(1).to_pylist()])):
-                    ids += end
+                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    ids = tokenizer.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
                     total = len(ids) // 4
                     start, stop, piece = 0, total % limit or limit, 0
                     while start < total:

@@ -53,7 +53,7 @@ def test_packing_restores_every_document(spark):
     from tokenizers import Tokenizer
 
     model = tokenizer_model("byte_bpe_50k.json")
-    texts = [*ODD, *(" ".join(prose(i, 900 * (i % 3) + 5)) for i in range(12))]
+    texts = [*ODD, "special <|endoftext|> text", *(" ".join(prose(i, 900 * (i % 3) + 5)) for i in range(12))]
     rows = packing.pack(packing.token_pieces(frame(spark, texts), model, with_ids=True)).collect()
     whole, places = defaultdict(list), defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):

@@ -10,6 +10,7 @@ Record layout, as 1-based character positions:
 28-87  other fixed fields (ignored)
 88-92  air temperature in tenths of a degree: a sign and four digits
 93     quality code of the temperature
+94-98  dew point, like the temperature
 ====== ===================================================
 
 A trailing carriage return is removed before fields are cut, so it never changes a field.
@@ -35,6 +36,7 @@ LAYOUT = (
     ("year", 16, 4),
     ("temperature", 88, 5),
     ("quality", 93, 1),
+    ("dew_point", 94, 5),
 )
 _FIELDS = {name: (start, width) for name, start, width in LAYOUT}
 
@@ -46,7 +48,7 @@ RECORD_HEAD = 100
 def record(line) -> Column:
     """The record's first ``RECORD_HEAD`` characters, trailing carriage returns removed first.
 
-    Fields end at character 93 and length tests stop at 93, so only this much of a line is
+    Fields end at character 98 and length tests stop at 93, so only this much of a line is
     ever looked at by a regex."""
     line = F.col(line) if isinstance(line, str) else line
     return F.substring(F.rtrim(line, F.lit("\r")), 1, RECORD_HEAD)
@@ -108,6 +110,12 @@ def tenths(rec: Column) -> Column:
     return F.when((F.length(rec) >= 92) & ok, F.regexp_replace(txt, r"\A\+", "").cast("int"))
 
 
+def dew_point(rec: Column) -> Column:
+    """Dew point in degrees; null when missing or unreadable."""
+    txt = field(rec, "dew_point")
+    return F.when(txt.rlike(r"\A[+-][0-9]{4}\z") & (txt != f"+{MISSING_TENTHS}"), txt.cast("int") / 10)
+
+
 def signed(rec: Column) -> Column:
     return field(rec, "temperature").substr(1, 1).isin("+", "-")
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyframe.functions.weather import has_measurement
 from tallyframe.jobs.common import output_dir, report, single_row_counts
 from tallyframe.plans import weather as P
 from tallyframe.sinks import (read_avro, read_tab_text, write_avro, write_bucketed_tab_text,
                               write_tab_text)
 from tallyframe.sinks.writers import avro_schema, sort_by_avro_schema
 from tallyframe.sources.tables import ensure_utc, weather_lines
-from tallyframe.sources.weather import READING_COLUMNS, parse_readings
+from tallyframe.sources.weather import READING_COLUMNS, parse_readings, read_weather_text
 
 YEARLY_MEAN_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()),
                                    T.StructField("mean_temperature", T.DoubleType())])
@@ -57,6 +58,33 @@ def parse_weather_readings(spark: SparkSession, data_dir: str, out_dir: str | No
     return table.select(*READING_COLUMNS)
 
 
+class UnreadableLines(ValueError):
+    """Raised by strict loading when a line has no readable year or temperature."""
+
+
+def weather_file_acceptance(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False,
+                            records_path: str | None = None) -> DataFrame:
+    """Load whole files or nothing of them: one unreadable line refuses its file.
+
+    Writes ``files`` (the verdicts, which are returned), ``readings`` of the accepted files and
+    ``unreadable`` lines of the refused ones.  With ``strict``, any unreadable line raises
+    :class:`UnreadableLines` before readings are written.  ``records_path`` loads text files
+    of raw records instead of the table."""
+    out = output_dir(spark, "weather_file_acceptance", out_dir)
+    ensure_utc(spark)
+    lines = read_weather_text(spark, records_path) if records_path else weather_lines(spark, data_dir)
+    P.file_acceptance(lines).write.mode("overwrite").parquet(f"{out}/files")
+    files = spark.read.parquet(f"{out}/files")
+    refused = files.where(~F.col("accepted"))
+    if strict and (worst := refused.orderBy("source_file").limit(5).collect()):
+        raise UnreadableLines("; ".join(f"{r.source_file}: {r.unreadable} of {r.lines} lines, first {r.first_unreadable}" for r in worst))
+    names = refused.select("source_file")
+    accepted = lines.join(names, lines["source_file"].eqNullSafe(names["source_file"]), "left_anti")
+    parse_readings(accepted).write.mode("overwrite").parquet(f"{out}/readings")
+    lines.where(~has_measurement("line")).select("source_file", "line_id", "line").write.mode("overwrite").parquet(f"{out}/unreadable")
+    return files
+
+
 def malformed_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.malformed_lines(weather_lines(spark, data_dir))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.weather import head, is_good_quality, text_digest
+from tallyframe.functions.weather import has_measurement, has_valid_reading, head, is_good_quality, text_digest
 from tallyframe.operators import summaries as S
 from tallyframe.operators.ties import extreme_with_members
 from tallyframe.session import durable
@@ -44,6 +44,14 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
     return agg.select(F.col("first.line_id").alias("line_id"), F.col("first.source_file").alias("source_file"),
                       "line", F.col("first.received_at").alias("received_at"), "copies")
 
+def file_acceptance(lines: DataFrame) -> DataFrame:
+    """(source_file, lines, unreadable, first_unreadable, accepted): a file is accepted when a
+    year and a temperature can be read from each of its lines, whatever their quality."""
+    bad = ~has_measurement("line")
+    g = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(bad, 1)).alias("unreadable"),
+                                         F.min(F.when(bad, F.col("line_id"))).alias("first_unreadable"))
+    return g.withColumn("accepted", F.col("unreadable") == 0)
+
 def _usable(lines: DataFrame) -> DataFrame:
     keep = tuple(c for c in ("received_at",) if c in lines.columns)
     return parse_measured(lines, keep)
@@ -155,9 +163,10 @@ def quality_code_counts(lines: DataFrame) -> DataFrame:
 def _distinct_valid(lines: DataFrame) -> DataFrame:
     """Valid readings with a time, and their ``month``; each distinct line text counts once.
 
+    Whether a line is valid depends on its text alone, so others are dropped first.
     Re-deliveries are collapsed by the SHA-256 digest of the text, carrying only the
     record's head."""
-    keyed = lines.select(text_digest("line").alias("digest"), F.struct("line_id", head("line").alias("line")).alias("f"))
+    keyed = lines.where(has_valid_reading("line")).select(text_digest("line").alias("digest"), F.struct("line_id", head("line").alias("line")).alias("f"))
     first = keyed.groupBy("digest").agg(F.min("f").alias("f")).select("f.line_id", "f.line")
     return valid_readings(first).where(F.col("observed_at").isNotNull()).withColumn("month", F.month("observed_at"))
 
@@ -290,6 +299,12 @@ SELECT arg_min(line_id, (received_at, line_id)) AS line_id,
        count(*)::BIGINT AS copies
 FROM weather_lines GROUP BY line"""
 
+FILE_ACCEPTANCE_SQL = PARSED_READINGS_CTE + """
+SELECT source_file, count(*)::BIGINT AS lines, count(*) FILTER (year IS NULL OR tenths IS NULL)::BIGINT AS unreadable,
+       min(line_id) FILTER (year IS NULL OR tenths IS NULL) AS first_unreadable,
+       count(*) FILTER (year IS NULL OR tenths IS NULL) = 0 AS accepted
+FROM readings GROUP BY 1"""
+
 YEARLY_MEAN_SQL = PARSED_READINGS_CTE + """
 SELECT year, sum(tenths)::DOUBLE / (count(*) * 10.0)::DOUBLE AS mean_temperature
 FROM readings WHERE year IS NOT NULL AND tenths IS NOT NULL GROUP BY year"""

@@ -96,5 +96,9 @@ def parse_measured(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
 
 
 def read_weather_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw fixed-width files (one record per line) as a ``line`` column."""
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    """Raw fixed-width files, one record per line: (line_id, source_file, line).
+
+    ``line_id`` is unique; within one piece of a file it grows from line to line."""
+    text = spark.read.option("lineSep", "\n").text(path)
+    return text.select(F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_name").alias("source_file"),
+                       F.col("value").alias("line"))

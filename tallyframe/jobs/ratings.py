@@ -10,7 +10,9 @@ from tallyframe.functions.ratings import epoch_seconds_to_ts, stars
 from tallyframe.jobs.common import output_dir, report, single_row_counts
 from tallyframe.operators.keyed_table import KeyedTable
 from tallyframe.plans import ratings as R
-from tallyframe.sources.tables import movies, ratings, users
+from tallyframe.sinks import write_headed_tsv
+from tallyframe.sources.files import read_delimited, read_headed_tsv, read_quoted_csv
+from tallyframe.sources.tables import MOVIES, RATINGS, USERS, movies, ratings, users
 
 #: The current-rating table: one row per (user_id, movie_id).
 CURRENT_SCHEMA = T.StructType([
@@ -78,6 +80,35 @@ def latest_rating_per_pair(spark: SparkSession, data_dir: str, out_dir: str | No
     return table.current()
 
 
+def rating_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return every rating with the period in which it was current."""
+    out = output_dir(spark, "rating_history", out_dir)
+    R.rating_history(ratings(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.rater_retention(ratings(spark, data_dir))
+
+
+#: Columns of the exported favourites.
+FAVOURITES = T.StructType([
+    T.StructField("occupation", T.StringType()), T.StructField("gender", T.StringType()), T.StructField("rank", T.IntegerType()),
+    T.StructField("movie_id", T.LongType()), T.StructField("title", T.StringType()), T.StructField("fans", T.LongType())])
+
+
+def segment_favourites(spark: SparkSession, users_path: str, movies_path: str, ratings_path: str,
+                       out_dir: str | None = None) -> DataFrame:
+    """The favourite movies of every occupation and gender, from the files as they are delivered:
+    users as pipe-separated text, movies as quoted CSV with a header, ratings as tab-separated
+    text.  Writes the lists as tab-separated text with a header and returns them as written."""
+    out = output_dir(spark, "segment_favourites", out_dir)
+    found = R.segment_favourites(read_delimited(spark, users_path, USERS, "|"), read_quoted_csv(spark, movies_path, MOVIES),
+                                 read_delimited(spark, ratings_path, RATINGS, "\t"))
+    write_headed_tsv(found.orderBy("occupation", "gender", "rank"), out, mode="overwrite")
+    return read_headed_tsv(spark, out, FAVOURITES)
+
+
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.orphan_ratings(ratings(spark, data_dir), users(spark, data_dir), movies(spark, data_dir))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.jobs.common import output_dir
@@ -69,6 +70,35 @@ def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.bigram_counts(text_lines(spark, data_dir))
 
 
+#: Folders of the word index; a lookup reads one of them.
+INDEX_FOLDERS = 64
+
+
+def _folder(word: Column, folders: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(folders)).cast("int")
+
+
+def word_index(spark: SparkSession, data_dir: str, out_dir: str | None = None, folders: int = INDEX_FOLDERS,
+               files_per_folder: int = 1) -> DataFrame:
+    """Write and return the search index: the lines of each document that hold a word.
+
+    Words are dealt over ``folders`` by a hash and sorted within files, so :func:`look_up_word`
+    opens one folder and skips the parts of its files that hold other words.  Large corpora
+    take more folders, and more files in each, among which documents are dealt."""
+    out = output_dir(spark, "word_index", out_dir)
+    index = P.word_index(text_lines(spark, data_dir)).withColumn("folder", _folder(F.col("word"), folders))
+    dealt = index.repartition("folder", F.pmod(F.xxhash64("doc_name"), F.lit(files_per_folder)))
+    dealt.sortWithinPartitions("folder", "word", "doc_name").write.mode("overwrite").partitionBy("folder").parquet(out)
+    return spark.read.parquet(out).select("word", "doc_name", "lines")
+
+
+def look_up_word(spark: SparkSession, index_dir: str, word: str, folders: int = INDEX_FOLDERS) -> DataFrame:
+    """(doc_name, lines) where ``word`` occurs, in any case, from an index written with as many folders."""
+    wanted = F.lower(F.lit(word))
+    rows = spark.read.parquet(index_dir).where((F.col("folder") == _folder(wanted, folders)) & (F.col("word") == wanted))
+    return rows.select("doc_name", "lines")
+
+
 def tfidf_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.tfidf_top_terms(text_lines(spark, data_dir))
 

@@ -67,6 +67,52 @@ def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
                     epoch_seconds_to_ts(ranked_time("last")).alias("rated_at"), "ratings_seen")
 
 
+def rating_history(ratings: DataFrame) -> DataFrame:
+    """(user_id, movie_id, stars, valid_from, valid_to): every rating with the period in which
+    it was current; the current ones have no end.  Of several rows of a pair at one time the
+    highest stars count."""
+    rows = valid_rows(ratings).groupBy("user_id", "movie_id", "rated_at").agg(F.max("stars").alias("stars"))
+    later = F.lead("rated_at").over(Window.partitionBy("user_id", "movie_id").orderBy("rated_at"))
+    return rows.select("user_id", "movie_id", "stars", epoch_seconds_to_ts("rated_at").alias("valid_from"),
+                       epoch_seconds_to_ts(later).alias("valid_to"))
+
+
+def ratings_as_of(history: DataFrame, moment) -> DataFrame:
+    """(user_id, movie_id, stars) as they were at ``moment`` (a datetime or a timestamp column)."""
+    moment = F.lit(moment)
+    return history.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))) \
+        .select("user_id", "movie_id", "stars")
+
+
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """(cohort, month, users, cohort_users, share): how many of the users whose first valid
+    rating fell in month ``cohort`` rated in ``month``.  Months are their first days, in UTC."""
+    month = F.trunc(epoch_seconds_to_ts("rated_at"), "month")
+    active = valid_rows(ratings).where("user_id IS NOT NULL").select("user_id", month.alias("month")).distinct()
+    began = active.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    counts = began.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("users"))
+    # Every user of a cohort is active in its first month.
+    everyone = F.max(F.when(F.col("month") == F.col("cohort"), F.col("users"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_users", everyone).select(
+        "cohort", "month", "users", "cohort_users", (F.col("users") / F.col("cohort_users")).alias("share"))
+
+
+def segment_favourites(users: DataFrame, movies: DataFrame, ratings: DataFrame, k: int = 20) -> DataFrame:
+    """(occupation, gender, rank, movie_id, title, fans): the ``k`` movies that most users of a
+    segment currently rate five stars; ties by lowest movie_id.
+
+    Fans are counted per segment and movie before titles join, and each task passes on only
+    its own best ``k`` of a segment."""
+    fans = current_ratings(ratings).where("stars = 5.0").select("user_id", "movie_id")
+    segments = users.where("occupation IS NOT NULL AND gender IS NOT NULL").select("user_id", "occupation", "gender")
+    known = fans.join(segments, "user_id").join(_keys(movies, "movie_id"), "movie_id", "left_semi")
+    counts = known.groupBy("occupation", "gender", "movie_id").agg(F.count(F.lit(1)).alias("fans"))
+    best = Window.partitionBy("occupation", "gender").orderBy(F.desc("fans"), "movie_id")
+    top = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return top.join(movies.select("movie_id", "title"), "movie_id") \
+        .select("occupation", "gender", "rank", "movie_id", "title", "fans")
+
+
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """(user_id, movie_id, stars, rated_at) of every pair's current rating."""
     return latest_rating_per_pair(ratings).drop("ratings_seen")
@@ -228,6 +274,27 @@ FROM rs WHERE stars IS NOT NULL AND user_id IN (SELECT user_id FROM users)
   AND movie_id IN (SELECT movie_id FROM movies)"""
 CLEAN_RATINGS_SQL = "SELECT user_id, movie_id, stars, rated_at FROM (" + CLEAN_RATINGS_SQL + ")"
 
+RATING_HISTORY_SQL = _STARS_CTE + """
+, h AS (SELECT user_id, movie_id, rated_at, max(stars) AS stars FROM v GROUP BY 1, 2, 3)
+SELECT user_id, movie_id, stars, make_timestamp(rated_at * 1000000) AS valid_from,
+       make_timestamp(lead(rated_at) OVER (PARTITION BY user_id, movie_id ORDER BY rated_at) * 1000000) AS valid_to
+FROM h"""
+
+RATER_RETENTION_SQL = _STARS_CTE + """
+, m AS (SELECT DISTINCT user_id, date_trunc('month', make_timestamp(rated_at * 1000000))::DATE AS month FROM v),
+c AS (SELECT user_id, min(month) AS cohort FROM m GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_users FROM c GROUP BY 1)
+SELECT cohort, month, count(*)::BIGINT AS users, cohort_users::BIGINT AS cohort_users, count(*) / cohort_users AS share
+FROM m JOIN c USING (user_id) JOIN s USING (cohort) GROUP BY cohort, month, cohort_users"""
+
+SEGMENT_FAVOURITES_SQL = _STARS_CTE + """
+, f AS (SELECT occupation, gender, movie_id, title, count(*)::BIGINT AS fans
+        FROM cur JOIN users USING (user_id) JOIN movies USING (movie_id)
+        WHERE stars = 5.0 AND occupation IS NOT NULL AND gender IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT occupation, gender, rank, movie_id, title, fans
+FROM (SELECT *, row_number() OVER (PARTITION BY occupation, gender ORDER BY fans DESC, movie_id)::INTEGER AS rank FROM f)
+WHERE rank <= 20"""
+
 LATEST_RATING_PER_PAIR_SQL = _STARS_CTE + """
 SELECT user_id, movie_id, stars, make_timestamp(rated_at * 1000000) AS rated_at, ratings_seen::BIGINT AS ratings_seen
 FROM cur"""

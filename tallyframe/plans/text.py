@@ -115,6 +115,13 @@ def tfidf_top_terms(lines: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("doc_name", F.col("rank").cast("int").alias("rank"), "term", "weight")
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """(word, doc_name, lines): the numbers of a document's lines that hold a non-empty folded
+    word, ascending, each once."""
+    found = folded_words(lines, keep=("doc_name", "line_no"), drop_empty=True)
+    return found.groupBy("word", "doc_name").agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """(value, documents, occurrences) for non-blank line texts found in two or more documents.
 
@@ -221,6 +228,12 @@ SELECT doc_name, rank::INTEGER AS rank, term, weight
 FROM (SELECT *, row_number() OVER (PARTITION BY doc_name ORDER BY weight DESC, term) AS rank FROM w)
 WHERE rank <= 10"""
 
+WORD_INDEX_SQL = f"""
+SELECT lower(t) AS word, doc_name, list_sort(list(DISTINCT line_no)) AS lines
+FROM (SELECT doc_name, line_no, unnest({_TOKENS_SQL}) AS t FROM text_lines)
+WHERE t <> ''
+GROUP BY 1, 2"""
+
 REPEATED_LINES_SQL = r"""
 SELECT value, count(DISTINCT doc_name)::BIGINT AS documents, count(*)::BIGINT AS occurrences
 FROM text_lines

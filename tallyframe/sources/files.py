@@ -45,3 +45,11 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType, header
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
+
+
+def read_headed_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Tab-separated text with a header, as :func:`tallyframe.sinks.write_headed_tsv` writes it."""
+    return (spark.read.schema(schema)
+            .option("sep", "\t").option("header", "true").option("quote", '"').option("escape", '"')
+            .option("lineSep", "\n").option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").csv(path))

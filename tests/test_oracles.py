@@ -30,6 +30,7 @@ CASES = {
     "document_stats": (_t(T.document_stats), T.DOCUMENT_STATS_SQL),
     "bigram_counts": (_t(T.bigram_counts), T.BIGRAM_COUNTS_SQL),
     "tfidf_top_terms": (_t(T.tfidf_top_terms), T.TFIDF_TOP_TERMS_SQL),
+    "word_index": (_t(T.word_index), T.WORD_INDEX_SQL),
     "repeated_lines": (_t(T.repeated_lines), T.REPEATED_LINES_SQL),
     "readings": (_w(W.readings), W.PARSED_READINGS_SQL),
     "malformed_lines": (_w(W.malformed_lines), W.MALFORMED_LINES_SQL),
@@ -64,6 +65,10 @@ CASES = {
                       R.CLEAN_RATINGS_SQL),
     "latest_rating_per_pair": (lambda s, d: R.latest_rating_per_pair(tables.ratings(s, d)),
                                R.LATEST_RATING_PER_PAIR_SQL),
+    "rating_history": (lambda s, d: R.rating_history(tables.ratings(s, d)), R.RATING_HISTORY_SQL),
+    "rater_retention": (lambda s, d: R.rater_retention(tables.ratings(s, d)), R.RATER_RETENTION_SQL),
+    "segment_favourites": (lambda s, d: R.segment_favourites(tables.users(s, d), tables.movies(s, d), tables.ratings(s, d)),
+                           R.SEGMENT_FAVOURITES_SQL),
     "orphan_ratings": (lambda s, d: R.orphan_ratings(tables.ratings(s, d), tables.users(s, d), tables.movies(s, d)),
                        R.ORPHAN_RATINGS_SQL),
     "ratings_enriched": (lambda s, d: R.ratings_enriched(tables.ratings(s, d), tables.users(s, d),

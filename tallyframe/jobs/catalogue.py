@@ -25,24 +25,34 @@ def _check_same(written: DataFrame, back: DataFrame, what: str) -> None:
         raise RoundTripError(f"{what}: rows differ after the round trip")
 
 
-def segment_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def user_profiles(spark: SparkSession, data_dir: str, users_path: str | None = None) -> DataFrame:
+    """The users table, or pipe-separated text files where a path is given."""
+    return read_delimited(spark, users_path, USERS, sep="|") if users_path else users(spark, data_dir)
+
+
+def catalogue(spark: SparkSession, data_dir: str, movies_path: str | None = None) -> DataFrame:
+    """The movies table, or quoted CSV files with a header where a path is given."""
+    return read_quoted_csv(spark, movies_path, MOVIES) if movies_path else movies(spark, data_dir)
+
+
+def segment_count(spark: SparkSession, data_dir: str, out_dir: str | None = None, users_path: str | None = None) -> DataFrame:
     """Count of male lawyers, written as one text line."""
     out = output_dir(spark, "segment_count", out_dir)
-    write_tab_text(C.segment_count(users(spark, data_dir)).coalesce(1), out, mode="overwrite")
+    write_tab_text(C.segment_count(user_profiles(spark, data_dir, users_path)).coalesce(1), out, mode="overwrite")
     return read_tab_text(spark, out, T.StructType([T.StructField("n", T.LongType())]))
 
 
-def oldest_in_segment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def oldest_in_segment(spark: SparkSession, data_dir: str, out_dir: str | None = None, users_path: str | None = None) -> DataFrame:
     """Id of the oldest female lawyer, written as one text line (no line when nobody matches)."""
     out = output_dir(spark, "oldest_in_segment", out_dir)
-    write_tab_text(C.oldest_in_segment(users(spark, data_dir)).coalesce(1), out, mode="overwrite")
+    write_tab_text(C.oldest_in_segment(user_profiles(spark, data_dir, users_path)).coalesce(1), out, mode="overwrite")
     return read_tab_text(spark, out, T.StructType([T.StructField("user_id", T.LongType())]))
 
 
-def genre_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def genre_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, movies_path: str | None = None) -> DataFrame:
     """Genre entries of titles starting with 'a' or 'A', as ``genre TAB n`` lines by genre."""
     out = output_dir(spark, "genre_counts", out_dir)
-    write_tab_text(C.genre_counts(movies(spark, data_dir)).orderBy("genre"), out, mode="overwrite")
+    write_tab_text(C.genre_counts(catalogue(spark, data_dir, movies_path)).orderBy("genre"), out, mode="overwrite")
     schema = T.StructType([T.StructField("genre", T.StringType()), T.StructField("n", T.LongType())])
     return read_tab_text(spark, out, schema)
 

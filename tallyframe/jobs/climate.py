@@ -9,33 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.jobs.common import log, output_dir
+from tallyframe.jobs.weather import weather_input
 from tallyframe.plans import climate as P
 from tallyframe.sinks import read_tab_text, write_tab_text
-from tallyframe.sources.tables import ensure_utc, weather_lines
-from tallyframe.sources.weather import read_weather_text
+from tallyframe.sources.tables import weather_lines
 
 INDEX_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("stations", T.LongType()),
                              T.StructField("anomaly", T.DoubleType())])
 
 
-def raw_lines(spark: SparkSession, data_dir: str, records_path: str | None = None) -> DataFrame:
-    """The weather table, or the records of text files (plain or compressed) where a path is given."""
-    ensure_utc(spark)
-    return read_weather_text(spark, records_path) if records_path else weather_lines(spark, data_dir)
-
-
 def climate_anomaly_index(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           records_path: str | None = None) -> DataFrame:
     """How much warmer or colder than usual each year was, as ``year TAB stations TAB anomaly`` text."""
     out = output_dir(spark, "climate_anomaly_index", out_dir)
-    index = P.climate_anomaly_index(raw_lines(spark, data_dir, records_path))
+    index = P.climate_anomaly_index(weather_input(spark, data_dir, records_path=records_path))
     write_tab_text(index.orderBy("year"), out, mode="overwrite")
     return read_tab_text(spark, out, INDEX_SCHEMA)
 
 
 def station_temperature_trends(spark: SparkSession, data_dir: str, records_path: str | None = None) -> DataFrame:
     """How fast each station has warmed or cooled, in degrees per decade."""
-    return P.station_temperature_trends(raw_lines(spark, data_dir, records_path))
+    return P.station_temperature_trends(weather_input(spark, data_dir, records_path=records_path))
 
 
 def temperature_gap_filling(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

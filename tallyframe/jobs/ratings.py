@@ -8,19 +8,11 @@ from pyspark.sql import types as T
 
 from tallyframe.functions.ratings import epoch_seconds_to_ts, stars
 from tallyframe.jobs.common import output_dir, report, single_row_counts
-from tallyframe.operators.keyed_table import KeyedTable
 from tallyframe.plans import ratings as R
 from tallyframe.sinks import write_headed_tsv
 from tallyframe.sources.files import read_delimited, read_headed_tsv, read_quoted_csv
 from tallyframe.sources.tables import MOVIES, RATINGS, USERS, movies, ratings, users
-
-#: The current-rating table: one row per (user_id, movie_id).
-CURRENT_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("movie_id", T.LongType()),
-    T.StructField("stars", T.DoubleType()), T.StructField("rated_at", T.TimestampType()),
-    T.StructField("ratings_seen", T.LongType()),
-])
-
+from tallyframe.streaming.batches import read_batches, write_batch
 
 def clean_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the log: write the clean table and the rejected rows with their reason, and
@@ -54,30 +46,18 @@ def clean_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "user_id", "movie_id", "stars", epoch_seconds_to_ts("rated_at").alias("rated_at"))
 
 
-def latest_rating_combine(rows: DataFrame) -> DataFrame:
-    """Merge rule of the current-rating table: per pair keep the row with the greatest
-    (rated_at, stars) and add up how many valid rows were seen."""
-    g = rows.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("rated_at", "stars")).alias("last"), F.sum("ratings_seen").alias("ratings_seen"))
-    return g.select("user_id", "movie_id", F.col("last.stars").alias("stars"),
-                    F.col("last.rated_at").alias("rated_at"), "ratings_seen")
-
-
 def latest_rating_per_pair(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           batch_id: str | None = None) -> DataFrame:
-    """Upsert the log into the current-rating table keyed by (user_id, movie_id).
+                           batch: str = "log") -> DataFrame:
+    """Upsert the log into the current-rating table and return it: (user_id, movie_id, stars,
+    rated_at, ratings_seen).
 
-    A batch is merged once: running again with the same log changes nothing, and a log of
-    further ratings is added.  ``batch_id`` names the batch; by default its rows do."""
+    The table holds one part per ``batch``, whose pairs are combined when it is read.  A log that
+    has grown is read whole again under the same name and replaces its part, so no row counts
+    twice; a log of further ratings takes a name of its own."""
     out = output_dir(spark, "latest_rating_per_pair", out_dir)
-    table = KeyedTable(spark, out, ["user_id", "movie_id"], CURRENT_SCHEMA, latest_rating_combine)
-    log = ratings(spark, data_dir)
-    if batch_id is None:
-        batch_id = "log-{}-{}".format(*log.agg(
-            F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64(*log.columns).cast("decimal(38,0)")), F.lit(0))).first())
-    batch = R.latest_rating_per_pair(log)
-    table.merge(batch_id, batch, latest_rating_combine)
-    return table.current()
+    write_batch(R.latest_ranks(ratings(spark, data_dir)), out, batch)
+    parts = read_batches(spark, out, "user_id long, movie_id long, last long, ratings_seen long")
+    return R.from_latest_ranks(parts.groupBy("user_id", "movie_id").agg(F.max("last").alias("last"), F.sum("ratings_seen").alias("ratings_seen")))
 
 
 def rating_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -25,13 +25,17 @@ YEARLY_MAX_AVRO = avro_schema("YearMaxStations", [
     ("year", "int", "descending"), ("temperature", "float", "ascending"), ("stationId", "string", "ascending")])
 
 
-def weather_input(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
-    """The raw weather lines, or, when ``readings_dir`` is given, the typed readings table
-    written by :func:`parse_weather_readings` or the incremental ingestion (``<out>/readings``).
+def weather_input(spark: SparkSession, data_dir: str, readings_dir: str | None = None,
+                  records_path: str | None = None) -> DataFrame:
+    """The raw weather lines of the table, or of text files where ``records_path`` names some, or,
+    when ``readings_dir`` is given, the typed readings table written by
+    :func:`parse_weather_readings` or the incremental ingestion (``<out>/readings``).
     Analytics over typed readings scan a few narrow columns instead of re-parsing raw text."""
+    ensure_utc(spark)
     if readings_dir:
-        ensure_utc(spark)
         return spark.read.parquet(readings_dir)
+    if records_path:
+        return read_weather_text(spark, records_path)
     return weather_lines(spark, data_dir)
 
 
@@ -71,8 +75,7 @@ def weather_file_acceptance(spark: SparkSession, data_dir: str, out_dir: str | N
     :class:`UnreadableLines` before readings are written.  ``records_path`` loads text files
     of raw records instead of the table."""
     out = output_dir(spark, "weather_file_acceptance", out_dir)
-    ensure_utc(spark)
-    lines = read_weather_text(spark, records_path) if records_path else weather_lines(spark, data_dir)
+    lines = weather_input(spark, data_dir, records_path=records_path)
     P.file_acceptance(lines).write.mode("overwrite").parquet(f"{out}/files")
     files = spark.read.parquet(f"{out}/files")
     refused = files.where(~F.col("accepted"))
@@ -90,10 +93,11 @@ def malformed_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   readings_dir: str | None = None) -> DataFrame:
+                   readings_dir: str | None = None,
+                   records_path: str | None = None) -> DataFrame:
     """Write and return the valid readings table."""
     out = output_dir(spark, "valid_readings", out_dir)
-    P.valid_readings(weather_input(spark, data_dir, readings_dir)).write.mode("overwrite").parquet(out)
+    P.valid_readings(weather_input(spark, data_dir, readings_dir, records_path)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -110,18 +114,20 @@ def _write_means(means: DataFrame, out: str, descending: bool) -> None:
 
 
 def yearly_mean(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                readings_dir: str | None = None) -> DataFrame:
+                readings_dir: str | None = None,
+                records_path: str | None = None) -> DataFrame:
     """Yearly means over every usable line as ``year TAB mean`` text, ascending year."""
     out = output_dir(spark, "yearly_mean", out_dir)
-    _write_means(P.yearly_mean(weather_input(spark, data_dir, readings_dir)), out, descending=False)
+    _write_means(P.yearly_mean(weather_input(spark, data_dir, readings_dir, records_path)), out, descending=False)
     return read_tab_text(spark, out, YEARLY_MEAN_SCHEMA)
 
 
 def yearly_mean_desc(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     readings_dir: str | None = None) -> DataFrame:
+                     readings_dir: str | None = None,
+                     records_path: str | None = None) -> DataFrame:
     """Yearly means as ``year TAB mean`` text, newest year first."""
     out = output_dir(spark, "yearly_mean_desc", out_dir)
-    _write_means(P.yearly_mean(weather_input(spark, data_dir, readings_dir)), out, descending=True)
+    _write_means(P.yearly_mean(weather_input(spark, data_dir, readings_dir, records_path)), out, descending=True)
     return read_tab_text(spark, out, YEARLY_MEAN_SCHEMA)
 
 
@@ -141,70 +147,81 @@ def yearly_mean_merged(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def yearly_mean_by_era(spark: SparkSession, data_dir: str, boundary: int = 1930,
-                       out_dir: str | None = None, readings_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, readings_dir: str | None = None,
+                       records_path: str | None = None) -> DataFrame:
     """Yearly means in two outputs, ``bucket=0`` up to ``boundary`` and ``bucket=1`` after,
     each written as ``year TAB mean`` text, newest first."""
     out = output_dir(spark, "yearly_mean_by_era", out_dir)
-    eras = P.yearly_mean_by_era(weather_input(spark, data_dir, readings_dir), boundary)
+    eras = P.yearly_mean_by_era(weather_input(spark, data_dir, readings_dir, records_path), boundary)
     write_bucketed_tab_text(eras, out, "bucket", [F.col("year").desc()], ["year", "mean_temperature"])
     back = read_tab_text(spark, out, YEARLY_MEAN_SCHEMA)
     return back.select(F.col("bucket").cast("int").alias("bucket"), "year", "mean_temperature")
 
 
 def distinct_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      readings_dir: str | None = None) -> DataFrame:
+                      readings_dir: str | None = None,
+                      records_path: str | None = None) -> DataFrame:
     """Distinct valid readings as Avro, station ascending, temperature descending, year ascending."""
     out = output_dir(spark, "distinct_readings", out_dir)
-    found = P.distinct_readings(weather_input(spark, data_dir, readings_dir))
+    found = P.distinct_readings(weather_input(spark, data_dir, readings_dir, records_path))
     rows = sort_by_avro_schema(found, DISTINCT_READING_AVRO)
     write_avro(rows, out, DISTINCT_READING_AVRO, mode="overwrite")
     return read_avro(spark, out).select("stationId", "temperature", "year")
 
 
 def _yearly_max(spark: SparkSession, data_dir: str, keep_missing: bool, name: str, out_dir: str | None,
-                readings_dir: str | None = None) -> DataFrame:
+                readings_dir: str | None = None,
+                records_path: str | None = None) -> DataFrame:
     out = output_dir(spark, name, out_dir)
-    source = weather_input(spark, data_dir, readings_dir)
+    source = weather_input(spark, data_dir, readings_dir, records_path)
     rows = P.yearly_max_stations(source, keep_missing=keep_missing).orderBy(F.col("year").desc())
     write_avro(rows, out, YEARLY_MAX_AVRO, mode="overwrite")
     return read_avro(spark, out).select("year", "temperature", "stationId")
 
 
 def yearly_max_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        readings_dir: str | None = None) -> DataFrame:
+                        readings_dir: str | None = None,
+                        records_path: str | None = None) -> DataFrame:
     """Each year's highest valid temperature with the stations of every reading at it, as Avro."""
-    return _yearly_max(spark, data_dir, False, "yearly_max_stations", out_dir, readings_dir)
+    return _yearly_max(spark, data_dir, False, "yearly_max_stations", out_dir, readings_dir, records_path)
 
 
 def yearly_max_stations_keep_missing(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                     readings_dir: str | None = None) -> DataFrame:
+                                     readings_dir: str | None = None,
+                                     records_path: str | None = None) -> DataFrame:
     """The legacy yearly maximum in which a +9999 marker of good quality counts as 999.9."""
-    return _yearly_max(spark, data_dir, True, "yearly_max_stations_keep_missing", out_dir, readings_dir)
+    return _yearly_max(spark, data_dir, True, "yearly_max_stations_keep_missing", out_dir, readings_dir, records_path)
 
 
-def yearly_mean_valid(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
-    return P.yearly_mean_valid(weather_input(spark, data_dir, readings_dir))
+def yearly_mean_valid(spark: SparkSession, data_dir: str, readings_dir: str | None = None,
+                      records_path: str | None = None) -> DataFrame:
+    return P.yearly_mean_valid(weather_input(spark, data_dir, readings_dir, records_path))
 
 
-def yearly_min_stations(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
-    return P.yearly_min_stations(weather_input(spark, data_dir, readings_dir))
+def yearly_min_stations(spark: SparkSession, data_dir: str, readings_dir: str | None = None,
+                        records_path: str | None = None) -> DataFrame:
+    return P.yearly_min_stations(weather_input(spark, data_dir, readings_dir, records_path))
 
 
 def monthly_mean_temperature(spark: SparkSession, data_dir: str,
-                             readings_dir: str | None = None) -> DataFrame:
-    return P.monthly_mean_temperature(weather_input(spark, data_dir, readings_dir))
+                             readings_dir: str | None = None,
+                             records_path: str | None = None) -> DataFrame:
+    return P.monthly_mean_temperature(weather_input(spark, data_dir, readings_dir, records_path))
 
 
-def station_year_stats(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
-    return P.station_year_stats(weather_input(spark, data_dir, readings_dir))
+def station_year_stats(spark: SparkSession, data_dir: str, readings_dir: str | None = None,
+                       records_path: str | None = None) -> DataFrame:
+    return P.station_year_stats(weather_input(spark, data_dir, readings_dir, records_path))
 
 
-def station_extremes(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
-    return P.station_extremes(weather_input(spark, data_dir, readings_dir))
+def station_extremes(spark: SparkSession, data_dir: str, readings_dir: str | None = None,
+                     records_path: str | None = None) -> DataFrame:
+    return P.station_extremes(weather_input(spark, data_dir, readings_dir, records_path))
 
 
-def quality_code_counts(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
-    return P.quality_code_counts(weather_input(spark, data_dir, readings_dir))
+def quality_code_counts(spark: SparkSession, data_dir: str, readings_dir: str | None = None,
+                        records_path: str | None = None) -> DataFrame:
+    return P.quality_code_counts(weather_input(spark, data_dir, readings_dir, records_path))
 
 
 def station_monthly_normals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -219,15 +236,18 @@ def reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.reading_anomalies(weather_lines(spark, data_dir))
 
 
-def station_year_gaps(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
-    return P.station_year_gaps(weather_input(spark, data_dir, readings_dir))
+def station_year_gaps(spark: SparkSession, data_dir: str, readings_dir: str | None = None,
+                      records_path: str | None = None) -> DataFrame:
+    return P.station_year_gaps(weather_input(spark, data_dir, readings_dir, records_path))
 
 
 def approx_yearly_temperature_quantiles(spark: SparkSession, data_dir: str,
-                                        readings_dir: str | None = None) -> DataFrame:
-    return P.approx_yearly_temperature_quantiles(weather_input(spark, data_dir, readings_dir))
+                                        readings_dir: str | None = None,
+                                        records_path: str | None = None) -> DataFrame:
+    return P.approx_yearly_temperature_quantiles(weather_input(spark, data_dir, readings_dir, records_path))
 
 
 def approx_distinct_stations_per_year(spark: SparkSession, data_dir: str,
-                                      readings_dir: str | None = None) -> DataFrame:
-    return P.approx_distinct_stations_per_year(weather_input(spark, data_dir, readings_dir))
+                                      readings_dir: str | None = None,
+                                      records_path: str | None = None) -> DataFrame:
+    return P.approx_distinct_stations_per_year(weather_input(spark, data_dir, readings_dir, records_path))

@@ -57,14 +57,24 @@ def rejected_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) ->
         .where(F.col("reason").isNotNull())
 
 
+def latest_ranks(ratings: DataFrame) -> DataFrame:
+    """(user_id, movie_id, last, ratings_seen): the latest valid row of every pair as one number
+    (:func:`tallyframe.functions.ratings.rating_rank`), and how many valid rows it has."""
+    return valid_rows(ratings).groupBy("user_id", "movie_id").agg(
+        F.max(rating_rank()).alias("last"), F.count(F.lit(1)).alias("ratings_seen"))
+
+
+def from_latest_ranks(ranks: DataFrame) -> DataFrame:
+    """The current ratings that :func:`latest_ranks` stands for."""
+    return ranks.select("user_id", "movie_id", ranked_stars("last").alias("stars"),
+                    epoch_seconds_to_ts(ranked_time("last")).alias("rated_at"), "ratings_seen")
+
+
 def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     """(user_id, movie_id, stars, rated_at, ratings_seen): the current rating of every pair
     with a valid row (unknown ids kept).  One aggregation on the pair: the maximum of
     (rated_at, stars) is the latest row, ties to the higher stars."""
-    v = valid_rows(ratings)
-    g = v.groupBy("user_id", "movie_id").agg(F.max(rating_rank()).alias("last"), F.count(F.lit(1)).alias("ratings_seen"))
-    return g.select("user_id", "movie_id", ranked_stars("last").alias("stars"),
-                    epoch_seconds_to_ts(ranked_time("last")).alias("rated_at"), "ratings_seen")
+    return from_latest_ranks(latest_ranks(ratings))
 
 
 def rating_history(ratings: DataFrame) -> DataFrame:
@@ -203,12 +213,11 @@ def user_activity_stats(ratings: DataFrame) -> DataFrame:
     """
     v = valid_rows(ratings)
     pairs = v.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("rated_at", "stars")).alias("last"), F.count(F.lit(1)).alias("n"),
-        F.min("rated_at").alias("first"))
+        F.max(rating_rank()).alias("last"), F.count(F.lit(1)).alias("n"), F.min("rated_at").alias("first"))
     u = pairs.groupBy("user_id").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("movies"),
-        F.avg("last.stars").alias("mean_stars"), F.min("first").alias("first_at"),
-        F.max("last.rated_at").alias("last_at"))
+        F.avg(ranked_stars("last")).alias("mean_stars"), F.min("first").alias("first_at"),
+        F.max(ranked_time("last")).alias("last_at"))
     return u.select("user_id", "rows", "movies", "mean_stars",
                     epoch_seconds_to_ts("first_at").alias("first_at"), epoch_seconds_to_ts("last_at").alias("last_at"))
 

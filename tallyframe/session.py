@@ -88,12 +88,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file (and its parent folders) on the file system Spark writes to."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with wildcards, on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()
+    return [str(st.getPath().toString()) for st in fs.globStatus(hpath) or []]
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -106,4 +106,4 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-__all__ = ["build_session", "durable", "work_root", "fresh_dir", "exists", "list_names", "touch"]
+__all__ = ["build_session", "durable", "work_root", "fresh_dir", "exists", "list_names", "matching"]

@@ -1,10 +1,6 @@
-"""Structured Streaming versions of the running queries.
+"""Structured Streaming versions of the running queries, and incremental batch jobs.
 
-Streams are ordinary file-source streams (``spark.readStream``) over a landing folder.
-Aggregated results are kept in keyed tables (:mod:`tallyframe.operators.keyed_table`):
-each micro-batch is pre-aggregated by Spark and merged into the table with an
-associative rule (add counts, keep the extreme, take the earliest time).  The merge is
-recorded under the micro-batch id, so when a restarted query replays its last batch the
-merge is skipped: Spark's checkpoint tracks what was read, the table's commit log what
-was merged, and nothing is counted twice.
+Streams are file-source streams (``spark.readStream``) over a landing folder.  Running totals
+are streaming aggregations: Spark's state store holds them and its checkpoint remembers what
+was read, so a restart counts nothing twice.  Each run returns the result so far.
 """

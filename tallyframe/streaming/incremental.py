@@ -2,10 +2,10 @@
 
 A landing folder holds one sub-folder per arrival batch, ``<landing>/batch=<id>/``, with
 ids that sort in arrival order (an ISO day, a zero-padded sequence number).  A job takes
-the batches in order, reads only the batch's own folder, merges or appends its result,
-and records the batch in the output's commit log.  A rerun, or a restart after a stop,
-skips recorded batches and resumes at the first unfinished one; a batch interrupted
-halfway is redone from scratch, because nothing of it was recorded.
+the batches in order, reads only the batch's own folder and writes the batch's result to a
+folder of the same name (see :mod:`tallyframe.streaming.batches`).  A rerun, or a restart
+after a stop, skips complete batches and resumes at the first unfinished one.  The result
+combines all batches when it is read.
 
 ``stop_after`` ends a run after that many newly processed batches, as an operator would
 stop a job; the next run picks up from there.
@@ -13,20 +13,21 @@ stop a job; the next run picks up from there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.functions.ratings import epoch_seconds_to_ts, ranked_stars, ranked_time, rating_rank
 from tallyframe.jobs.common import output_dir
-from tallyframe.operators import merges
-from tallyframe.operators.keyed_table import AppendLog, KeyedTable
-from tallyframe.operators.summaries import summarise
+from tallyframe.operators.summaries import merge, summarise
 from tallyframe.plans import ratings as R
 from tallyframe.plans import text as PT
 from tallyframe.session import list_names
 from tallyframe.sources.tables import RATINGS, TEXT_LINES, WEATHER_LINES
 from tallyframe.sources.weather import READING_COLUMNS, parse_measured, parse_readings
+from tallyframe.streaming.batches import read_batches, write_batch, written_batches
 
 
 def landed_batches(spark: SparkSession, landing: str) -> list[str]:
@@ -34,13 +35,17 @@ def landed_batches(spark: SparkSession, landing: str) -> list[str]:
     return sorted(n.split("=", 1)[1] for n in list_names(spark, landing) if n.startswith("batch="))
 
 
-def _batch(spark: SparkSession, landing: str, batch: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{landing.rstrip('/')}/batch={batch}")
+def process_batches(spark: SparkSession, landing: str, schema: T.StructType, table: str,
+                    result: Callable[[DataFrame], DataFrame], stop_after: int | None = None) -> None:
+    """Write ``result`` of every landed batch that ``table`` lacks."""
+    done = set(written_batches(spark, table))
+    todo = [b for b in landed_batches(spark, landing) if b not in done]
+    for batch in todo[:stop_after]:
+        write_batch(result(spark.read.schema(schema).parquet(f"{landing.rstrip('/')}/batch={batch}")), table, batch)
 
 
-def _pending(spark: SparkSession, landing: str, done: set[str], stop_after: int | None) -> list[str]:
-    todo = [b for b in landed_batches(spark, landing) if b not in done]
-    return todo[:stop_after] if stop_after is not None else todo
+READINGS = ("line_id long, source_file string, station_id string, observed_at timestamp, year int, tenths int, "
+            "temperature double, quality string, malformed boolean, missing boolean, reason string, bad_line string")
 
 
 def weather_ingest_incremental(spark: SparkSession, landing: str, out_dir: str | None = None,
@@ -50,65 +55,38 @@ def weather_ingest_incremental(spark: SparkSession, landing: str, out_dir: str |
     several batches has the rows of the last one.
 
     The table carries each line's quarantine ``reason`` and, for bad lines only, the raw
-    text; :func:`ingest_quarantine` reads the quarantined lines of committed batches.
+    text; :func:`ingest_quarantine` reads the quarantined lines.
     """
     out = output_dir(spark, "weather_ingest_incremental", out_dir)
-    log = AppendLog(spark, out)
-    for batch in _pending(spark, landing, log.batches(), stop_after):
-        lines = _batch(spark, landing, batch, WEATHER_LINES)
-        log.write(batch, parse_readings(lines, with_reason=True), "readings")
-        log.commit(batch)
-    table = log.read("readings")
-    if table is None:
-        return spark.createDataFrame([], parse_readings(spark.createDataFrame([], WEATHER_LINES)).schema)
+    process_batches(spark, landing, WEATHER_LINES, f"{out}/readings", lambda lines: parse_readings(lines, with_reason=True), stop_after)
+    table = read_batches(spark, f"{out}/readings", READINGS)
     last = F.max("batch").over(Window.partitionBy("line_id"))
     known = table.where("line_id IS NOT NULL").withColumn("last", last).where("batch = last")
     return known.select(*READING_COLUMNS).union(table.where("line_id IS NULL").select(*READING_COLUMNS))
 
 
-def ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """(batch, line_id, source_file, line, reason) of the quarantined lines of committed batches."""
-    table = AppendLog(spark, out_dir).read("readings")
-    if table is None:
-        return None
-    return table.where(F.col("reason").isNotNull()).select(
+def ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(batch, line_id, source_file, line, reason) of the quarantined lines."""
+    return read_batches(spark, f"{out_dir}/readings", READINGS).where(F.col("reason").isNotNull()).select(
         "batch", "line_id", "source_file", F.col("bad_line").alias("line"), "reason")
 
 
-YEAR_SUMMARY = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("total_tenths", T.LongType()),
-                             T.StructField("n", T.LongType())])
-
-
 def yearly_summary_merge(spark: SparkSession, landing: str, out_dir: str | None = None,
                          stop_after: int | None = None) -> DataFrame:
-    """Merge each arrival batch's per-year (total, count) summary into the summary table."""
+    """(year, total_tenths, n, mean_temperature) from the (total, count) summaries of all batches."""
     out = output_dir(spark, "yearly_summary_merge", out_dir)
-    table = KeyedTable(spark, out, ["year"], YEAR_SUMMARY, merges.add(["year"], ["total_tenths", "n"]))
-    for batch in _pending(spark, landing, table.batches(), stop_after):
-        r = parse_measured(_batch(spark, landing, batch, WEATHER_LINES), keep=())
-        s = summarise(r, ["year"], "tenths").withColumnRenamed("total", "total_tenths")
-        table.merge(batch, s, table.combine)
-    return table.current().select(
-        "year", "total_tenths", "n",
-        (F.col("total_tenths").cast("double") / (F.col("n") * 10.0)).alias("mean_temperature"))
-
-
-WORDS = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
+    process_batches(spark, landing, WEATHER_LINES, out, lambda lines: summarise(parse_measured(lines, keep=()), ["year"], "tenths"), stop_after)
+    years = merge(read_batches(spark, out, "year int, total long, n long"), ["year"])
+    return years.select("year", F.col("total").alias("total_tenths"), "n",
+                        (F.col("total").cast("double") / (F.col("n") * 10.0)).alias("mean_temperature"))
 
 
 def word_count_incremental(spark: SparkSession, landing: str, out_dir: str | None = None,
                            stop_after: int | None = None) -> DataFrame:
-    """Add each batch's space/tab-delimited word counts into the word table."""
+    """Space/tab-delimited word counts, added up over all batches."""
     out = output_dir(spark, "word_count_incremental", out_dir)
-    table = KeyedTable(spark, out, ["word"], WORDS, merges.add(["word"], ["n"]))
-    for batch in _pending(spark, landing, table.batches(), stop_after):
-        counts = PT.word_count_delimited(_batch(spark, landing, batch, TEXT_LINES))
-        table.merge(batch, counts, table.combine)
-    return table.current()
-
-
-CURRENT = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("movie_id", T.LongType()),
-                        T.StructField("stars", T.DoubleType()), T.StructField("rated_at", T.LongType())])
+    process_batches(spark, landing, TEXT_LINES, out, PT.word_count_delimited, stop_after)
+    return read_batches(spark, out, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def keep_latest(rows: DataFrame) -> DataFrame:
@@ -119,11 +97,8 @@ def keep_latest(rows: DataFrame) -> DataFrame:
 
 def current_ratings_incremental(spark: SparkSession, landing: str, out_dir: str | None = None,
                                 stop_after: int | None = None) -> DataFrame:
-    """Merge each log batch's valid rows into the current-rating table keyed by (user, movie)."""
+    """The current rating of every pair, from the latest valid ones of each log batch."""
     out = output_dir(spark, "current_ratings_incremental", out_dir)
-    table = KeyedTable(spark, out, ["user_id", "movie_id"], CURRENT, keep_latest)
-    for batch in _pending(spark, landing, table.batches(), stop_after):
-        valid = R.valid_rows(_batch(spark, landing, batch, RATINGS))
-        table.merge(batch, keep_latest(valid), keep_latest)
-    return table.current().select("user_id", "movie_id", "stars",
-                                  epoch_seconds_to_ts("rated_at").alias("rated_at"))
+    process_batches(spark, landing, RATINGS, out, lambda log: keep_latest(R.valid_rows(log)), stop_after)
+    found = keep_latest(read_batches(spark, out, "user_id long, movie_id long, stars double, rated_at long"))
+    return found.select("user_id", "movie_id", "stars", epoch_seconds_to_ts("rated_at").alias("rated_at"))

@@ -1,100 +1,55 @@
 """The streaming queries.  Each takes a streaming DataFrame of raw rows (any source:
 a landing folder, a message bus), runs it into its result table under ``out_dir`` and
-returns that table.  Rerunning with the same ``out_dir`` resumes from the checkpoint."""
+returns the result so far.  Rerunning with the same ``out_dir`` resumes from the checkpoint."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyframe.functions.ratings import epoch_seconds_to_ts, is_five_star
 from tallyframe.functions.weather import text_digest
-from tallyframe.operators import merges
-from tallyframe.operators.keyed_table import KeyedTable
-from tallyframe.operators.ties import rows_at_extreme
+from tallyframe.operators.ties import extreme_with_members, members_at_extreme
 from tallyframe.plans import text as PT
 from tallyframe.plans import weather as PW
 from tallyframe.plans.ratings import with_stars
-from tallyframe.streaming.runner import merge_stream
-
-WORDS = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
-YEAR_SUMS = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("total", T.LongType()),
-                          T.StructField("n", T.LongType())])
-YEAR_TOP = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("tenths", T.IntegerType()),
-                         T.StructField("stations", T.ArrayType(T.StringType()))])
-FIVE_STAR = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("first", T.LongType()),
-                          T.StructField("rows", T.LongType())])
-DAILY = T.StructType([T.StructField("day", T.DateType()), T.StructField("rows", T.LongType()),
-                      T.StructField("valid", T.LongType()), T.StructField("total", T.DoubleType())])
-HOURLY = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("lines", T.LongType()),
-                       T.StructField("files", T.ArrayType(T.StringType()))])
-FIRSTS = T.StructType([T.StructField("digest", T.StringType()),
-                       T.StructField("first", T.StructType([T.StructField("received_at", T.TimestampType()),
-                                                            T.StructField("line_id", T.LongType())]))])
-
-
-def _spark(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (local disk, checkpointed to the shared folder) unless
-    the session already chose a provider: de-duplication state grows with every distinct
-    key ever seen and must not live on the executors' heaps.  The provider is fixed in a
-    query's checkpoint when it first starts."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+from tallyframe.sources.weather import parse_measured
+from tallyframe.streaming.batches import read_batches, write_batch
+from tallyframe.streaming.runner import run_aggregation, run_batches, use_disk_state
 
 
 def stream_word_count(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Running lower-cased word count; the table holds (word, n)."""
-    table = KeyedTable(_spark(lines), f"{out_dir}/table", ["word"], WORDS, merges.add(["word"], ["n"]))
-    merge_stream(lines, table, PT.word_count_folded, table.combine, f"{out_dir}/checkpoint")
-    return table.current()
+    """Running lower-cased word count: (word, n)."""
+    return run_aggregation(PT.word_count_folded(lines), ["word"], "word string, n long", out_dir)
 
 
 def stream_yearly_mean(lines: DataFrame, out_dir: str) -> DataFrame:
     """Running yearly mean over every usable weather line: (year, mean_temperature)."""
-    def partial(batch: DataFrame) -> DataFrame:
-        from tallyframe.operators.summaries import summarise
-        r = PW.readings(batch).where(F.col("year").isNotNull() & F.col("tenths").isNotNull())
-        return summarise(r, ["year"], "tenths")
-
-    table = KeyedTable(_spark(lines), f"{out_dir}/table", ["year"], YEAR_SUMS, merges.add(["year"], ["total", "n"]))
-    merge_stream(lines, table, partial, table.combine, f"{out_dir}/checkpoint")
-    return table.current().select(
-        "year", (F.col("total").cast("double") / (F.col("n") * 10.0)).alias("mean_temperature"))
+    sums = parse_measured(lines, ()).groupBy("year").agg(F.sum(F.col("tenths").cast("long")).alias("total"), F.count(F.lit(1)).alias("n"))
+    found = run_aggregation(sums, ["year"], "year int, total long, n long", out_dir)
+    return found.select("year", (F.col("total").cast("double") / (F.col("n") * 10.0)).alias("mean_temperature"))
 
 
 def stream_yearly_max(lines: DataFrame, out_dir: str) -> DataFrame:
     """Each year's highest valid reading and its stations, kept current: (year, temperature
-    FLOAT, stationId).  A batch contributes only its own rows at each year's maximum."""
-    def partial(batch: DataFrame) -> DataFrame:
-        top = rows_at_extreme(PW.valid_readings(batch), ["year"], "tenths", highest=True)
-        return top.groupBy("year", "tenths").agg(F.collect_list("station_id").alias("stations"))
+    FLOAT, stationId).  A micro-batch stores how often each station reached its own maximum of
+    the year; the highest of these decide."""
+    def each(batch: DataFrame, number: int) -> None:
+        write_batch(members_at_extreme(PW.valid_readings(batch), ["year"], "tenths", "station_id"), f"{out_dir}/table", number)
 
-    table = KeyedTable(_spark(lines), f"{out_dir}/table", ["year"], YEAR_TOP,
-                       merges.extreme_members(["year"], "tenths", "stations"))
-    merge_stream(lines, table, partial, table.combine, f"{out_dir}/checkpoint")
-    return table.current().select(
-        "year", (F.col("tenths").cast("double") / 10.0).cast("float").alias("temperature"),
-        F.array_join("stations", ", ").alias("stationId"))
+    run_batches(lines, out_dir, each)
+    tops = read_batches(lines.sparkSession, f"{out_dir}/table", "year int, tenths int, station_id string, rows long")
+    top = extreme_with_members(tops, ["year"], "tenths", "station_id", rows=F.col("rows"))
+    return top.select("year", (F.col("tenths").cast("double") / 10.0).cast("float").alias("temperature"), F.col("members").alias("stationId"))
 
 
 def stream_distinct_readings(lines: DataFrame, out_dir: str) -> DataFrame:
     """Append each distinct valid (stationId, temperature, year) once to a Parquet table.
 
-    Streaming de-duplication keeps the keys seen so far in the checkpointed state store
-    (RocksDB, see :func:`use_disk_state`), so a re-delivered copy is dropped however late
-    it comes; the file sink commits each micro-batch once.
-    """
-    spark = _spark(lines)
+    Streaming de-duplication keeps the keys seen so far in the checkpointed state store, so a
+    re-delivered copy is dropped however late it comes; the file sink commits each micro-batch
+    once."""
+    spark = lines.sparkSession
     use_disk_state(spark)
     v = PW.valid_readings(lines).select(F.col("station_id").alias("stationId"), "tenths", "year") \
         .dropDuplicates(["stationId", "tenths", "year"])
@@ -108,67 +63,42 @@ def stream_distinct_readings(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def stream_five_star_movies(ratings: DataFrame, out_dir: str) -> DataFrame:
     """Movies with a five-star row, when first and how often: (movie_id, first_at, rows)."""
-    def partial(batch: DataFrame) -> DataFrame:
-        return batch.where(is_five_star("rating")).groupBy("movie_id").agg(
-            F.min("rated_at").alias("first"), F.count(F.lit(1)).alias("rows"))
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("movie_id").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
-
-    table = KeyedTable(_spark(ratings), f"{out_dir}/table", ["movie_id"], FIVE_STAR, combine)
-    merge_stream(ratings, table, partial, combine, f"{out_dir}/checkpoint")
-    return table.current().select("movie_id", epoch_seconds_to_ts("first").alias("first_at"), "rows")
+    stars = ratings.where(is_five_star("rating")).groupBy("movie_id").agg(F.min("rated_at").alias("first"), F.count(F.lit(1)).alias("rows"))
+    found = run_aggregation(stars, ["movie_id"], "movie_id long, first long, rows long", out_dir)
+    return found.select("movie_id", epoch_seconds_to_ts("first").alias("first_at"), "rows")
 
 
 def stream_ratings_daily(ratings: DataFrame, out_dir: str) -> DataFrame:
     """Daily rating volume and mean valid stars by UTC day of rated_at; late rows update
     their day: (day, rows, valid, mean_stars)."""
-    def partial(batch: DataFrame) -> DataFrame:
-        r = with_stars(batch).withColumn("day", F.to_date(epoch_seconds_to_ts("rated_at")))
-        return r.groupBy("day").agg(F.count(F.lit(1)).alias("rows"), F.count("stars").alias("valid"),
-                                    F.sum("stars").alias("total"))
-
-    table = KeyedTable(_spark(ratings), f"{out_dir}/table", ["day"], DAILY, merges.add(["day"], ["rows", "valid", "total"]))
-    merge_stream(ratings, table, partial, table.combine, f"{out_dir}/checkpoint")
-    return table.current().select("day", "rows", "valid", (F.col("total") / F.col("valid")).alias("mean_stars"))
-
-
-def hourly_arrivals(hourly: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(window_start, lines, copies, files) from the hourly and first-arrival tables: a row
-    is a copy unless it is its text's first arrival."""
-    per_hour = firsts.groupBy(F.date_trunc("hour", F.col("first.received_at")).alias("window_start")) \
-        .agg(F.count(F.lit(1)).alias("firsts"))
-    j = hourly.join(per_hour, "window_start", "left")
-    return j.select("window_start", "lines", (F.col("lines") - F.coalesce("firsts", F.lit(0))).alias("copies"),
-                    F.size("files").cast("long").alias("files"))
+    days = with_stars(ratings).groupBy(F.to_date(epoch_seconds_to_ts("rated_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("stars").alias("valid"), F.sum("stars").alias("total"))
+    found = run_aggregation(days, ["day"], "day date, rows long, valid long, total double", out_dir)
+    return found.select("day", "rows", "valid", (F.col("total") / F.col("valid")).alias("mean_stars"))
 
 
 def weather_arrivals_hourly(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Lines, re-delivered copies and distinct files per UTC hour of arrival.
-
-    Two keyed tables are merged per micro-batch, both under the batch id: hourly line
-    counts with their set of files, and each text's first arrival, keyed by the SHA-256
-    digest of the text so the table stays narrow however long the records are.  Copies follow from
-    them, so a late row that arrives first in time turns an earlier-processed row into a
-    copy and both hours are corrected.  The hourly result table is rewritten after each
-    batch.
-    """
-    spark = _spark(lines)
-    hourly = KeyedTable(spark, f"{out_dir}/hourly", ["window_start"], HOURLY, lambda rows: rows.groupBy("window_start").agg(
-        F.sum("lines").alias("lines"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("files")))).alias("files")))
-    firsts = KeyedTable(spark, f"{out_dir}/firsts", ["digest"], FIRSTS,
-                        lambda rows: rows.groupBy("digest").agg(F.min("first").alias("first")))
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"epoch-{batch_id:012d}"
-        h = batch.groupBy(F.date_trunc("hour", "received_at").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("lines"), F.array_sort(F.collect_set("source_file")).alias("files"))
-        hourly.merge(tag, h, hourly.combine)
-        f = batch.groupBy(text_digest("line").alias("digest")).agg(F.min(F.struct("received_at", "line_id")).alias("first"))
-        firsts.merge(tag, f, firsts.combine)
-        hourly_arrivals(hourly.current(), firsts.current()).write.mode("overwrite").parquet(f"{out_dir}/result")
-
-    q = (lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out_dir}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return hourly_arrivals(hourly.current(), firsts.current())
+    """(window_start, lines, copies, files): lines, re-delivered copies and distinct files per
+    UTC hour of arrival.
+
+    A micro-batch stores its lines per hour and file, and the first arrival of each text, named
+    by its SHA-256 digest so that long records stay narrow.  A row is a copy unless it is its
+    text's first arrival in time, whichever was read first.  The hourly table is written once
+    what has landed is read."""
+    hours, firsts = f"{out_dir}/hours", f"{out_dir}/firsts"
+    hour = lambda c: F.date_trunc("hour", c).alias("window_start")
+
+    def each(batch: DataFrame, number: int) -> None:
+        write_batch(batch.groupBy(hour("received_at"), "source_file").agg(F.count(F.lit(1)).alias("lines")), hours, number)
+        write_batch(batch.groupBy(text_digest("line").alias("digest")).agg(F.min("received_at").alias("first")), firsts, number)
+
+    spark = lines.sparkSession
+    run_batches(lines, out_dir, each)
+    arrived = read_batches(spark, hours, "window_start timestamp, source_file string, lines long").groupBy("window_start").agg(
+        F.sum("lines").alias("lines"), F.count_distinct("source_file").alias("files"))
+    texts = read_batches(spark, firsts, "digest string, first timestamp").groupBy("digest").agg(F.min("first").alias("first")) \
+        .groupBy(hour("first")).agg(F.count(F.lit(1)).alias("firsts"))
+    copies = F.col("lines") - F.coalesce("firsts", F.lit(0))
+    arrived.join(texts, "window_start", "left").select("window_start", "lines", copies.alias("copies"), "files") \
+        .write.mode("overwrite").parquet(f"{out_dir}/result")
+    return spark.read.parquet(f"{out_dir}/result")

@@ -83,5 +83,5 @@ def test_later_log_updates_current_ratings(spark, scratch):
     for name, rows in (("a", [(1, 1, "3", 100), (2, 1, "4", 100)]), ("b", [(1, 1, "5", 200)])):
         spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}/ratings.parquet")
     for name in ("a", "b", "b"):
-        got = latest_rating_per_pair(spark, f"{scratch}/{name}", f"{scratch}/out")
+        got = latest_rating_per_pair(spark, f"{scratch}/{name}", f"{scratch}/out", batch=name)
     assert sorted((r.user_id, r.stars, r.ratings_seen) for r in got.collect()) == [(1, 5.0, 2), (2, 4.0, 1)]

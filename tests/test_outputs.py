@@ -10,7 +10,8 @@ from tallyframe.jobs import catalogue as jc
 from tallyframe.jobs import text as jt
 from tallyframe.jobs import weather as jw
 from tallyframe.sinks import read_avro
-from tests.conftest import sf_dir
+from tests.conftest import assert_same_rows, sf_dir
+from tests.test_weather import record
 
 
 def part_files(path, pattern="part-*"):
@@ -144,3 +145,21 @@ def test_weather_jobs_read_the_typed_table(spark, scratch):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert sorted(map(tuple, jw.station_year_gaps(spark, "unused", readings_dir=typed).collect())) == \
         sorted(map(tuple, jw.station_year_gaps(spark, sf_dir("sf0.01")).collect()))
+
+
+def test_jobs_read_delivered_text_files(spark, scratch):
+    # Made-up profiles, titles and records as files.
+
+    files = {"users": "1|30|M|lawyer|00123\n2|50|F|lawyer|\n3|61|F|lawyer|1\n4||M|lawyer|2\n",
+             "movies": 'movie_id,title,genres\n7,"A ""b"", c (1999)",Drama|War\n8,Zed,Drama\n',
+             "records": "\n".join([record("000001-00000", 1930, "+0100", "1"), record("000002-00000", 1931, "-0060", "1"), "cut"]) + "\n"}
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(text)
+    assert_same_rows(jc.segment_count(spark, "unused", f"{scratch}/a", f"{scratch}/users"), [(2,)])
+    assert_same_rows(jc.oldest_in_segment(spark, "unused", f"{scratch}/b", f"{scratch}/users"), [(3,)])
+    assert_same_rows(jc.genre_counts(spark, "unused", f"{scratch}/c", f"{scratch}/movies"), [("Drama", 1), ("War", 1)])
+    text = f"{scratch}/records"
+    assert_same_rows(jw.yearly_mean(spark, "unused", f"{scratch}/d", records_path=text), [(1930, 10.0), (1931, -6.0)])
+    assert_same_rows(jw.yearly_max_stations(spark, "unused", f"{scratch}/e", records_path=text),
+                     [(1931, -6.0, "000002-00000"), (1930, 10.0, "000001-00000")])

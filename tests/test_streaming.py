@@ -7,13 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tallyframe.operators import merges
-from tallyframe.operators.keyed_table import KeyedTable
+from tallyframe.jobs.ratings import latest_rating_per_pair
 from tallyframe.plans import text as PT
 from tallyframe.plans import weather as PW
 from tallyframe.sources.tables import RATINGS, TEXT_LINES, WEATHER_LINES
 from tallyframe.streaming import incremental as inc
 from tallyframe.streaming import queries as sq
+from tallyframe.streaming.batches import read_batches, write_batch, written_batches
 from tallyframe.streaming.runner import read_stream
 from tests.conftest import assert_same_rows, rows_of
 from tests.test_weather import record
@@ -27,19 +27,24 @@ def text_rows(start, values):
     return [(start + i, f"doc{(start + i) % 2}", i + 1, v) for i, v in enumerate(values)]
 
 
-def test_keyed_table_skips_a_replayed_batch(spark, scratch):
-    add = merges.add(["word"], ["n"])
-    t = KeyedTable(spark, os.path.join(scratch, "t"), ["word"], sq.WORDS, add, compact_every=2)
-    batch = spark.createDataFrame([("a", 2), ("b", 1), ("a", 1)], "word string, n long")
-    assert t.merge("b1", batch, add)
-    assert not t.merge("b1", batch, add)
-    assert t.merge("b2", batch, add)
-    assert_same_rows(t.current(), [("a", 6), ("b", 2)])
-    assert t.merge("b3", spark.createDataFrame([("c", 5)], "word string, n long"), add)
-    assert not t.merge("b2", batch, add)
-    again = KeyedTable(spark, os.path.join(scratch, "t"), ["word"], sq.WORDS, add, compact_every=2)
-    assert_same_rows(again.current(), [("a", 6), ("b", 2), ("c", 5)])
-    assert again.batches() == {"b1", "b2", "b3"}
+def test_a_repeated_batch_counts_once(spark, scratch):
+    table = os.path.join(scratch, "t")
+    for batch, rows in (("b1", [("a", 2), ("b", 1)]), ("b2", [("a", 1)]), ("b1", [("a", 3)])):
+        write_batch(spark.createDataFrame(rows, "word string, n long"), table, batch)
+    os.makedirs(f"{table}/batch=half")  # what a stopped write leaves behind
+    assert written_batches(spark, table) == ["b1", "b2"]
+    assert_same_rows(read_batches(spark, table, "word string, n long"), [("a", 3, "b1"), ("a", 1, "b2")])
+    assert read_batches(spark, f"{table}/none", "n long").collect() == []
+
+
+def test_a_grown_log_counts_its_ratings_once(spark, scratch):
+    rows = [(1, 1, "3", 10), (1, 1, "4", 20), (1, 1, "5", 30)]
+    for n in (2, 3):
+        spark.createDataFrame(rows[:n], RATINGS).write.mode("overwrite").parquet(f"{scratch}/log{n}/ratings.parquet")
+        got = latest_rating_per_pair(spark, f"{scratch}/log{n}", f"{scratch}/current")
+        assert [(r.stars, r.ratings_seen) for r in got.collect()] == [(n + 2.0, n)]
+    more = latest_rating_per_pair(spark, f"{scratch}/log2", f"{scratch}/current", batch="more")
+    assert [(r.stars, r.ratings_seen) for r in more.collect()] == [(5.0, 5)]
 
 
 def test_stream_word_count_resumes_without_double_counting(spark, scratch):

@@ -84,7 +84,7 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     coef = keys(n, seed=7)
     total = len(words.hashes)
     grams = np.zeros(total, dtype=np.uint64)
-    for k in range(n):
+    for k in range(min(n, total)):
         grams[: total - k] += words.hashes[k:] * coef[k]
     owner = np.repeat(np.arange(len(counts)), counts)
     left = np.repeat(words.first[1:], counts) - np.arange(total)

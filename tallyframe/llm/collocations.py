@@ -31,9 +31,9 @@ PHRASES_PER_LANGUAGE = 2000
 #: 64-bit words of the bitmap of frequent phrases (8 MB).
 FILTER_WORDS = 1 << 20
 #: Distinct phrases that a task counts before it passes them on.
-HELD = 1_500_000
+HELD = 600_000
 #: Stripes are dealt in this many slices, so that no task gets all words after a common prefix.
-SLICES = 32
+SLICES = 8
 
 #: What a byte is: 0 part of a word, 1 blank, 2 end of a piece.
 _KIND = np.zeros(256, dtype=np.uint8)

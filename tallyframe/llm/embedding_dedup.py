@@ -97,12 +97,12 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     Vectors link when they have one label and their cosine is at least ``cosine``.  A null
     label, a null, empty or zero vector, or one with null or non-finite components links with
-    nothing; so do vectors of different lengths.  Equal vectors are searched once and all
+    nothing; so do rows without an id and vectors of different lengths.  Repeated rows are one vector.  Equal vectors are searched once and all
     count as links of each other."""
     rows = vectors.select("vec_id", "label", F.size("embedding").alias("dims"), F.xxhash64("embedding").alias("key"), "embedding")
-    units = durable(rows.where("label IS NOT NULL AND dims > 0").mapInPandas(
+    units = durable(rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND dims > 0").mapInPandas(
         _units, "vec_id long, label int, dims int, key long, unit binary"))
-    same = durable(units.groupBy("label", "dims", "key").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("n")))
+    same = durable(units.groupBy("label", "dims", "key").agg(F.min("vec_id").alias("first"), F.count_distinct("vec_id").alias("n")))
     points = units.join(same.select(F.col("first").alias("vec_id"), "label", "dims", "key", "n"), ["vec_id", "label", "dims", "key"]) \
         .dropDuplicates(["vec_id", "label", "dims", "key"])
     sizes = {(r.label, r.dims): r["count"] for r in same.groupBy("label", "dims").count().collect()}

@@ -113,7 +113,8 @@ def lm_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"doc_id": f["doc_id"].iloc[a:b].to_numpy(), "n_tokens": n, "target_loss": means[0],
                                     "background_loss": means[1], "difference": means[0] - means[1]})
 
-    rows = docs.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, n_tokens long, target_loss double, background_loss double, difference double")
-    return rows.select("doc_id", "n_tokens", *[F.when(F.col("n_tokens") > 0, F.col(c)).alias(c)
+    # As text, ids stay exact beside missing ones.
+    rows = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        score, "doc_id string, n_tokens long, target_loss double, background_loss double, difference double")
+    return rows.select(F.col("doc_id").cast("long").alias("doc_id"), "n_tokens", *[F.when(F.col("n_tokens") > 0, F.col(c)).alias(c)
                                                for c in ("target_loss", "background_loss", "difference")])

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyframe.llm.tables import labelled
 from tallyframe.llm.words import Words, blocks
@@ -154,4 +155,6 @@ def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             for a, b, x, offsets in _blocks_of(f):
                 yield pd.DataFrame({"doc_id": f["doc_id"].iloc[a:b].to_numpy(), "score": model.forward(x, offsets)[0]})
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    # As text, ids stay exact beside missing ones.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(score, "doc_id string, score double") \
+        .withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -131,4 +131,7 @@ def encode_documents(docs: DataFrame, pieces: list[tuple[str, float, int]]) -> D
                     "ids_crc32": pd.array([None if i is None else zlib.crc32(i.tobytes()) for i in ids], dtype="Int64"),
                     "restored": pd.array([None if i is None else codec.decode(i) == t for i, t in zip(ids, part["text"])], dtype="boolean")})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, n_ids long, ids_crc32 long, restored boolean")
+    # As text, ids stay exact beside missing ones.
+    rows = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        run, "doc_id string, ids array<int>, n_ids long, ids_crc32 long, restored boolean")
+    return rows.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -22,6 +22,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with another text and its length, all other columns and their order kept."""
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")) \

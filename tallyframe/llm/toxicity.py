@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.llm.tables import labelled
+from tallyframe.llm.tables import free_name, labelled
 
 #: Labelled documents learned from: two thirds give the lexicon, one third the weights.
 SAMPLE_DOCS = 24_000
@@ -171,8 +171,8 @@ def learn_lexicon(train: DataFrame) -> FuzzyLexicon:
     return lexicon
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The named columns of ``docs`` and ``score``, the probability that a document is toxic.
+def toxicity(docs: DataFrame, labels: DataFrame, columns: Sequence[str] = ("doc_id",), name: str = "score") -> DataFrame:
+    """The named columns of ``docs`` and ``name``, the probability that a document is toxic.
 
     Learns from at most ``SAMPLE_DOCS`` labelled documents outside the held-out fifth.  Null,
     empty and blank texts have no hits and get the score of such documents; repeated rows
@@ -201,7 +201,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, columns: Sequence[str] = ("doc_
         for batch in batches:
             x = np.array([hits.features(t) for t in batch.column(0).to_pylist()]).reshape(-1, 6)
             p = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(p)], names=[*columns, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(p)], names=[*columns, name])
 
-    schema = T.StructType([docs.schema[c] for c in columns]).add("score", "double")
-    return docs.select(F.col("text").alias("_text"), *columns).mapInArrow(score, schema)
+    schema = T.StructType([docs.schema[c] for c in columns]).add(name, "double")
+    return docs.select(F.col("text").alias(free_name(docs, "_text")), *columns).mapInArrow(score, schema)

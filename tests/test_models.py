@@ -146,3 +146,15 @@ def test_recommendations_follow_taste_with_long_ids(spark):
     recs = M.top_n_recommendations(ratings, users, movies, n=3).collect()
     assert {r.user_id for r in recs} == {far + u for u in range(60)}
     assert sum(r.user_id % 2 == r.movie_id % 2 for r in recs) >= 0.9 * len(recs)
+
+
+def test_cold_and_hot_stations_fall_into_different_clusters(spark):
+    # Made-up stations: five near -20 degrees all year, five near +30.
+    from tallyframe.plans.weather import station_climate_clusters
+    from tests.test_weather import lines_df, record
+
+    station = lambda i: f"{i:06d}-00000"
+    lines = [record(station(i), 1990, f"{(-200 if i < 5 else 300) + 3 * i + m:+05d}", "1", f"{m:02d}011200") for i in range(10) for m in range(1, 13)]
+    found = {r.station_id: r.cluster for r in station_climate_clusters(lines_df(spark, lines)).collect()}
+    cold, hot = ({found[station(i)] for i in part} for part in (range(5), range(5, 10)))
+    assert len(found) == 10 and not cold & hot

@@ -1,0 +1,33 @@
+"""Near copies of lines against a brute-force comparison of all their shingles; all lines are made up for the test."""
+
+from __future__ import annotations
+
+import random
+
+from tallyframe.llm import line_dedup
+from tests.llm.test_operators import frame, prose
+
+
+def items(line: str) -> set[str]:
+    return {line[i: i + 5] for i in range(max(1, len(line) - 4))}
+
+
+def test_near_copies_of_any_length(spark):
+    r, lines = random.Random(8), ["short", "other", "短い行です", "短い行でした"]
+    for seed in range(60):
+        base = " ".join(prose(seed, r.choice([9, 14, 25, 60])))
+        for edits in (0, 1, 1, 2, 4):
+            copy = list(base)
+            for _ in range(edits):
+                copy[r.randrange(len(copy))] = r.choice("xyz")
+            lines.append("".join(copy))
+    sets = [items(line) for line in lines]
+    near = [(a, b) for b in range(len(lines)) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    label = list(range(len(lines)))
+    for _ in range(5):
+        for a, b in near:
+            label[a] = label[b] = min(label[a], label[b])
+    gone = {x.doc_id for x in line_dedup.repeated_lines(frame(spark, lines)).collect()}
+    expected = {i for i, first in enumerate(label) if first != i}
+    assert any(len(lines[i]) < 80 for i in expected - {b for a, b in near if lines[a] == lines[b]})
+    assert gone <= expected and len(gone) >= 0.97 * len(expected)

@@ -27,8 +27,6 @@ CONTEXT = 3
 CLASSES = 1 << 14
 #: Weight of the context-free distribution, in observed tokens.
 SMOOTHING = 2.0
-#: Most documents that make up the target; their ids are sent to all tasks.
-TARGET_DOCS = 20_000
 
 
 def cells(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -90,9 +88,8 @@ def lm_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Losses are means per token in nats.  A null or empty text has no tokens and null losses;
     repeated rows count and are scored as often as they occur.  Without any target document
     the target model is uniform."""
-    chosen = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct() \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCS).withColumn("chosen", F.lit(True))
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left") \
+    chosen = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct().withColumn("chosen", F.lit(True))
+    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left") \
         .withColumn("chosen", F.coalesce("chosen", F.lit(False)))
     counted = count_tokens(marked).toPandas()  # at most CLASSES * 256 rows
     tables = []

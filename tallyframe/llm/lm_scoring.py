@@ -1,13 +1,16 @@
 """Cross-entropy difference of documents under a target and a background language model.
 
-Both are n-gram models of the same order over the same vocabulary, the 256 byte values, so no
-token is unknown to either.  The background model counts all documents; the target model
-counts the documents labelled good.  A document's score is the mean over its tokens of the
-target loss less the background loss: the lower, the more it reads like the target.
-
-Contexts are hashed into a fixed number of classes.  That bounds the model's size whatever
-the corpus: tasks count into arrays, Spark sums the counts of all tasks, and the finished
-tables are small enough to send to every task.
+Both are word bigram models over one vocabulary, the words of the corpus, so no word is
+unknown to either.  The background model counts all documents, the target model those labelled
+good.  A document's score is the mean over its words of the target loss less the background
+loss: the lower, the more it reads like the target.
+
+A document that a model has counted looks familiar to it, whatever it says.  So documents are
+dealt into two halves by a hash, and each half is scored with the counts of the other.
+
+Counts are tables that grow with the corpus.  Tasks count the bigrams of the texts they read,
+Spark adds the counts up and turns them into a loss for each bigram, and documents meet these
+losses in a join on their distinct bigrams.  No model is ever whole in one place.
 """
 
 from __future__ import annotations
@@ -16,102 +19,99 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.words import blocks
+from tallyframe.llm.words import Words, blocks, keys, mix
+from tallyframe.session import durable
 
-#: Tokens before the predicted one.
-CONTEXT = 3
-#: Classes of contexts; a model has 256 numbers for each (16 MB of counts in all).
-CLASSES = 1 << 14
-#: Weight of the context-free distribution, in observed tokens.
+#: Weight of the distribution without context, in observed words.
 SMOOTHING = 2.0
+#: Added to the count of every word of the vocabulary.
+UNSEEN = 0.5
+#: What comes before the first word of a text.
+START = np.uint64(1)
+COUNTS = ("target_0", "target_1", "background_0", "background_1")
 
 
-def cells(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The (context class, token) cell of every token, and the offsets of each text.
-
-    A text starts after ``CONTEXT`` zero bytes, so its first tokens have a context too."""
-    gap = b"\0" * CONTEXT
-    data = np.frombuffer(gap + gap.join(texts) + gap, dtype=np.uint8)
-    context = np.zeros(len(data) - CONTEXT, dtype=np.uint32)
-    for k in range(CONTEXT):
-        context = (context + data[k: len(data) - CONTEXT + k]) * np.uint32(0x9E3779B1)
-        context ^= context >> np.uint32(15)
-    cell = (context % np.uint32(CLASSES)).astype(np.int64) * 256 + data[CONTEXT:]
-    sizes = np.fromiter((len(t) for t in texts), dtype=np.int64, count=len(texts))
-    starts = np.cumsum(sizes + CONTEXT) - sizes - CONTEXT
-    keep = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    return cell[keep], np.concatenate(([0], np.cumsum(sizes)))
+def bigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, previous word, word, bigram) of every word: the text's index and three hashes."""
+    words = Words(texts)
+    n = np.diff(words.first)
+    before = np.concatenate(([START], words.hashes[:-1]))[: len(words.hashes)]
+    before[words.first[:-1][n > 0]] = START
+    a, b = keys(2, seed=11)
+    return np.repeat(np.arange(len(texts)), n), before, words.hashes, mix(before * a + words.hashes * b)
 
 
-def _texts(frame: pd.DataFrame) -> Iterator[tuple[int, int, list[bytes]]]:
-    texts = [(t or "").encode() for t in frame["text"]]
+def _blocks(frame: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+    texts = [t.encode() for t in frame["text"]]
     for a, b in blocks(np.array([len(t) for t in texts])):
-        yield a, b, texts[a:b]
-
-
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """(cell, target, background): token counts over all of ``docs`` (text, chosen)."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        target, background = np.zeros(CLASSES * 256, np.int64), np.zeros(CLASSES * 256, np.int64)
-        for f in frames:
-            chosen = f["chosen"].to_numpy(dtype=bool)
-            for a, b, texts in _texts(f):
-                cell, offsets = cells(texts)
-                background += np.bincount(cell, minlength=len(background))
-                own = cell[np.repeat(chosen[a:b], np.diff(offsets))]
-                if len(own):
-                    target += np.bincount(own, minlength=len(target))
-        used = np.flatnonzero(background)
-        for part in np.array_split(used, max(1, len(used) // 50_000)):
-            yield pd.DataFrame({"cell": part.astype(np.int32), "target": target[part], "background": background[part]})
-
-    return docs.select("text", "chosen").mapInPandas(count, "cell int, target long, background long") \
-        .groupBy("cell").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Natural-log loss of every token in every context class, from its counts."""
-    table = counts.reshape(CLASSES, 256).astype(float)
-    free = table.sum(axis=0) + 0.5
-    free /= free.sum()
-    table += SMOOTHING * free
-    table /= table.sum(axis=1, keepdims=True)
-    return -np.log(table).astype(np.float32).ravel()
+        yield frame.iloc[a:b], texts[a:b]
+
+
+def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for rows, texts in _blocks(frame):
+            text, before, word, gram = bigrams(texts)
+            _, first, at = np.unique(gram, return_index=True, return_inverse=True)
+            half, chosen = rows["half"].to_numpy()[text], rows["chosen"].to_numpy(dtype=bool)[text]
+            count = lambda which: np.bincount(at[which], minlength=len(first)).astype(np.int64)
+            yield pd.DataFrame({"gram": gram[first].view(np.int64), "before": before[first].view(np.int64), "word": word[first].view(np.int64),
+                                "target_0": count(chosen & (half == 0)), "target_1": count(chosen & (half == 1)),
+                                "background_0": count(half == 0), "background_1": count(half == 1)})
+
+
+def _distinct(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for rows, texts in _blocks(frame):
+            text, _, _, gram = bigrams(texts)
+            order = np.lexsort((gram, text))
+            text, gram = text[order], gram[order]
+            new = np.flatnonzero(np.concatenate(([True], (text[1:] != text[:-1]) | (gram[1:] != gram[:-1])))[: len(text)])
+            yield pd.DataFrame({"doc": rows["doc"].to_numpy()[text[new]], "gram": gram[new].view(np.int64),
+                                "n": np.diff(np.append(new, len(text))).astype(np.int32)})
+
+
+def gram_losses(docs: DataFrame) -> DataFrame:
+    """(gram, start, target_0, target_1, background_0, background_1) of all bigrams of ``docs``
+    (text, half, chosen): natural-log losses by the counts of each half.
+
+    ``start`` is 1 for bigrams that begin a text."""
+    total = lambda: [F.sum(c).alias(c) for c in COUNTS]
+    counts = durable(docs.mapInPandas(_count, "gram long, before long, word long, " + ", ".join(f"{c} long" for c in COUNTS))
+                     .groupBy("gram", "before", "word").agg(*total()))
+    words = durable(counts.groupBy("word").agg(*total()))
+    size = words.agg(F.count(F.lit(1)).alias("words"), *total()).first()
+    free = words.select("word", *[((F.col(c) + UNSEEN) / F.lit((size[c] or 0) + UNSEEN * max(1, size["words"]))).alias(f"free_{c}") for c in COUNTS])
+    contexts = counts.groupBy("before").agg(*[F.sum(c).alias(f"all_{c}") for c in COUNTS])
+
+    def loss(c: str) -> Column:
+        return (-F.log((F.col(c) + SMOOTHING * F.col(f"free_{c}")) / (F.col(f"all_{c}") + SMOOTHING))).cast("float").alias(c)
+
+    return counts.join(contexts, "before").join(free, "word") \
+        .select("gram", (F.col("before") == int(START)).cast("int").alias("start"), *[loss(c) for c in COUNTS])
 
 
 def lm_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, target_loss, background_loss, difference) per row of ``docs``.
 
-    Losses are means per token in nats.  A null or empty text has no tokens and null losses;
-    repeated rows count and are scored as often as they occur.  Without any target document
-    the target model is uniform."""
+    Tokens are words, with A-Z in lower case; losses are means per token in nats.  A null text,
+    or one without words, has no tokens and null losses.  Repeated rows are counted as often as
+    they occur, and each gets the same score.  Where one half has no target document, the
+    target model of the other half takes all words as equally likely."""
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
+    texts = keyed.where("text IS NOT NULL")
+    half = lambda doc: F.col(doc).bitwiseAND(F.lit(1)).cast("int")
     chosen = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct().withColumn("chosen", F.lit(True))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left") \
-        .withColumn("chosen", F.coalesce("chosen", F.lit(False)))
-    counted = count_tokens(marked).toPandas()  # at most CLASSES * 256 rows
-    tables = []
-    for name in ("target", "background"):
-        full = np.zeros(CLASSES * 256)
-        full[counted["cell"].to_numpy()] = counted[name]
-        tables.append(losses(full))
-    sent = docs.sparkSession.sparkContext.broadcast(tables)
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        target, background = sent.value
-        for f in frames:
-            for a, b, texts in _texts(f):
-                cell, offsets = cells(texts)
-                n = np.diff(offsets)
-                means = [np.diff(np.concatenate(([0.0], np.cumsum(t[cell], dtype=float)))[offsets]) / np.where(n, n, np.nan)
-                         for t in (target, background)]
-                yield pd.DataFrame({"doc_id": f["doc_id"].iloc[a:b].to_numpy(), "n_tokens": n, "target_loss": means[0],
-                                    "background_loss": means[1], "difference": means[0] - means[1]})
-
-    # As text, ids stay exact beside missing ones.
-    rows = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
-        score, "doc_id string, n_tokens long, target_loss double, background_loss double, difference double")
-    return rows.select(F.col("doc_id").cast("long").alias("doc_id"), "n_tokens", *[F.when(F.col("n_tokens") > 0, F.col(c)).alias(c)
-                                               for c in ("target_loss", "background_loss", "difference")])
+    marked = texts.join(chosen, "doc_id", "left").select("text", half("doc").alias("half"), F.coalesce("chosen", F.lit(False)).alias("chosen"))
+    met = texts.select("doc", "text").mapInPandas(_distinct, "doc long, gram long, n int").join(gram_losses(marked), "gram")
+    other = lambda model: F.when(half("doc") == 0, F.col(f"{model}_1")).otherwise(F.col(f"{model}_0"))
+    # Every text has one start, so the starts tell how many equal rows were added up.
+    sums = met.groupBy("doc").agg(F.sum("n").alias("n"), F.sum("start").alias("rows"), *[
+        F.sum(F.col("n") * other(model).cast("double")).alias(model) for model in ("target", "background")])
+    means = sums.select("doc", (F.col("n") / F.col("rows")).cast("long").alias("n_tokens"),
+                        (F.col("target") / F.col("n")).alias("target_loss"), (F.col("background") / F.col("n")).alias("background_loss"))
+    return keyed.select("doc_id", "doc").join(means, "doc", "left").select(
+        "doc_id", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), "target_loss", "background_loss",
+        (F.col("target_loss") - F.col("background_loss")).alias("difference"))

@@ -135,6 +135,23 @@ def test_lines_without_blanks_are_compared_whole(spark):
     assert [tuple(r) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()] == [(2, [0], [0])]
 
 
+def test_near_lines_of_any_length(spark):
+    r = random.Random(8)
+    lines = [" ".join(prose(i, 1 + i % 14)) for i in range(250)]
+    texts = lines + [line[:at] + r.choice(["", "z", " zz "]) + line[at + r.randint(0, 1):] for line in lines for at in [r.randrange(len(line))]]
+    pieces = lambda t: {t[i: i + 12] for i in range(len(t)) if t[i] != " " and (i == 0 or t[i - 1] == " " or " " not in t[max(0, i - 12): i] and i >= 12)}
+    sets = [pieces(t) for t in texts]
+    label = list(range(len(texts)))
+    for _ in range(3):
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                if 100 * len(a & b) >= 80 * len(a | b):
+                    label[i] = label[j] = min(label[i], label[j])
+    assert any(label[i] != i and len(texts[i]) < 80 for i in range(len(texts)))
+    got = {r.doc_id: r.kept_in for r in line_dedup.repeated_lines(frame(spark, texts)).collect()}
+    assert got == {i: [first] for i, first in enumerate(label) if i != first}
+
+
 def test_near_copies_among_lines_of_one_pattern(spark):
     lines = [" ".join([*prose(0, 16), *prose(i + 1, 12)]) for i in range(150)]
     texts = [*lines, *("again " + line for line in lines)]

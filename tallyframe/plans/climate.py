@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import weather as W
 from tallyframe.plans.weather import PARSED_READINGS_CTE
+from tallyframe.session import durable
 from tallyframe.sources.weather import is_valid, parse_readings, parse_valid
 
 
@@ -80,7 +81,7 @@ class TemperatureModel:
 
         overall = training.agg(F.avg("temperature")).first()[0] or 0.0
         total = F.sum("temperature") + FEW_READINGS * overall
-        normals = training.groupBy("station_id", "month").agg((total / (F.count(F.lit(1)) + FEW_READINGS)).alias("usual"))
+        normals = durable(training.groupBy("station_id", "month").agg((total / (F.count(F.lit(1)) + FEW_READINGS)).alias("usual")))
         rows = cls._features(training, normals, overall).where(F.col("dew_point").isNotNull())
         if rows.isEmpty():
             return cls(normals, overall, None)
@@ -117,13 +118,16 @@ def temperature_gap_filling(lines: DataFrame, first_test_year: int = 2010,
     """(line_id, temperature, estimate) for readings without a temperature, and, to measure the
     error, for valid ones from ``first_test_year`` on.  The model learns from valid readings
     before that year; ``keep`` gets it, for example to save it."""
-    readings = estimable_readings(lines)
+    gap = F.col("missing") & ~F.col("malformed")
+    # Learning and estimating pass over the readings many times; the raw lines are parsed once.
+    readings = durable(estimable_readings(lines).select(
+        "line_id", "station_id", "observed_at", "year", "month", "temperature", "dew_point", "valid", gap.alias("gap"))
+        .where("gap OR valid"))
     model = TemperatureModel.fit(readings.where(F.col("valid") & (F.col("year") < first_test_year)))
     if keep is not None:
         keep(model)
-    gap = F.col("missing") & ~F.col("malformed")
-    wanted = readings.where(gap | (F.col("valid") & (F.col("year") >= first_test_year)))
-    return model.estimate(wanted).select("line_id", F.when(~gap, F.col("temperature")).alias("temperature"), "estimate")
+    wanted = readings.where(F.col("gap") | (F.col("valid") & (F.col("year") >= first_test_year)))
+    return model.estimate(wanted).select("line_id", F.when(~F.col("gap"), F.col("temperature")).alias("temperature"), "estimate")
 
 
 _ANOMALIES_CTE = PARSED_READINGS_CTE + """

@@ -102,3 +102,16 @@ def test_estimates_ignore_the_temperature_field(spark):
 def test_gap_filling_without_training(spark):
     got = P.temperature_gap_filling(lines_df(spark, [record(A, 2011, "+0100", "1"), record(A, 1999, "+9999", "9")])).collect()
     assert sorted((r.line_id, r.temperature, r.estimate) for r in got) == [(1, 10.0, 0.0), (2, None, 0.0)]
+
+
+def test_gap_filling_reads_the_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = lines_df(spark, [record(A, 1990 + i, f"+{i:04d}", "1") for i in range(30)])
+    assert P.temperature_gap_filling(lines.mapInArrow(counted, lines.schema)).count() == 10
+    assert read.value == 30

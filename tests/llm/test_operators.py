@@ -127,6 +127,14 @@ def test_line_dedup(spark):
     assert left == {i: t for i, t in enumerate(texts) if i not in (2, 4)} | {1: lines[2], 11: "same line of words here"}
 
 
+def test_lines_of_marks_are_compared_too(spark):
+    r = random.Random(3)
+    rule = " ".join("".join(r.choice("-=*~+/") for _ in range(3)) for _ in range(40))
+    texts = [f"first text\n{rule}\n\n \t", f"second one\n{rule}\n\n \t", f"{rule} -=-\n***", "***\nlast words"]
+    got = {r.doc_id: (r.removed_lines, r.kept_in) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()}
+    assert got == {1: ([1], [0]), 2: ([0], [0]), 3: ([0], [2])}
+
+
 def test_lines_without_blanks_are_compared_whole(spark):
     r = random.Random(6)
     tails = ["".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(150)) for _ in range(2)]

@@ -36,6 +36,14 @@ def test_repeated_and_nameless_vectors(spark):
     assert embedding_dedup.near_vectors(vectors.limit(0)).collect() == []
 
 
+def test_scored_texts_are_sent_once(spark, labels):
+    docs = spark.createDataFrame([(i, f"made up text {i}" if i % 3 else None) for i in range(600)], "doc_id long, text string")
+    whole = toxicity.toxicity(docs, labels, docs.columns)
+    assert "_text" not in whole._jdf.queryExecution().analyzed().toString()
+    got, plain = whole.collect(), {r.doc_id: r.score for r in toxicity.toxicity(docs, labels).collect()}
+    assert {r.doc_id: (r.text, r.score) for r in got} == {r.doc_id: (r.text, plain[r.doc_id]) for r in docs.collect()}
+
+
 def test_short_texts_join(spark):
     for texts in (["other text"], ["one"], ["a b c", ""], ["a b", None, "A  B"]):
         got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.ngram_join(frame(spark, texts)).collect()}

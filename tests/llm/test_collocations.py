@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyframe.llm import collocations as C
@@ -68,3 +71,14 @@ def test_scores_beyond_64_bits(spark):
     assert spark.sql("SELECT (1000BD * cast(4000000000000 AS decimal(16,0)) * cast(9000000000000001 AS decimal(16,0)))"
                      " div (cast(4000000000001 AS decimal(16,0)) * cast(4000000000000 AS decimal(16,0))) AS s").first().s \
         == 1000 * 4000000000000 * 9000000000000001 // (4000000000001 * 4000000000000)
+
+
+def test_a_task_sends_few_rows_however_many_phrases():
+    texts = [" ".join(f"w{i % 83} v{i % 97}" for i in range(5000)), "new york"]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en", "en"]), pa.array([t.encode() for t in texts])], names=["lang", "text"])
+    every = SimpleNamespace(value=np.full(C.FILTER_WORDS, ~np.uint64(0)))
+    found = list(C._extensions(1, every, 8)(iter([batch])))
+    pairs = [p for t in texts for p in zip(t.split(), t.split()[1:])]
+    assert sum(b.num_rows for b in found) <= 8
+    assert sum(len(b.column("counts").flatten()) for b in found) == len(set(pairs))
+    assert sum(sum(b.column("counts").flatten().to_pylist()) for b in found) == len(pairs)
